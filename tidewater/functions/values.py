@@ -13,10 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text shapes accepted as numbers.
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
-SIGNED_DIGITS_PATTERN = "^-?[0-9]+$"
-DECIMAL_PATTERN = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$"
-PLAIN_DECIMAL_PATTERN = "^[+-]?[0-9]+(\\.[0-9]+)?$"
+INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
+SIGNED_DIGITS_PATTERN = "^-?[0-9]+\\z"
+DECIMAL_PATTERN = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\z"
+PLAIN_DECIMAL_PATTERN = "^[+-]?[0-9]+(\\.[0-9]+)?\\z"
 
 
 def _col(c: Column | str) -> Column:
