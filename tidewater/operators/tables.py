@@ -51,7 +51,7 @@ def unique_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     singles = (
         distinct_changes.groupBy(*keys).agg(F.count(F.lit(1)).alias("_versions")).filter("_versions = 1")
     )
-    return distinct_changes.join(singles.select(*keys), list(keys), "left_semi")
+    return distinct_changes.join(singles.select(*keys), list(keys), "left_semi").select(*changes.columns)
 
 
 def update_by_key(
@@ -81,7 +81,7 @@ def update_by_key(
 
 def delete_matching(df: DataFrame, victims: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Remove every row whose ``cols`` equal a victim row; null values never match."""
-    return df.join(victims.select(*cols).distinct(), list(cols), "left_anti")
+    return df.join(victims.select(*cols).distinct(), list(cols), "left_anti").select(*df.columns)
 
 
 def warehouse_table(
