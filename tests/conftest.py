@@ -99,3 +99,8 @@ def assert_same_rows(spark_rows, oracle_rows, digits: int = 6):
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
     for x, y in zip(a, b, strict=True):
         assert x == y, f"first difference: {x} != {y}"
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of ``df`` (what ``explain("formatted")`` prints)."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")

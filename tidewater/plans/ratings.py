@@ -202,3 +202,72 @@ SELECT user_id, item_id, arg_max(rating, (rated_at, rating)) AS rating, max(rate
        count(*)::BIGINT AS lines
 FROM ({VALID_RATINGS_SQL}) GROUP BY user_id, item_id
 """
+
+
+# ------------------------------------------------------------------ matrix factorisation
+
+
+def ratings_als_fit(
+    spark: SparkSession, folder: str, out: str | None = None, rank: int = 10, max_iter: int = 10, reg: float = 0.01
+) -> DataFrame:
+    """Fit ALS (rank 10, 10 iterations, regularisation 0.01) on every valid line and score
+    every line: ``user_id, item_id, rating, prediction``.
+
+    Under ``out`` (a fresh folder by default) the job leaves the typed lines and the
+    quarantine (``lines/``), the model (``model/``), the scored lines (``scored/``) and a
+    one-row report with the training mean squared error (``report/``).
+    """
+    from tidewater.models.recommend import fit_als, predict_pairs
+    from tidewater.models.trees import mean_squared_error, save_model
+
+    out = out or new_work_dir(spark, "ratings_als_fit")
+    write_split(parse_rating_lines(rating_lines(spark, folder)), f"{out}/lines")
+    typed = spark.read.parquet(f"{out}/lines").filter(F.col("status") == "valid").select(*TYPED_COLUMNS)
+    fact = fit_als(typed, rank=rank, max_iter=max_iter, reg=reg)
+    save_model(fact.model, f"{out}/model")
+    scored = predict_pairs(fact, typed.select("user_id", "item_id", "rating"))
+    scored.write.mode("errorifexists").parquet(f"{out}/scored")
+    result = spark.read.parquet(f"{out}/scored")
+    mean_squared_error(result, "rating", "prediction").write.mode("errorifexists").parquet(f"{out}/report")
+    return result.select("user_id", "item_id", "rating", "prediction")
+
+
+def ratings_als_holdout(
+    spark: SparkSession, folder: str, rank: int = 15, max_iter: int = 10, reg: float = 0.01, seed: int = 42
+) -> DataFrame:
+    """Train ALS on lines whose ``md5("42:<line>")`` bucket is below 80 and report the error
+    on the rest: ``train_rows, test_rows, dropped_rows, mse``.
+
+    A test line whose user or item has no training line cannot be scored and is counted in
+    ``dropped_rows``; the error is over the scored test lines.
+    """
+    from tidewater.models.recommend import fit_als, predict_pairs
+
+    rows = valid_rating_rows(spark, folder, keep_line=True).withColumn(
+        "bucket", seeded_md5_bucket(seed, F.col("line"), 100)
+    )
+    train = rows.filter(F.col("bucket") < 80).select("user_id", "item_id", "rating")
+    test = rows.filter(F.col("bucket") >= 80).select("user_id", "item_id", "rating")
+    fact = fit_als(train, rank=rank, max_iter=max_iter, reg=reg)
+    scored = predict_pairs(fact, test).select(F.lit(False).alias("_train"), "rating", "prediction")
+    marked = train.select(F.lit(True).alias("_train"), "rating", F.lit(None).cast("double").alias("prediction"))
+    both = marked.unionByName(scored)
+    is_test = ~F.col("_train")
+    unscored = is_test & (F.isnan("prediction") | F.col("prediction").isNull())
+    resid2 = F.pow(F.col("rating") - F.col("prediction"), 2)
+    return both.agg(
+        F.count_if(F.col("_train")).cast("bigint").alias("train_rows"),
+        F.count_if(is_test).cast("bigint").alias("test_rows"),
+        F.count_if(unscored).cast("bigint").alias("dropped_rows"),
+        F.avg(F.when(is_test & ~unscored, resid2)).alias("mse"),
+    )
+
+
+def als_top_items_per_user(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """Per rating user, the ``n`` unrated items with the highest predicted rating from ALS
+    fitted as in :func:`ratings_als_fit`: ``user_id, rank, item_id, score``."""
+    from tidewater.models.recommend import fit_als, top_unrated_items
+
+    typed = valid_rating_rows(spark, folder).select("user_id", "item_id", "rating")
+    fact = fit_als(typed, rank=10, max_iter=10, reg=0.01)
+    return top_unrated_items(fact, typed, n)

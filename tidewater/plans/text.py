@@ -17,7 +17,7 @@ from tidewater.operators.aggregates import word_count as count_words
 from tidewater.operators.sketches import heavy_hitters
 from tidewater.operators.transforms import text_search as like_filter
 from tidewater.operators.transforms import top_k, with_row_index
-from tidewater.session import read_table
+from tidewater.session import new_work_dir, read_table
 
 DEFAULT_SEARCH_PATTERN = "%lum%"
 VOCABULARY_SIZE = 1000
@@ -151,3 +151,28 @@ SELECT doc_name, word AS term, count(*)::BIGINT AS count
 FROM toks JOIN vocab USING (word)
 GROUP BY doc_name, word
 """
+
+
+def text_lda_topics(
+    spark: SparkSession, folder: str, k: int = 3, max_iter: int = 20, size: int = VOCABULARY_SIZE, out: str | None = None
+) -> DataFrame:
+    """Three-topic EM topic model over per-document vocabulary counts.
+
+    Returns ``topic, term, weight, probability`` for every topic and vocabulary term.
+    Under ``out`` (a fresh folder by default) the job saves the model (``model/``) and a
+    one-row report with the vocabulary size (``report/``).
+    """
+    from tidewater.models.topics import count_vectors, fit_lda, topic_term_weights
+    from tidewater.models.trees import save_model
+
+    out = out or new_work_dir(spark, "text_lda")
+    lines = text_lines(spark, folder)
+    vocab = vocabulary(lines, size).cache()
+    vocab_size = vocab.count()
+    spark.createDataFrame([(vocab_size,)], "vocabulary_size bigint").write.parquet(f"{out}/report")
+    vectors = count_vectors(term_counts(lines, vocab), vocab_size)
+    model = fit_lda(vectors, k=k, max_iter=max_iter)
+    save_model(model, f"{out}/model")
+    result = topic_term_weights(model, vocab)
+    vocab.unpersist()
+    return result
