@@ -74,10 +74,9 @@ def fit_als(
         userCol="_u",
         itemCol="_i",
         ratingCol="_r",
-        predictionCol="_pred",
         coldStartStrategy="nan",
         seed=seed,
-    )
+    ).setPredictionCol("_pred")
     fact.model = als.fit(train)
     return fact
 
