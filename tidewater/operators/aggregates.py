@@ -109,7 +109,7 @@ def stats_with_missing(
     """
     aggs = []
     for i in range(size):
-        v = F.col(array_col)[i]
+        v = F.get(F.col(array_col), i)
         x = F.when(present(v), v.cast("double"))
         aggs += [
             F.count(x).alias(f"n{i}"),

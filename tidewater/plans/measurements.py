@@ -104,35 +104,56 @@ def _classified(prediction: DataFrame) -> DataFrame:
     )
 
 
-def species_tree_classifier(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+def _materialise(predictions: DataFrame, out: str, report) -> DataFrame:
+    """Write predictions once under ``out/predictions``, write the one-row ``report`` computed
+    from them under ``out/report``, and return the predictions as read back."""
+    spark = predictions.sparkSession
+    predictions.write.mode("errorifexists").parquet(f"{out}/predictions")
+    stored = spark.read.parquet(f"{out}/predictions")
+    report(stored).write.mode("errorifexists").parquet(f"{out}/report")
+    return stored
+
+
+def _error_report(predictions: DataFrame) -> DataFrame:
+    return trees.classification_error(predictions, "label", "prediction").withColumnRenamed("n", "test_rows")
+
+
+def _mse_report(predictions: DataFrame) -> DataFrame:
+    return trees.mean_squared_error(predictions, "label", "prediction").withColumnRenamed("n", "test_rows")
+
+
+def species_tree_classifier(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Gini tree (depth 5, 4 bins) trained on buckets below 80; test predictions and
-    correctness.  The model is saved to ``model_dir`` (a fresh folder by default)."""
-    model_dir = model_dir or new_work_dir(spark, "species_tree")
+    correctness.  Under ``out`` (a fresh folder by default) the job leaves the model
+    (``model/``), the predictions and a one-row test-error report (``report/``)."""
+    out = out or new_work_dir(spark, "species_tree")
     data = with_split(examples(spark, folder))
     model = trees.fit_tree_classifier(data.filter(F.col("bucket") < 80), max_depth=5, max_bins=4)
-    trees.save_model(model, model_dir)
+    trees.save_model(model, f"{out}/model")
     test = data.filter(F.col("bucket") >= 80)
-    return _classified(trees.predict(model, test))
+    return _materialise(_classified(trees.predict(model, test)), out, _error_report)
 
 
-def species_forest_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def species_forest_classifier(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Five Gini trees (depth 5, 32 bins) trained on buckets below 70; majority-vote test
-    predictions (ties to the lowest label)."""
+    predictions (ties to the lowest label) and a one-row test-error report under ``out``."""
+    out = out or new_work_dir(spark, "species_forest")
     data = with_split(examples(spark, folder))
     model = trees.fit_forest_classifier(data.filter(F.col("bucket") < 70), num_trees=5, max_depth=5, max_bins=32)
     test = data.filter(F.col("bucket") >= 70)
-    return _classified(trees.majority_vote(model, test))
+    return _materialise(_classified(trees.majority_vote(model, test)), out, _error_report)
 
 
-def target_tree_regressor(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+def target_tree_regressor(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Variance tree (depth 6, 32 bins) trained on buckets below 90; test predictions.
-    The model is saved to ``model_dir``."""
-    model_dir = model_dir or new_work_dir(spark, "target_tree")
+    Under ``out`` the job leaves the model and a one-row test mean-squared-error report."""
+    out = out or new_work_dir(spark, "target_tree")
     data = with_split(regression_examples(spark, folder))
     model = trees.fit_tree_regressor(data.filter(F.col("bucket") < 90), max_depth=6, max_bins=32)
-    trees.save_model(model, model_dir)
+    trees.save_model(model, f"{out}/model")
     test = data.filter(F.col("bucket") >= 90)
-    return trees.predict(model, test).select("sample_id", "label", "prediction")
+    predictions = trees.predict(model, test).select("sample_id", "label", "prediction")
+    return _materialise(predictions, out, _mse_report)
 
 
 def target_forest_regressor(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,12 +215,15 @@ def kmeans_assignment(spark: SparkSession, folder: str, model_dir: str | None =
     )
 
 
-def feature_kmeans(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
-    """k-means clusters of the complete samples; the model is saved to ``model_dir``.
-
-    The within-cluster sum of squared errors is the sum of ``distance2``.
-    """
-    return kmeans_assignment(spark, folder, model_dir or new_work_dir(spark, "feature_kmeans"))
+def feature_kmeans(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """k-means clusters of the complete samples.  Under ``out`` (a fresh folder by default)
+    the job leaves the model (``model/``), the assignment and a one-row report with the
+    within-cluster sum of squared errors (``report/``), the sum of ``distance2``."""
+    out = out or new_work_dir(spark, "feature_kmeans")
+    assigned = kmeans_assignment(spark, folder, f"{out}/model")
+    return _materialise(
+        assigned, out, lambda a: a.agg(F.count(F.lit(1)).alias("points"), F.sum("distance2").alias("wssse"))
+    )
 
 
 def kmeans_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:

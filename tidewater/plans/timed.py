@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import derive_date_text, first_token, join_fields
 from tidewater.operators.sketches import approx_quantiles_per_key
 from tidewater.session import new_work_dir, read_table
+from tidewater.sources.files import write_csv
 from tidewater.sources.records import numeric_reading, parse_timed_rows
 
 TIMED_COLUMNS = ("time", "device", "metric", "reading")
@@ -69,7 +70,7 @@ def timed_csv_transfer(spark: SparkSession, folder: str, target: str | None = No
     """
     target = target or new_work_dir(spark, "timed_csv")
     out = with_text_date(timed_rows(spark, folder))
-    out.write.mode("overwrite" if replace else "errorifexists").option("header", False).csv(target)
+    write_csv(out, target, header=False, replace=replace)
     return out
 
 

@@ -40,8 +40,26 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``name`` stored as ``<folder>/<name>.parquet``.
+
+    The scan is spread over the cluster's cores when it yields fewer partitions than that
+    (see :func:`spread`); filters and column selections still reach the Parquet scan.
+    """
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan has fewer partitions.
+
+    Parsing raw lines is CPU work done before the first shuffle, so an input stored as a
+    few large row groups would otherwise be parsed by a few tasks.  A large input already
+    scans as many partitions as there are cores, and is returned unchanged, so this never
+    adds a shuffle of a large table.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

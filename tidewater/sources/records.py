@@ -18,7 +18,6 @@ from tidewater.functions.values import (
     SIGNED_DIGITS_PATTERN,
     decimal_or_null,
     integer_or_null,
-    missing_marked,
 )
 
 # Range of Unix seconds that maps to a valid timestamp (years 0001 to 9999).
@@ -71,7 +70,18 @@ def write_split(parsed: DataFrame, path: str, partitions: int | None = None) ->
 
 
 def _drop_one_trailing_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\\r\\z", "")
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
+
+
+# Field shapes of the whole-line patterns.
+_INT = "[+-]?[0-9]+"
+_DEC = "[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)"
+
+
+def rating_line_pattern(sep: str = "::") -> str:
+    """The anchored pattern of a valid line: four space-padded fields separated by ``sep``."""
+    q = " *\\Q" + sep + "\\E *"
+    return f"^ *({_INT}){q}({_INT}){q}({_DEC}){q}({_INT}) *\\z"
 
 
 def parse_rating_lines(lines: DataFrame, line: str = "line", sep: str = "::") -> DataFrame:
@@ -82,39 +92,49 @@ def parse_rating_lines(lines: DataFrame, line: str = "line", sep: str = "::") ->
     decimal rating in [0.5, 5] and integer Unix seconds.  Returns ``line, user_id, item_id,
     rating, rated_at, reason``; ``rated_at`` is an absolute instant, independent of the
     session time zone.
+
+    A valid line is recognised by one anchored pattern and its fields are taken from the
+    pattern's groups; the field-by-field checks that name a reason run only for lines the
+    pattern rejects.  Filters on ``reason`` are pushed below this projection by the
+    optimizer, so keeping the common path to a few compiled-pattern matches keeps the
+    scan cheap.
     """
-    body = _drop_one_trailing_cr(F.col(line))
+    src = F.col(line)
+    body = _drop_one_trailing_cr(src)
+    shape = rating_line_pattern(sep)
+    group = [F.regexp_extract(body, shape, i) for i in range(1, 5)]
+    user, item = group[0].try_cast("bigint"), group[1].try_cast("bigint")
+    rating, ts = group[2].try_cast("double"), group[3].try_cast("bigint")
+    ok = (
+        body.rlike(shape)
+        & user.isNotNull()
+        & item.isNotNull()
+        & rating.between(0.5, 5.0)
+        & ts.between(MIN_UNIX_SECONDS, MAX_UNIX_SECONDS)
+    )
+    # Field-by-field diagnosis, evaluated only for rejected lines.
     fields = F.split(body, "\\Q" + sep + "\\E", -1)
     f = [F.trim(F.get(fields, i)) for i in range(4)]
-    user = integer_or_null(f[0], INTEGER_PATTERN)
-    item = integer_or_null(f[1], INTEGER_PATTERN)
-    rating = decimal_or_null(f[2], DECIMAL_PATTERN)
-    ts = integer_or_null(f[3], INTEGER_PATTERN)
-    staged = lines.select(
-        F.col(line).alias("line"),
-        body.alias("_body"),
-        F.size(fields).alias("_n"),
+    f_user = integer_or_null(f[0], INTEGER_PATTERN)
+    f_item = integer_or_null(f[1], INTEGER_PATTERN)
+    f_rating = decimal_or_null(f[2], DECIMAL_PATTERN)
+    f_ts = integer_or_null(f[3], INTEGER_PATTERN)
+    reason = (
+        F.when(ok, F.lit(None).cast("string"))
+        .when(body == "", F.lit("empty"))
+        .when(F.size(fields) != 4, F.lit("field_count"))
+        .when(f_user.isNull(), F.lit("user"))
+        .when(f_item.isNull(), F.lit("item"))
+        .when(f_rating.isNull(), F.lit("rating"))
+        .when(~f_rating.between(0.5, 5.0), F.lit("rating_range"))
+        .otherwise(F.lit("ts"))
+    )
+    return lines.select(
+        src.alias("line"),
         user.alias("user_id"),
         item.alias("item_id"),
         rating.alias("rating"),
-        ts.alias("_ts"),
-    )
-    ts_ok = F.col("_ts").between(MIN_UNIX_SECONDS, MAX_UNIX_SECONDS)
-    reason = (
-        F.when(F.col("_body") == "", F.lit("empty"))
-        .when(F.col("_n") != 4, F.lit("field_count"))
-        .when(F.col("user_id").isNull(), F.lit("user"))
-        .when(F.col("item_id").isNull(), F.lit("item"))
-        .when(F.col("rating").isNull(), F.lit("rating"))
-        .when(~F.col("rating").between(0.5, 5.0), F.lit("rating_range"))
-        .when(F.col("_ts").isNull() | ~ts_ok, F.lit("ts"))
-    )
-    return staged.select(
-        "line",
-        "user_id",
-        "item_id",
-        "rating",
-        F.when(ts_ok, F.timestamp_seconds(F.col("_ts"))).alias("rated_at"),
+        F.when(ts.between(MIN_UNIX_SECONDS, MAX_UNIX_SECONDS), F.timestamp_seconds(ts)).alias("rated_at"),
         reason.alias("reason"),
     )
 
@@ -127,6 +147,13 @@ def valid_ratings(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- linkage pairs
 
 
+def pair_line_pattern() -> str:
+    """The anchored pattern of a valid comparison line: two integer ids, nine scores (a
+    field containing ``?`` or a decimal) and ``true``/``false`` in any case."""
+    score = f"(?:[^,]*\\?[^,]*|{_DEC})"
+    return f"^{_INT},{_INT}(?:,{score}){{9}},(?i:true|false)\\z"
+
+
 def parse_pair_lines(
     lines: DataFrame, line: str = "line", block: str = "block", header_marker: str = "id_1"
 ) -> DataFrame:
@@ -136,34 +163,42 @@ def parse_pair_lines(
     is valid when it splits on ``,`` into 12 fields: integer ``id_1`` and ``id_2``, nine
     scores (missing when the field contains ``?``, else a decimal) and ``is_match`` equal
     to ``true`` or ``false`` in any case.  Returns ``block, line, id_1, id_2, scores,
-    matched, reason``.
+    matched, reason``.  As for rating lines, one anchored pattern accepts valid lines and
+    the reason of a rejected line is worked out only for rejected lines.
     """
     src = lines.filter(~F.col(line).contains(header_marker))
-    fields = F.split(F.col(line), ",", -1)
+    text = F.col(line)
+    fields = F.split(text, ",", -1)
+    id_1, id_2 = F.get(fields, 0).try_cast("bigint"), F.get(fields, 1).try_cast("bigint")
+    ok = text.rlike(pair_line_pattern()) & id_1.isNotNull() & id_2.isNotNull()
+    scores = F.transform(
+        F.slice(fields, 3, 9), lambda x: F.when(~x.contains("?"), x.try_cast("double"))
+    )
+    flag = F.lower(F.get(fields, 11))
+    # Field-by-field diagnosis, evaluated only for rejected lines.
     raw_scores = [F.get(fields, i + 2) for i in range(9)]
-    scores = [decimal_or_null(missing_marked(s)) for s in raw_scores]
-    # A score field is bad when it is neither missing nor a decimal.
     bad_score = F.lit(False)
-    for raw, val in zip(raw_scores, scores, strict=True):
-        bad_score = bad_score | (~raw.contains("?") & val.isNull())
-    flag = F.lower(F.get(fields, 11))
-    staged = src.select(
-        F.col(block).alias("block"),
-        F.col(line).alias("line"),
-        F.size(fields).alias("_n"),
-        integer_or_null(F.get(fields, 0)).alias("id_1"),
-        integer_or_null(F.get(fields, 1)).alias("id_2"),
-        F.array(*scores).alias("scores"),
-        bad_score.alias("_bad_score"),
-        F.when(flag == "true", F.lit(True)).when(flag == "false", F.lit(False)).alias("matched"),
-    )
+    for raw in raw_scores:
+        bad_score = bad_score | (~raw.contains("?") & decimal_or_null(raw).isNull())
     reason = (
-        F.when(F.col("_n") != 12, F.lit("field_count"))
-        .when(F.col("id_1").isNull() | F.col("id_2").isNull(), F.lit("id"))
-        .when(F.col("_bad_score"), F.lit("score"))
-        .when(F.col("matched").isNull(), F.lit("is_match"))
+        F.when(ok, F.lit(None).cast("string"))
+        .when(F.size(fields) != 12, F.lit("field_count"))
+        .when(
+            integer_or_null(F.get(fields, 0)).isNull() | integer_or_null(F.get(fields, 1)).isNull(),
+            F.lit("id"),
+        )
+        .when(bad_score, F.lit("score"))
+        .otherwise(F.lit("is_match"))
+    )
+    return src.select(
+        F.col(block).alias("block"),
+        text.alias("line"),
+        id_1.alias("id_1"),
+        id_2.alias("id_2"),
+        scores.alias("scores"),
+        (flag == "true").alias("matched"),
+        reason.alias("reason"),
     )
-    return staged.select("block", "line", "id_1", "id_2", "scores", "matched", reason.alias("reason"))
 
 
 def valid_pairs(lines: DataFrame) -> DataFrame:
