@@ -125,3 +125,19 @@ def test_examples_quarantine_unknown_species(spark):
     got = {r.sample_id: (r.label, r.reason) for r in measurement_examples(df).collect()}
     assert got == {1: (0.0, None), 2: (None, "species"), 3: (1.0, "features"), 4: (2.0, "features")}
     assert df.filter(F.col("species") == "alba").count() == 1
+
+
+def test_sliced_pairs_equal_brute_force_with_a_hot_block(spark):
+    from itertools import combinations
+
+    from tidewater.operators.transforms import unordered_pairs
+
+    rows = [(i, "hot") for i in range(40)] + [(100 + i, f"p{i % 3}") for i in range(9)] + [(500, "alone")]
+    df = spark.createDataFrame(rows, "id long, plot string")
+    got = sorted((r.plot, r.id_a, r.id_b) for r in unordered_pairs(df, "id", "plot", slice_rows=7).collect())
+    by_plot: dict[str, list[int]] = {}
+    for i, p in rows:
+        by_plot.setdefault(p, []).append(i)
+    want = sorted((p, a, b) for p, ids in by_plot.items() for a, b in combinations(sorted(ids), 2))
+    assert got == want
+    assert sum(1 for g in got if g[0] == "hot") == 40 * 39 // 2

@@ -9,8 +9,8 @@ The two operators that need care at scale are:
   the per-partition counts (one row per partition) become offsets, and each partition is
   numbered by its own window.
 * :func:`unordered_pairs` - an equi-join on the blocking key with ``a < b``.  The output is
-  quadratic in the block size by definition; a hot block is split across tasks by the
-  adaptive skew-join handling of the sort-merge join instead of landing in one task.
+  quadratic in the block size by definition; a hot block is cut into slices joined by
+  separate tasks instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -216,12 +216,18 @@ def unordered_pairs(
     left: str = "id_a",
     right: str = "id_b",
     carry: Sequence[str] = (),
+    slice_rows: int = 20000,
 ) -> DataFrame:
     """Every unordered pair of distinct ids sharing ``block``, once, with ``left < right``.
 
     ``carry`` columns are brought along from both sides with ``_a`` / ``_b`` suffixes.
-    Without a block this is a theta self-join over the whole table, which is quadratic;
-    callers should always block at scale.
+
+    The pair count of a block is quadratic in its size, so a hot block must not be paired
+    by one task.  Each block is cut into ``ceil(size / slice_rows)`` slices by a hash of the
+    id on the left side, and its right-side rows are repeated once per slice; the join key
+    is ``(block, slice)``.  Ordinary blocks have one slice and are not repeated.  Without a
+    block this is a theta self-join over the whole table, which callers should avoid at
+    scale.
     """
     a_cols = [F.col(id_col).alias(left)] + [F.col(c).alias(f"{c}_a") for c in carry]
     b_cols = [F.col(id_col).alias(right)] + [F.col(c).alias(f"{c}_b") for c in carry]
@@ -229,6 +235,15 @@ def unordered_pairs(
         a = df.select(*a_cols)
         b = df.select(*b_cols)
         return a.join(b, F.col(left) < F.col(right), "inner")
-    a = df.select(F.col(block), *a_cols)
-    b = df.select(F.col(block), *b_cols)
-    return a.join(b, [block], "inner").filter(F.col(left) < F.col(right))
+    sizes = df.groupBy(block).agg(F.count(F.lit(1)).alias("_size"))
+    sliced = df.join(sizes, block).withColumn(
+        "_slices", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(slice_rows))).cast("int")
+    )
+    a = sliced.select(
+        F.col(block), *a_cols, F.pmod(F.xxhash64(F.col(id_col)), F.col("_slices")).cast("int").alias("_slice")
+    )
+    b = sliced.select(
+        F.col(block), *b_cols, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice")
+    )
+    pairs = a.join(b, [block, "_slice"], "inner").filter(F.col(left) < F.col(right))
+    return pairs.drop("_slice")

@@ -75,7 +75,7 @@ def measurement_examples(spark: SparkSession, folder: str, quarantine: str | Non
     """
     quarantine = quarantine or new_work_dir(spark, "measurement_quarantine")
     parsed = label_rows(measurements(spark, folder))
-    parsed.filter(F.col("reason").isNotNull()).drop("features").write.mode("errorifexists").parquet(quarantine)
+    parsed.filter(~F.col("ok")).drop("features", "ok").write.mode("errorifexists").parquet(quarantine)
     return valid(parsed).select("sample_id", "label", "features")
 
 

@@ -63,7 +63,7 @@ def person_rows_typed(spark: SparkSession, folder: str, out: str | None = None)
 def _usable_ages(spark: SparkSession, folder: str, report: str | None) -> DataFrame:
     parsed = type_person_rows(person_rows(spark, folder))
     if report:
-        parsed.filter(F.col("reason").isNotNull()).select(
+        parsed.filter(~F.col("ok")).select(
             "id", "name", "address", "age_text", "reason"
         ).write.mode("errorifexists").parquet(report)
     return valid(parsed).filter(F.col("age").isNotNull())

@@ -43,10 +43,10 @@ def device_daily_readings(spark: SparkSession, folder: str, report: str | None =
     """
     report = report or new_work_dir(spark, "unparsed_times")
     parsed = parse_timed_rows(timed_rows(spark, folder))
-    parsed.filter(F.col("reason").isNotNull()).select(*TIMED_COLUMNS, "reason").write.mode(
+    parsed.filter(~F.col("ok")).select(*TIMED_COLUMNS, "reason").write.mode(
         "errorifexists"
     ).parquet(report)
-    return daily_summary(parsed.filter(F.col("reason").isNull()))
+    return daily_summary(parsed.filter(F.col("ok")))
 
 
 def device_reading_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:

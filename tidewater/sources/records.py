@@ -44,13 +44,18 @@ MEASUREMENT_FEATURES = ("x1", "x2", "x3", "x4")
 
 
 def valid(parsed: DataFrame) -> DataFrame:
-    """Rows a parser accepted, without the ``reason`` column."""
-    return parsed.filter(F.col("reason").isNull()).drop("reason")
+    """Rows a parser accepted, without the ``ok`` and ``reason`` columns.
+
+    The filter uses ``ok``, a small predicate, never the diagnosis behind ``reason``: the
+    optimizer pushes filters into the scan with their expressions inlined, and a large
+    inlined expression makes the generated code too big for the JIT compiler.
+    """
+    return parsed.filter(F.col("ok")).drop("ok", "reason")
 
 
 def quarantined(parsed: DataFrame, *cols: str) -> DataFrame:
     """Rows a parser set aside: the given source columns and the reason."""
-    return parsed.filter(F.col("reason").isNotNull()).select(*cols, "reason")
+    return parsed.filter(~F.col("ok")).select(*cols, "reason")
 
 
 def write_split(parsed: DataFrame, path: str, partitions: int | None = None) -> None:
@@ -59,8 +64,8 @@ def write_split(parsed: DataFrame, path: str, partitions: int | None = None) ->
     One scan and one write produce both the typed table and the quarantine; readers prune
     to the side they need through the partition column.
     """
-    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
-    out = parsed.withColumn("status", status)
+    status = F.when(F.col("ok"), F.lit("valid")).otherwise(F.lit("quarantine"))
+    out = parsed.withColumn("status", status).drop("ok")
     if partitions:
         out = out.repartition(partitions)
     out.write.mode("errorifexists").partitionBy("status").parquet(path)
@@ -79,11 +84,23 @@ _DEC = "[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)"
 
 
 def rating_line_pattern(sep: str = "::") -> str:
-    """The anchored pattern of a valid line: four space-padded fields separated by ``sep``."""
+    """The anchored pattern of a well-shaped line: four space-padded fields separated by
+    ``sep`` (integer, integer, decimal, integer)."""
     q = " *\\Q" + sep + "\\E *"
     return f"^ *({_INT}){q}({_INT}){q}({_DEC}){q}({_INT}) *\\z"
 
 
+def rating_line_fast_pattern(sep: str = "::") -> str:
+    """A stricter pattern that accepts only valid lines: ids of at most 18 digits (so they
+    fit in 64 bits), a rating written within [0.5, 5] and Unix seconds inside the valid
+    range.  Nearly every valid line matches it, so one match decides the common case."""
+    q = " *\\Q" + sep + "\\E *"
+    ident = "\\+?0*[0-9]{1,18}"
+    rating = "\\+?0*(?:[1-4](?:\\.[0-9]*)?|5(?:\\.0*)?|\\.[5-9][0-9]*)"
+    seconds = "(?:\\+?0*[0-9]{1,11}|-0*[0-9]{1,10})"
+    return f"^ *{ident}{q}{ident}{q}{rating}{q}{seconds} *\\z"
+
+
 def parse_rating_lines(lines: DataFrame, line: str = "line", sep: str = "::") -> DataFrame:
     """Parse ``user::item::rating::ts`` lines.
 
@@ -93,8 +110,8 @@ def parse_rating_lines(lines: DataFrame, line: str = "line", sep: str = "::") ->
     rating, rated_at, reason``; ``rated_at`` is an absolute instant, independent of the
     session time zone.
 
-    A valid line is recognised by one anchored pattern and its fields are taken from the
-    pattern's groups; the field-by-field checks that name a reason run only for lines the
+    A valid line is recognised by one anchored pattern and its fields are then cut by a
+    literal split; the field-by-field checks that name a reason run only for lines the
     pattern rejects.  Filters on ``reason`` are pushed below this projection by the
     optimizer, so keeping the common path to a few compiled-pattern matches keeps the
     scan cheap.
@@ -102,10 +119,11 @@ def parse_rating_lines(lines: DataFrame, line: str = "line", sep: str = "::") ->
     src = F.col(line)
     body = _drop_one_trailing_cr(src)
     shape = rating_line_pattern(sep)
-    group = [F.regexp_extract(body, shape, i) for i in range(1, 5)]
+    # Once the pattern has accepted the line, its fields are cut by a literal split.
+    group = [F.trim(F.split_part(body, F.lit(sep), F.lit(i))) for i in range(1, 5)]
     user, item = group[0].try_cast("bigint"), group[1].try_cast("bigint")
     rating, ts = group[2].try_cast("double"), group[3].try_cast("bigint")
-    ok = (
+    ok = body.rlike(rating_line_fast_pattern(sep)) | (
         body.rlike(shape)
         & user.isNotNull()
         & item.isNotNull()
@@ -135,6 +153,7 @@ def parse_rating_lines(lines: DataFrame, line: str = "line", sep: str = "::") ->
         item.alias("item_id"),
         rating.alias("rating"),
         F.when(ts.between(MIN_UNIX_SECONDS, MAX_UNIX_SECONDS), F.timestamp_seconds(ts)).alias("rated_at"),
+        ok.alias("ok"),
         reason.alias("reason"),
     )
 
@@ -170,7 +189,9 @@ def parse_pair_lines(
     text = F.col(line)
     fields = F.split(text, ",", -1)
     id_1, id_2 = F.get(fields, 0).try_cast("bigint"), F.get(fields, 1).try_cast("bigint")
-    ok = text.rlike(pair_line_pattern()) & id_1.isNotNull() & id_2.isNotNull()
+    # Ids of at most 18 digits always fit in 64 bits, so such lines need no cast to decide.
+    short_ids = pair_line_pattern().replace(_INT, "\\+?0*[0-9]{1,18}", 2)
+    ok = text.rlike(short_ids) | (text.rlike(pair_line_pattern()) & id_1.isNotNull() & id_2.isNotNull())
     scores = F.transform(
         F.slice(fields, 3, 9), lambda x: F.when(~x.contains("?"), x.try_cast("double"))
     )
@@ -197,6 +218,7 @@ def parse_pair_lines(
         id_2.alias("id_2"),
         scores.alias("scores"),
         (flag == "true").alias("matched"),
+        ok.alias("ok"),
         reason.alias("reason"),
     )
 
@@ -224,12 +246,14 @@ def type_person_rows(rows: DataFrame, header_prefix: str = "ID") -> DataFrame:
     """
     src = rows.filter(~F.col("id").startswith(header_prefix))
     age = whole_number_or_null("age")
+    ok = F.col("age").isNull() | age.isNotNull()
     return src.select(
         "id",
         "name",
         "address",
         age.alias("age"),
-        F.when(F.col("age").isNotNull() & age.isNull(), F.lit("age")).alias("reason"),
+        ok.alias("ok"),
+        F.when(~ok, F.lit("age")).alias("reason"),
         F.col("age").alias("age_text"),
     )
 
@@ -262,7 +286,8 @@ def parse_person_json(lines: DataFrame, line: str = "line") -> DataFrame:
         F.schema_of_variant(F.try_variant_get(doc_c, "$.age", "variant")) == "BIGINT",
         F.try_variant_get(doc_c, "$.age", "bigint"),
     )
-    return staged.select("line", name.alias("name"), age.alias("age"), reason.alias("reason"))
+    ok = doc_c.isNotNull() & F.schema_of_variant(doc_c).startswith("OBJECT")
+    return staged.select("line", name.alias("name"), age.alias("age"), ok.alias("ok"), reason.alias("reason"))
 
 
 def person_records(lines: DataFrame) -> DataFrame:
@@ -324,7 +349,9 @@ def parse_timed_rows(rows: DataFrame) -> DataFrame:
         instant.alias("event_time"),
         day.alias("day"),
         numeric_reading("reading").alias("value"),
-    ).withColumn("reason", F.when(F.col("event_time").isNull(), F.lit("time")))
+    ).withColumn("ok", F.col("event_time").isNotNull()).withColumn(
+        "reason", F.when(~F.col("ok"), F.lit("time"))
+    )
 
 
 # ---------------------------------------------------------------- measurements
@@ -354,6 +381,7 @@ def measurement_examples(rows: DataFrame) -> DataFrame:
     Reasons: ``species`` for an unknown or null class, ``features`` for a missing feature.
     """
     label = species_label("species")
+    ok = label.isNotNull() & features_present()
     reason = F.when(label.isNull(), F.lit("species")).when(~features_present(), F.lit("features"))
     return rows.select(
         "sample_id",
@@ -361,5 +389,6 @@ def measurement_examples(rows: DataFrame) -> DataFrame:
         "species",
         label.cast("double").alias("label"),
         F.array(*[F.col(c) for c in MEASUREMENT_FEATURES]).alias("features"),
+        ok.alias("ok"),
         reason.alias("reason"),
     )

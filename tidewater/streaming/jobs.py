@@ -55,8 +55,8 @@ def ingest_ratings(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Validate rating lines and append them to ``out``: typed rows under ``status=valid``,
     ``line`` and ``reason`` under ``status=quarantine``, exactly once."""
     parsed = parse_rating_lines(stream).withColumn(
-        "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
-    )
+        "status", F.when(F.col("ok"), F.lit("valid")).otherwise(F.lit("quarantine"))
+    ).drop("ok")
     writer = parsed.writeStream.format("parquet").partitionBy("status").option("path", out).outputMode("append")
     _run(writer, checkpoint)
 
@@ -71,7 +71,7 @@ def rating_stream_ingest(spark: SparkSession, folder: str, run: str | None = Non
 
 
 def _valid_ratings(stream: DataFrame) -> DataFrame:
-    return parse_rating_lines(stream).filter(F.col("reason").isNull())
+    return parse_rating_lines(stream).filter(F.col("ok"))
 
 
 def rating_stream_item_counts(spark: SparkSession, folder: str, run: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -141,7 +141,7 @@ def pair_stream_threshold_counts(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = linkage_score(parse_pair_lines(batch)).persist()
-        ok, m = F.col("reason").isNull(), F.col("matched")
+        ok, m = F.col("ok"), F.col("matched")
         hit = F.col("score") >= F.lit(threshold)
         quarantine.write(parsed.filter(~ok).select("block", "line", "reason"), batch_id)
         partials.write(
@@ -188,7 +188,7 @@ def timed_stream_device_daily(spark: SparkSession, folder: str, run: str | None
     run = run or new_work_dir(spark, "timed_stream_daily")
     log = BatchLog(f"{run}/log")
     stream = read_stream_table(spark, folder, "timed_rows", TIMED_SCHEMA, max_files)
-    parsed = parse_timed_rows(stream).filter(F.col("reason").isNull())
+    parsed = parse_timed_rows(stream).filter(F.col("ok"))
     day_start = F.col("day_window.start")
     agg = (
         parsed.withWatermark("event_time", TIMED_LATENESS)
