@@ -158,3 +158,30 @@ def test_file_readers_round_trip(spark):
     assert sorted((r.name, r.age) for r in js) == [("a", None), ("b", 3)]
     rows = io.from_rows(spark, [(1, "x")], "id long, v string")
     assert rows.collect()[0].v == "x"
+
+
+def test_text_and_array_helpers(spark):
+    from tidewater.functions import array_but_last, array_last, array_part, format_text
+
+    df = spark.createDataFrame([(7, [1.0, 2.0, 3.0]), (8, [])], "n long, xs array<double>")
+    got = df.select(format_text("rowkey %d", "n"), array_part("xs", 1), array_part("xs", 0, 2), array_last("xs"), array_but_last("xs")).collect()
+    assert tuple(got[0]) == ("rowkey 7", [2.0, 3.0], [1.0, 2.0], 3.0, [1.0, 2.0])
+    assert tuple(got[1]) == ("rowkey 8", [], [], None, [])
+
+
+def test_plans_stay_in_the_jvm_and_prune_columns(spark, sf001):
+    from tests.conftest import plan_text
+    from tidewater.plans import linkage, ratings, text
+
+    for df in (
+        ratings.rating_value_counts(spark, sf001),
+        linkage.linkage_rates_by_threshold(spark, sf001),
+        text.word_count(spark, sf001),
+    ):
+        plan = plan_text(df)
+        assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    # Only the needed column of a wide table reaches the scan.
+    stats = plan_text(linkage.pair_feature_contrast(spark, sf001))
+    assert "ReadSchema: struct<line:string>" in stats
+    search = plan_text(text.text_search(spark, sf001))
+    assert "PushedFilters" in search and "StringContains(line,lum)" in search

@@ -4,6 +4,7 @@ from tidewater.functions.text import (
     derive_date_text,
     first_token,
     format_id_list,
+    format_text,
     greeting,
     join_fields,
     space_tokens,
@@ -11,6 +12,9 @@ from tidewater.functions.text import (
     whitespace_tokens,
 )
 from tidewater.functions.values import (
+    array_but_last,
+    array_last,
+    array_part,
     array_squared_distance,
     decimal_or_null,
     gaussian_similarity,
@@ -26,6 +30,10 @@ from tidewater.functions.values import (
 )
 
 __all__ = [
+    "array_but_last",
+    "array_last",
+    "array_part",
+    "format_text",
     "array_squared_distance",
     "decimal_or_null",
     "derive_date_text",

@@ -75,6 +75,11 @@ def format_id_list(ids: Column | str) -> Column:
     return F.concat(F.lit("["), F.array_join(F.transform(sorted_ids, lambda x: x.cast("string")), ","), F.lit("]"))
 
 
+def format_text(template: str, *cols: Column | str) -> Column:
+    """``printf``-style text from a template and columns, e.g. ``format_text("rowkey %d", "n")``."""
+    return F.format_string(template, *[_col(c) for c in cols])
+
+
 def greeting(name: Column | str, prefix: str = "Name: ") -> Column:
     """``prefix`` followed by the value, e.g. ``Name: Justin``."""
     return F.concat(F.lit(prefix), _col(name))

@@ -91,6 +91,25 @@ def gaussian_similarity(distance2: Column, sigma: float = 1.0) -> Column:
     return F.exp(-distance2 / F.lit(2.0 * sigma * sigma))
 
 
+def array_part(values: Column | str, start: int, length: int | None = None) -> Column:
+    """Elements of an array from zero-based ``start``: ``length`` of them, or all the rest."""
+    c = _col(values)
+    n = F.greatest(F.size(c) - F.lit(start), F.lit(0)) if length is None else F.lit(length)
+    return F.slice(c, start + 1, n)
+
+
+def array_last(values: Column | str) -> Column:
+    """The last element of an array (null for an empty array)."""
+    c = _col(values)
+    return F.when(F.size(c) > 0, F.element_at(c, -1))
+
+
+def array_but_last(values: Column | str) -> Column:
+    """All elements of an array except the last."""
+    c = _col(values)
+    return F.slice(c, 1, F.greatest(F.size(c) - 1, F.lit(0)))
+
+
 def row_to_map(**fields: Column | str) -> Column:
     """A ``map<string,string>`` from field name to the value written as text."""
     parts: list[Column] = []

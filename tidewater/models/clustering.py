@@ -76,9 +76,16 @@ def mixture_components(model) -> DataFrame:
 def power_iteration(edges: DataFrame, k: int = 10, max_iter: int = 20) -> DataFrame:
     """Cluster the vertices of a weighted graph (``src, dst, weight``): ``id, cluster``.
 
-    Initialised by vertex degree; each undirected edge is given once.
+    Initialised by vertex degree; each undirected edge is given once.  The result is
+    checkpointed to the session's checkpoint folder.
     """
     pic = PowerIterationClustering(
         k=k, maxIter=max_iter, initMode="degree", srcCol="src", dstCol="dst", weightCol="weight"
     )
-    return pic.assignClusters(edges)
+    # The algorithm walks its input several times; keep the edges for the fit, and
+    # checkpoint the assignment so the edges can be released afterwards.
+    kept = edges.persist()
+    try:
+        return pic.assignClusters(kept).checkpoint(eager=True)
+    finally:
+        kept.unpersist()

@@ -159,6 +159,26 @@ def with_row_index(
     return numbered.drop("_part", "_offset")
 
 
+# Largest table numbered by a single window; larger ones use the distributed index.
+SINGLE_TASK_RANK_LIMIT = 100_000
+
+
+def rank_rows(
+    df: DataFrame, order_by: Sequence[ColumnOrName], rank_col: str = "rank", limit: int = SINGLE_TASK_RANK_LIMIT
+) -> DataFrame:
+    """Number rows 1, 2, ... in ``order_by`` order, choosing the method by the row count.
+
+    ``df`` is cached and counted first: up to ``limit`` rows are numbered by one window in
+    one task (the count proves the bound); more rows go through :func:`with_row_index`.
+    """
+    cached = df.persist()
+    if cached.count() <= limit:
+        return rank_small(cached, order_by, rank_col)  # stays cached: at most ``limit`` rows
+    indexed = with_row_index(cached, order_by, "_idx")  # checkpointed, so the cache can go
+    cached.unpersist()
+    return indexed.withColumn(rank_col, (F.col("_idx") + 1).cast("int")).drop("_idx")
+
+
 def rank_small(df: DataFrame, order_by: Sequence[ColumnOrName], rank_col: str = "rank") -> DataFrame:
     """Number rows 1, 2, ... of a table already bounded in size (a top-k, a few groups).
 
@@ -187,15 +207,15 @@ def top_k(
 def ranked_counts(df: DataFrame, col: str, count_col: str = "count", rank_col: str = "rank") -> DataFrame:
     """Value counts ranked by count descending, then value ascending, from 1."""
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(count_col))
-    ranked = with_row_index(counts, [F.col(count_col).desc(), F.col(col).asc()], "_idx")
-    return ranked.select((F.col("_idx") + 1).cast("int").alias(rank_col), col, count_col).orderBy(rank_col)
+    ranked = rank_rows(counts, [F.col(count_col).desc(), F.col(col).asc()], rank_col)
+    return ranked.select(F.col(rank_col).cast("int"), col, count_col).orderBy(rank_col)
 
 
 def cluster_sizes(assignments: DataFrame, cluster: str = "cluster") -> DataFrame:
     """Cluster sizes ordered ascending (ties by cluster id), numbered from 1 in ``rank``."""
     sizes = assignments.groupBy(cluster).agg(F.count(F.lit(1)).alias("size"))
-    ranked = with_row_index(sizes, [F.col("size").asc(), F.col(cluster).asc()], "_idx")
-    return ranked.select((F.col("_idx") + 1).cast("int").alias("rank"), cluster, "size").orderBy("rank")
+    ranked = rank_rows(sizes, [F.col("size").asc(), F.col(cluster).asc()], "rank")
+    return ranked.select(F.col("rank").cast("int"), cluster, "size").orderBy("rank")
 
 
 def expand_range(df: DataFrame, lo: ColumnOrName, hi: ColumnOrName, out: str = "value") -> DataFrame:
