@@ -185,3 +185,20 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, sf001):
     assert "ReadSchema: struct<line:string>" in stats
     search = plan_text(text.text_search(spark, sf001))
     assert "PushedFilters" in search and "StringContains(line,lum)" in search
+
+
+def test_majority_vote_breaks_ties_to_the_lowest_label(spark):
+    from tidewater.models.trees import majority
+
+    rows = [(2.0, 2.0, 1.0, 1.0, 0.0), (0.0, 1.0, 2.0, 2.0, 1.0), (1.0, 1.0, 1.0, 0.0, 0.0), (2.0, 0.0, 1.0, 2.0, 0.0)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, e double")
+    got = [r[0] for r in df.select(majority(["a", "b", "c", "d", "e"], 3)).collect()]
+    assert got == [1.0, 1.0, 1.0, 0.0]
+
+
+def test_typed_reader_fails_fast_on_bad_numbers(spark):
+    base = new_work_dir(spark, "test_fail_fast")
+    spark.createDataFrame([("Michael, 29",), ("Andy, thirty",)], "value string").coalesce(1).write.text(base)
+    schema = StructType([StructField("name", StringType()), StructField("age", LongType())])
+    with pytest.raises(Exception):
+        io.read_typed(spark, base, schema).collect()

@@ -16,7 +16,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VECTOR_COL = "_fv"
@@ -102,17 +102,22 @@ def majority_vote(model: RandomForestClassificationModel, df: DataFrame, out: st
         t.setRawPredictionCol(f"_raw{i}").setProbabilityCol(f"_prob{i}")
         scored = t.transform(scored).drop(f"_raw{i}", f"_prob{i}")
         cols.append(name)
-    votes = F.array(*[F.col(c) for c in cols])
+    return scored.withColumn(out, majority(cols, model.numClasses)).drop(VECTOR_COL, *cols)
+
+
+def majority(vote_cols: list[str], num_classes: int) -> Column:
+    """The label chosen by most of ``vote_cols`` (labels ``0..num_classes-1`` as doubles);
+    a tie goes to the lowest label."""
+    votes = F.array(*[F.col(c) for c in vote_cols])
 
     def is_class(label: int):
         return lambda v: v == F.lit(float(label))
 
     tallies = [
         F.struct(F.size(F.filter(votes, is_class(c))).alias("n"), F.lit(-c).alias("neg"))
-        for c in range(model.numClasses)
+        for c in range(num_classes)
     ]
-    winner = F.array_max(F.array(*tallies))
-    return scored.withColumn(out, (-winner["neg"]).cast("double")).drop(VECTOR_COL, *cols)
+    return (-F.array_max(F.array(*tallies))["neg"]).cast("double")
 
 
 def classification_error(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
