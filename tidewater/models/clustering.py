@@ -17,6 +17,24 @@ from tidewater.functions.values import squared_distance
 from tidewater.models.trees import VECTOR_COL, with_vector
 
 
+# Graph algorithms pay a fixed cost per partition and iteration; this many edges per
+# partition keeps that cost small next to the work.
+EDGES_PER_PARTITION = 100_000
+
+
+def size_partitions(df: DataFrame, rows: int, rows_per_partition: int) -> DataFrame:
+    """About ``rows / rows_per_partition`` partitions: merged without a shuffle when there
+    are more, spread round-robin when there are fewer (adaptive execution may have merged a
+    small aggregate into one partition, which would make an iterative fit run serially)."""
+    want = max(1, -(-rows // rows_per_partition))
+    have = df.rdd.getNumPartitions()
+    if want < have:
+        return df.coalesce(want)
+    if want > have:
+        return df.repartition(want)
+    return df
+
+
 def nearest_centre(features: Column, centres: Sequence[Sequence[float]]) -> Column:
     """``struct(d, c)``: squared distance to, and index of, the nearest centre (ties: lower)."""
     options = []
@@ -82,10 +100,12 @@ def power_iteration(edges: DataFrame, k: int = 10, max_iter: int = 20) -> DataFr
     pic = PowerIterationClustering(
         k=k, maxIter=max_iter, initMode="degree", srcCol="src", dstCol="dst", weightCol="weight"
     )
-    # The algorithm walks its input several times; keep the edges for the fit, and
-    # checkpoint the assignment so the edges can be released afterwards.
+    # The algorithm walks its input several times; keep the edges for the fit, sized to
+    # about EDGES_PER_PARTITION edges per partition (each iteration costs a few jobs per
+    # partition), and checkpoint the assignment so the edges can be released afterwards.
     kept = edges.persist()
     try:
-        return pic.assignClusters(kept).checkpoint(eager=True)
+        graph = size_partitions(kept, kept.count(), EDGES_PER_PARTITION)
+        return pic.assignClusters(graph).checkpoint(eager=True)
     finally:
         kept.unpersist()

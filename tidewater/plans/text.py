@@ -21,6 +21,8 @@ from tidewater.session import new_work_dir, read_table
 
 DEFAULT_SEARCH_PATTERN = "%lum%"
 VOCABULARY_SIZE = 1000
+# Document-term entries per partition of the topic model's input graph.
+DOC_TERMS_PER_PARTITION = 25_000
 
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,6 +164,7 @@ def text_lda_topics(
     Under ``out`` (a fresh folder by default) the job saves the model (``model/``) and a
     one-row report with the vocabulary size (``report/``).
     """
+    from tidewater.models.clustering import size_partitions
     from tidewater.models.topics import count_vectors, fit_lda, topic_term_weights
     from tidewater.models.trees import save_model
 
@@ -170,9 +173,13 @@ def text_lda_topics(
     vocab = vocabulary(lines, size).cache()
     vocab_size = vocab.count()
     spark.createDataFrame([(vocab_size,)], "vocabulary_size bigint").write.parquet(f"{out}/report")
-    vectors = count_vectors(term_counts(lines, vocab), vocab_size)
+    counts = term_counts(lines, vocab).persist()
+    # One graph edge per document and term: size the partitions by that count.
+    vectors = size_partitions(count_vectors(counts, vocab_size), counts.count(), DOC_TERMS_PER_PARTITION)
+    vectors = vectors.persist()  # the optimizer reads its input several times
     model = fit_lda(vectors, k=k, max_iter=max_iter)
     save_model(model, f"{out}/model")
-    result = topic_term_weights(model, vocab)
-    vocab.unpersist()
+    result = topic_term_weights(model, vocab).checkpoint(eager=True)
+    for cached in (vectors, counts, vocab):
+        cached.unpersist()
     return result
