@@ -42,12 +42,21 @@ class Factorisation:
         return df.join(self.users, "_u").join(self.items, "_i")
 
 
-def _fits_int(ratings: DataFrame) -> bool:
+# Ratings per ALS block; the block count grows with the data up to the cluster's cores.
+RATINGS_PER_BLOCK = 100_000
+
+
+def _profile(ratings: DataFrame) -> tuple[bool, int]:
+    """One pass: whether every id fits a 32-bit model id, and the number of ratings."""
     r = ratings.agg(
-        F.min("user_id").alias("a"), F.max("user_id").alias("b"), F.min("item_id").alias("c"), F.max("item_id").alias("d")
+        F.min("user_id").alias("a"),
+        F.max("user_id").alias("b"),
+        F.min("item_id").alias("c"),
+        F.max("item_id").alias("d"),
+        F.count(F.lit(1)).alias("n"),
     ).first()
-    vals = [v for v in r if v is not None]
-    return all(0 <= v <= INT_MAX for v in vals)
+    ids = [v for v in (r["a"], r["b"], r["c"], r["d"]) if v is not None]
+    return all(0 <= v <= INT_MAX for v in ids), int(r["n"])
 
 
 def _dense_index(ids: DataFrame, col: str, out: str) -> DataFrame:
@@ -57,8 +66,15 @@ def _dense_index(ids: DataFrame, col: str, out: str) -> DataFrame:
 def fit_als(
     ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.01, seed: int = 42
 ) -> Factorisation:
-    """Fit explicit ALS on ``user_id, item_id, rating`` (every row is one observation)."""
-    if _fits_int(ratings):
+    """Fit explicit ALS on ``user_id, item_id, rating`` (every row is one observation).
+
+    User and item blocks number about one per ``RATINGS_PER_BLOCK`` ratings, at most the
+    cluster's default parallelism, so small inputs are not cut into many tiny blocks.
+    """
+    fits, n = _profile(ratings)
+    cores = ratings.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, min(cores, -(-n // RATINGS_PER_BLOCK)))
+    if fits:
         fact = Factorisation()
     else:
         fact = Factorisation(
@@ -75,6 +91,8 @@ def fit_als(
         itemCol="_i",
         ratingCol="_r",
         coldStartStrategy="nan",
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         seed=seed,
     ).setPredictionCol("_pred")
     fact.model = als.fit(train)
