@@ -87,3 +87,18 @@ def test_batch_log_writes_each_batch_once(spark):
     assert log.write(df, 0) is False
     assert log.write(df, 1) is True
     assert log.read(spark).count() == 2
+
+
+def test_compacted_log_reads_the_same_current_rows(spark):
+    from tidewater.streaming.sinks import latest_rows
+
+    log = BatchLog(new_work_dir(spark, "test_compact"))
+    log.write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), 0)
+    log.write(spark.createDataFrame([("a", 2)], "k string, v long"), 1)
+    before = sorted(tuple(r) for r in latest_rows(log.read(spark), ["k"]).collect())
+    assert log.compact(spark, ["k"]) == 1
+    assert log.compact(spark, ["k"]) == 1  # nothing new to fold
+    log.write(spark.createDataFrame([("b", 3)], "k string, v long"), 2)
+    after = sorted(tuple(r) for r in latest_rows(log.read(spark), ["k"]).collect())
+    assert before == [("a", 2), ("b", 1)] and after == [("a", 2), ("b", 3)]
+    assert log.read(spark).count() == 3  # the snapshot's two rows and batch 2

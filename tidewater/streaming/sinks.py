@@ -7,6 +7,8 @@ skipped.  Nothing is ever deleted; readers take one complete attempt per batch.
 
 With an update-mode aggregation each batch holds the full current value of every key it
 changed, so the current table is the newest logged row per key (:func:`latest_rows`).
+:meth:`BatchLog.compact` folds the batches into one snapshot so reads stay cheap as the
+number of micro-batches grows.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _PREFIX = "batch="
+_SNAPSHOTS = "compacted"
 
 
 def read_stream_table(spark: SparkSession, folder: str, name: str, schema: str, max_files: int | None = None) -> DataFrame:
@@ -79,18 +82,58 @@ class BatchLog:
         return True
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """All complete batches, with the batch id in ``batch``."""
+        """All complete batches, with the batch id in ``batch``.
+
+        When the log has been compacted, the newest snapshot stands in for every batch up
+        to its id (its rows carry that id) and only later batches are read besides it.
+        """
         paths = self.committed_paths(spark)
-        if not paths:
+        snapshot = self._newest_snapshot(spark)
+        frames = []
+        if snapshot is not None:
+            upto, path = snapshot
+            frames.append(spark.read.parquet(path).withColumn("batch", F.lit(upto).cast("bigint")))
+            paths = {b: p for b, p in paths.items() if b > upto}
+        frames += [spark.read.parquet(p).withColumn("batch", F.lit(b).cast("bigint")) for b, p in sorted(paths.items())]
+        if not frames:
             if schema is None:
                 raise ValueError(f"no complete batch under {self.path}")
             return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("bigint"))
-        frames = [spark.read.parquet(p).withColumn("batch", F.lit(b).cast("bigint")) for b, p in sorted(paths.items())]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
         return out
 
+    def _newest_snapshot(self, spark: SparkSession) -> tuple[int, str] | None:
+        fs, jvm = self._fs(spark)
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{_SNAPSHOTS}")
+        if not fs.exists(root):
+            return None
+        done = []
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if name.startswith(_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                done.append((int(name[len(_PREFIX):]), st.getPath().toString()))
+        return max(done) if done else None
+
+    def compact(self, spark: SparkSession, keys: Sequence[str]) -> int | None:
+        """Fold every complete batch into one snapshot of the newest row per key (for logs of
+        update-mode aggregates, whose rows are full current values).
+
+        The snapshot is written as a new folder (nothing is deleted); later reads use it in
+        place of the batches it covers.  Returns the newest batch id it covers.
+        """
+        paths = self.committed_paths(spark)
+        if not paths:
+            return None
+        upto = max(paths)
+        snapshot = self._newest_snapshot(spark)
+        if snapshot is not None and snapshot[0] >= upto:
+            return snapshot[0]
+        current = latest_rows(self.read(spark), keys)
+        current.write.mode("errorifexists").parquet(f"{self.path}/{_SNAPSHOTS}/{_PREFIX}{upto}")
+        return upto
+
 
 def latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row of the newest batch for every key (the current value of an update log)."""
