@@ -192,8 +192,10 @@ def parse_pair_lines(
     # Ids of at most 18 digits always fit in 64 bits, so such lines need no cast to decide.
     short_ids = pair_line_pattern().replace(_INT, "\\+?0*[0-9]{1,18}", 2)
     ok = text.rlike(short_ids) | (text.rlike(pair_line_pattern()) & id_1.isNotNull() & id_2.isNotNull())
-    scores = F.transform(
-        F.slice(fields, 3, 9), lambda x: F.when(~x.contains("?"), x.try_cast("double"))
+    # Nine element expressions rather than a lambda over the array: higher-order functions
+    # are interpreted, while these stay inside generated code.
+    scores = F.array(
+        *[F.when(~F.get(fields, i).contains("?"), F.get(fields, i).try_cast("double")) for i in range(2, 11)]
     )
     flag = F.lower(F.get(fields, 11))
     # Field-by-field diagnosis, evaluated only for rejected lines.
