@@ -70,3 +70,18 @@ def test_lda_topics_laws(spark, sf001):
     assert all(r.weight >= 0 for r in rows)
     for t in range(3):
         assert math.isclose(sum(r.probability for r in rows if r.topic == t), 1.0, abs_tol=1e-9)
+
+
+def test_unseen_and_out_of_range_ids_are_not_scored(spark):
+    rows = [(u, i, float((u + i) % 5 + 1)) for u in range(1, 15) for i in range(1, 12)]
+    train = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    fact = fit_als(train, rank=2, max_iter=3, reg=0.1)
+    probe = spark.createDataFrame([(1, 1), (99, 1), (1, 99), (7_000_000_000, 1)], "user_id long, item_id long")
+    got = {(r.user_id, r.item_id): r.prediction for r in predict_pairs(fact, probe).collect()}
+    assert math.isfinite(got[(1, 1)])
+    assert all(math.isnan(got[k]) for k in [(99, 1), (1, 99), (7_000_000_000, 1)])
+    big = train.select((F.col("user_id") + 5_000_000_000).alias("user_id"), "item_id", "rating")
+    fact_big = fit_als(big, rank=2, max_iter=3, reg=0.1)
+    probe_big = spark.createDataFrame([(5_000_000_001, 1), (42, 1)], "user_id long, item_id long")
+    got_big = {r.user_id: r.prediction for r in predict_pairs(fact_big, probe_big).collect()}
+    assert math.isfinite(got_big[5_000_000_001]) and math.isnan(got_big[42])

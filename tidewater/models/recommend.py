@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from tidewater.operators.transforms import with_row_index
 
 INT_MAX = 2**31 - 1
+# Model id given to users and items the model has never seen (dense ids start at 0).
+UNKNOWN_ID = -1
 
 
 @dataclass
@@ -29,11 +31,20 @@ class Factorisation:
     items: DataFrame | None = None
 
     def to_model_ids(self, df: DataFrame) -> DataFrame:
-        """Add integer ``_u`` and ``_i`` model ids (null for unknown ids when re-indexed)."""
+        """Add integer ``_u`` and ``_i`` model ids.
+
+        An id the model cannot know (outside the 32-bit range, or absent from the index)
+        becomes ``UNKNOWN_ID``, which matches no factor, so its prediction is NaN.
+        """
         if self.users is None:
-            return df.withColumn("_u", F.col("user_id").cast("int")).withColumn("_i", F.col("item_id").cast("int"))
+            def direct(c: str):
+                return F.when(F.col(c).between(0, INT_MAX), F.col(c).cast("int")).otherwise(F.lit(UNKNOWN_ID))
+
+            return df.withColumn("_u", direct("user_id")).withColumn("_i", direct("item_id"))
         out = df.join(self.users, "user_id", "left").join(self.items, "item_id", "left")
-        return out
+        return out.withColumn("_u", F.coalesce("_u", F.lit(UNKNOWN_ID))).withColumn(
+            "_i", F.coalesce("_i", F.lit(UNKNOWN_ID))
+        )
 
     def from_model_ids(self, df: DataFrame) -> DataFrame:
         """Add ``user_id`` and ``item_id`` back from ``_u`` and ``_i``."""
