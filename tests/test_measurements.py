@@ -141,3 +141,18 @@ def test_sliced_pairs_equal_brute_force_with_a_hot_block(spark):
     want = sorted((p, a, b) for p, ids in by_plot.items() for a, b in combinations(sorted(ids), 2))
     assert got == want
     assert sum(1 for g in got if g[0] == "hot") == 40 * 39 // 2
+
+
+def test_tree_rules_reproduce_the_model(spark, sf001):
+    from tidewater.models import trees
+
+    data = m.with_split(m.examples(spark, sf001))
+    model = trees.fit_tree_classifier(data.filter(F.col("bucket") < 80), max_depth=5, max_bins=4)
+    rules = trees.tree_rules(model, ["x1", "x2", "x3", "x4"])
+    points = trees.predict(model, data).select(
+        "sample_id", "prediction", *[F.col("features")[i].alias(f"x{i + 1}") for i in range(4)]
+    )
+    hits = F.array(*[F.when(F.expr(rule), F.lit(pred)) for _, _, rule, pred in rules])
+    checked = points.select("prediction", F.filter(hits, lambda x: x.isNotNull()).alias("hit")).collect()
+    assert all(len(r.hit) == 1 and r.hit[0] == r.prediction for r in checked)
+    assert len(m.species_tree_rules(spark, sf001).collect()) == len(rules)

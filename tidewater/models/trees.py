@@ -132,6 +132,32 @@ def mean_squared_error(df: DataFrame, label: str = "label", prediction: str = "p
     return df.agg(F.avg(resid * resid).alias("mse"), F.count(F.lit(1)).alias("n"))
 
 
+def tree_rules(model, feature_names: list[str]) -> list[tuple[int, int, str, float]]:
+    """The leaves of a fitted decision tree as ``(leaf, depth, rule, prediction)``.
+
+    ``rule`` is the conjunction of the split conditions on the path to the leaf, written as a
+    SQL condition over ``feature_names`` (for example ``x3 <= 2.45 AND x4 > 1.75``), so every
+    row satisfies exactly one rule.  Read from the model's own description, which has one
+    line per node indented by its depth; the result is model-sized.
+    """
+    lines = model.toDebugString.splitlines()[1:]
+    path: list[str] = []
+    leaves = []
+    for text in lines:
+        body = text.strip()
+        if not body:
+            continue
+        depth = len(text) - len(text.lstrip(" ")) - 2
+        if body.startswith(("If (", "Else (")):
+            inside = body[body.index("(") + 1 : body.rindex(")")]
+            _, index, op, threshold = inside.split(" ", 3)
+            path = path[:depth] + [f"{feature_names[int(index)]} {op} {threshold}"]
+        elif body.startswith("Predict: "):
+            rule = " AND ".join(path[:depth]) or "true"
+            leaves.append((len(leaves), depth, rule, float(body.split(": ", 1)[1])))
+    return leaves
+
+
 def save_model(model, path: str, overwrite: bool = False) -> str:
     """Write a model to ``path``; fails when it exists unless ``overwrite`` is set."""
     writer = model.write()

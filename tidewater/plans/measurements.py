@@ -165,6 +165,18 @@ def target_forest_regressor(spark: SparkSession, folder: str) -> DataFrame:
     return trees.predict(model, test).select("sample_id", "label", "prediction")
 
 
+def species_tree_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The species tree (as in :func:`species_tree_classifier`) as one row per leaf:
+    ``leaf, depth, rule, prediction``, where ``rule`` is a SQL condition over x1..x4 that
+    holds exactly for the samples the tree sends to that leaf."""
+    data = with_split(examples(spark, folder))
+    model = trees.fit_tree_classifier(data.filter(F.col("bucket") < 80), max_depth=5, max_bins=4)
+    rules = trees.tree_rules(model, list(MEASUREMENT_FEATURES))
+    return spark.createDataFrame(rules, "leaf int, depth int, rule string, prediction double").select(
+        "leaf", "depth", "rule", F.col("prediction").cast("int")
+    )
+
+
 def model_save_and_score(
     spark: SparkSession, folder: str, model_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
