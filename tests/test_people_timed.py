@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duckdb_rows
 from tidewater.plans import people, timed
@@ -114,3 +115,14 @@ def test_reading_quantiles_within_rank_error(spark, sf001):
             assert v in xs
             assert sum(x < v for x in xs) <= q * n + 0.01 * n
             assert sum(x <= v for x in xs) >= q * n - 0.01 * n
+
+
+def test_daily_readings_report_counts_unparsed_rows(spark, odd):
+    from tidewater.session import new_work_dir
+
+    out = new_work_dir(spark, "test_daily")
+    summary = timed.device_daily_readings(spark, odd, out)
+    report = spark.read.parquet(f"{out}/report").first()
+    total = spark.read.parquet(f"{odd}/timed_rows.parquet").count()
+    assert report.rows == total
+    assert report.rows - report.unparsed_rows == summary.agg(F.sum("rows")).first()[0]

@@ -8,7 +8,7 @@ row per task to the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import derive_date_text, first_token, join_fields
@@ -35,18 +35,26 @@ def daily_summary(parsed: DataFrame) -> DataFrame:
     )
 
 
-def device_daily_readings(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+def device_daily_readings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Per device, metric and day: counts and numeric reading summary.
 
-    Rows whose time is null or in no accepted layout are written to ``report`` (a fresh
-    folder by default) and left out of the summary.
+    Rows whose time is null or in no accepted layout are left out and counted in a side
+    report.  One scan does both: the count is an observed metric of the summary's write
+    (``<out>/summary``), and the one-row report (``<out>/report``: ``rows``,
+    ``unparsed_rows``) is written from it.  Returns the summary as written.
     """
-    report = report or new_work_dir(spark, "unparsed_times")
+    out = out or new_work_dir(spark, "device_daily")
     parsed = parse_timed_rows(timed_rows(spark, folder))
-    parsed.filter(~F.col("ok")).select(*TIMED_COLUMNS, "reason").write.mode(
+    obs = Observation("unparsed_times")
+    observed = parsed.observe(
+        obs, F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("ok")).alias("unparsed_rows")
+    )
+    daily_summary(observed.filter(F.col("ok"))).write.mode("errorifexists").parquet(f"{out}/summary")
+    got = obs.get
+    spark.createDataFrame([(got["rows"], got["unparsed_rows"])], "rows bigint, unparsed_rows bigint").write.mode(
         "errorifexists"
-    ).parquet(report)
-    return daily_summary(parsed.filter(F.col("ok")))
+    ).parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/summary")
 
 
 def device_reading_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
