@@ -89,20 +89,19 @@ class BatchLog:
         """
         paths = self.committed_paths(spark)
         snapshot = self._newest_snapshot(spark)
-        frames = []
+        folders = []
         if snapshot is not None:
             upto, path = snapshot
-            frames.append(spark.read.parquet(path).withColumn("batch", F.lit(upto).cast("bigint")))
+            folders.append(path)
             paths = {b: p for b, p in paths.items() if b > upto}
-        frames += [spark.read.parquet(p).withColumn("batch", F.lit(b).cast("bigint")) for b, p in sorted(paths.items())]
-        if not frames:
+        folders += [p for _, p in sorted(paths.items())]
+        if not folders:
             if schema is None:
                 raise ValueError(f"no complete batch under {self.path}")
             return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("bigint"))
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        # One scan over every folder; the batch id is read from each file's path.
+        batch = F.regexp_extract(F.col("_metadata.file_path"), _PREFIX + "([0-9]+)/", 1).cast("bigint")
+        return spark.read.parquet(*folders).withColumn("batch", batch)
 
     def _newest_snapshot(self, spark: SparkSession) -> tuple[int, str] | None:
         fs, jvm = self._fs(spark)
