@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import space_tokens
@@ -142,19 +142,17 @@ def merge_stats(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Input rows carry ``n, missing, mean, stdev, min, max`` (population deviation).  Counts
     add up, the mean is weighted by ``n``, and the pooled population variance is
-    ``sum(n * (stdev^2 + (mean - pooled_mean)^2)) / sum(n)``.
+    ``sum(n * (stdev^2 + (mean - pooled_mean)^2)) / sum(n)``.  Both steps are grouped
+    aggregates (the pooled mean is joined back), so no key's summaries meet in one window.
     """
-    w = Window.partitionBy(*keys)
-    n_all = F.sum("n").over(w)
-    weighted = summaries.withColumn(
-        "_pooled_mean",
-        F.when(n_all > 0, F.sum(F.col("n") * F.coalesce(F.col("mean"), F.lit(0.0))).over(w) / n_all),
+    mean0 = F.coalesce(F.col("mean"), F.lit(0.0))
+    pooled = summaries.groupBy(*keys).agg(
+        F.when(F.sum("n") > 0, F.sum(F.col("n") * mean0) / F.sum("n")).alias("_pooled_mean")
     )
     spread = F.col("n") * (
-        F.pow(F.coalesce(F.col("stdev"), F.lit(0.0)), 2)
-        + F.pow(F.coalesce(F.col("mean"), F.lit(0.0)) - F.col("_pooled_mean"), 2)
+        F.pow(F.coalesce(F.col("stdev"), F.lit(0.0)), 2) + F.pow(mean0 - F.col("_pooled_mean"), 2)
     )
-    merged = weighted.groupBy(*keys).agg(
+    merged = summaries.join(pooled, list(keys)).groupBy(*keys).agg(
         F.sum("n").alias("n"),
         F.sum("missing").alias("missing"),
         F.first("_pooled_mean", ignorenulls=True).alias("mean"),
