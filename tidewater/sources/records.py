@@ -110,11 +110,11 @@ def parse_rating_lines(lines: DataFrame, line: str = "line", sep: str = "::") ->
     rating, rated_at, reason``; ``rated_at`` is an absolute instant, independent of the
     session time zone.
 
-    A valid line is recognised by one anchored pattern and its fields are then cut by a
-    literal split; the field-by-field checks that name a reason run only for lines the
-    pattern rejects.  Filters on ``reason`` are pushed below this projection by the
-    optimizer, so keeping the common path to a few compiled-pattern matches keeps the
-    scan cheap.
+    A valid line is recognised by one anchored pattern (a stricter pattern first, which
+    decides almost every valid line alone) and its fields are then cut by a literal split;
+    the field-by-field checks that name a reason run only for lines the patterns reject.
+    ``ok`` is the small validity predicate filters should use: the optimizer pushes filters
+    into the scan with their expressions inlined.
     """
     src = F.col(line)
     body = _drop_one_trailing_cr(src)
