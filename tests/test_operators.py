@@ -202,3 +202,20 @@ def test_typed_reader_fails_fast_on_bad_numbers(spark):
     schema = StructType([StructField("name", StringType()), StructField("age", LongType())])
     with pytest.raises(Exception):
         io.read_typed(spark, base, schema).collect()
+
+
+def test_rates_scan_once_and_index_windows_are_partitioned(spark, sf001):
+    import re
+
+    from tests.conftest import plan_text
+    from tidewater.plans import linkage
+
+    rates = plan_text(linkage.linkage_rates_by_threshold(spark, sf001))
+    assert len(re.findall(r"Scan parquet", rates.split("\n\n")[0])) == 1
+
+    df = spark.range(1000).select((F.col("id") * 7 % 1000).alias("k"))
+    indexed = with_row_index(df, ["k"], partitions=4)
+    plan = plan_text(indexed)
+    row_windows = [line for line in plan.splitlines() if "row_number() windowspecdefinition(" in line]
+    assert row_windows and all("row_number() windowspecdefinition(_part" in line for line in row_windows)
+    assert sorted(r.row_index for r in indexed.collect()) == list(range(1000))
