@@ -102,3 +102,6 @@ def test_compacted_log_reads_the_same_current_rows(spark):
     after = sorted(tuple(r) for r in latest_rows(log.read(spark), ["k"]).collect())
     assert before == [("a", 2), ("b", 1)] and after == [("a", 2), ("b", 3)]
     assert log.read(spark).count() == 3  # the snapshot's two rows and batch 2
+    assert log.pending(spark) == 1
+    assert log.compact_if_needed(spark, ["k"], after=1) is None
+    assert log.compact_if_needed(spark, ["k"], after=0) == 2 and log.pending(spark) == 0

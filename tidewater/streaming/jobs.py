@@ -43,9 +43,14 @@ def _run(writer, checkpoint: str, timeout: float | None = None) -> None:
         raise query.exception()
 
 
-def _update_to_log(agg: DataFrame, log: BatchLog, checkpoint: str) -> None:
+# Micro-batches an update log may hold outside a snapshot before a job compacts it.
+COMPACT_AFTER_BATCHES = 100
+
+
+def _update_to_log(agg: DataFrame, log: BatchLog, checkpoint: str, keys: list[str]) -> None:
     writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: log.write(df, batch_id))
     _run(writer, checkpoint)
+    log.compact_if_needed(agg.sparkSession, keys, COMPACT_AFTER_BATCHES)
 
 
 # ------------------------------------------------------------------ ratings
@@ -82,7 +87,7 @@ def rating_stream_item_counts(spark: SparkSession, folder: str, run: str | None
     agg = _valid_ratings(stream).groupBy("item_id").agg(
         F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating")
     )
-    _update_to_log(agg, log, f"{run}/checkpoint")
+    _update_to_log(agg, log, f"{run}/checkpoint", ["item_id"])
     return latest_rows(log.read(spark, "item_id bigint, ratings bigint, mean_rating double"), ["item_id"])
 
 
@@ -99,7 +104,7 @@ def rating_stream_hourly_windows(spark: SparkSession, folder: str, run: str | No
         .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
         .select("item_id", F.col("window.start").alias("window_start"), "ratings", "mean_rating")
     )
-    _update_to_log(agg, log, f"{run}/checkpoint")
+    _update_to_log(agg, log, f"{run}/checkpoint", ["item_id", "window_start"])
     schema = "item_id bigint, window_start timestamp, ratings bigint, mean_rating double"
     return latest_rows(log.read(spark, schema), ["item_id", "window_start"])
 
@@ -121,7 +126,7 @@ def cell_stream_upsert(spark: SparkSession, folder: str, run: str | None = None,
         .groupBy("row_key", "family", "qualifier")
         .agg(F.max_by("value", "version").alias("value"), F.max("version").alias("version"))
     )
-    _update_to_log(agg, log, f"{run}/checkpoint")
+    _update_to_log(agg, log, f"{run}/checkpoint", ["row_key", "family", "qualifier"])
     return latest_rows(log.read(spark, CELL_SCHEMA), ["row_key", "family", "qualifier"])
 
 
@@ -175,7 +180,7 @@ def text_stream_word_count(spark: SparkSession, folder: str, run: str | None = N
     agg = stream.select(F.explode(space_tokens("line")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count")
     )
-    _update_to_log(agg, log, f"{run}/checkpoint")
+    _update_to_log(agg, log, f"{run}/checkpoint", ["word"])
     return latest_rows(log.read(spark, "word string, count bigint"), ["word"])
 
 
@@ -211,7 +216,7 @@ def timed_stream_device_daily(spark: SparkSession, folder: str, run: str | None
             "max",
         )
     )
-    _update_to_log(agg, log, f"{run}/checkpoint")
+    _update_to_log(agg, log, f"{run}/checkpoint", ["device", "metric", "day"])
     schema = "device string, metric string, day date, rows bigint, numeric bigint, mean double, min double, max double"
     return latest_rows(log.read(spark, schema), ["device", "metric", "day"])
 

@@ -134,6 +134,17 @@ class BatchLog:
         return upto
 
 
+    def pending(self, spark: SparkSession) -> int:
+        """Complete batches not yet folded into a snapshot."""
+        snapshot = self._newest_snapshot(spark)
+        upto = snapshot[0] if snapshot is not None else -1
+        return sum(1 for b in self.committed_paths(spark) if b > upto)
+
+    def compact_if_needed(self, spark: SparkSession, keys: Sequence[str], after: int) -> int | None:
+        """Compact when more than ``after`` batches wait outside a snapshot."""
+        return self.compact(spark, keys) if self.pending(spark) > after else None
+
+
 def latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row of the newest batch for every key (the current value of an update log)."""
     w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
