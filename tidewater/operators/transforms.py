@@ -130,6 +130,10 @@ def train_test_split(
     return [labelled.filter(F.col("part") == n).drop("bucket", "part") for n in names]
 
 
+# Rows numbered by one task of :func:`with_row_index` (it sorts its range partition).
+ROWS_PER_INDEX_PARTITION = 5_000_000
+
+
 def with_row_index(
     df: DataFrame,
     order_by: Sequence[ColumnOrName],
@@ -144,7 +148,11 @@ def with_row_index(
     """
     spark = df.sparkSession
     checkpoint_root(spark)  # fails fast without a shared checkpoint folder
-    n = partitions or shuffle_partitions(spark)
+    if partitions is None:
+        # Enough range partitions that no numbering task sorts more than about
+        # ROWS_PER_INDEX_PARTITION rows.
+        partitions = max(shuffle_partitions(spark), -(-df.count() // ROWS_PER_INDEX_PARTITION))
+    n = partitions
     order = [_col(c) for c in order_by]
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     ranged = ranged.checkpoint(eager=True)
