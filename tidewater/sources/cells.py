@@ -21,6 +21,8 @@ from tidewater.session import shuffle_partitions
 
 CELL_COLUMNS = ("row_key", "family", "qualifier", "value", "version")
 CELL_KEY = ("row_key", "family", "qualifier", "version")
+# Cells per range partition (and so per written file) when the caller gives no count.
+ROWS_PER_FILE = 5_000_000
 
 
 def cells_from_columns(
@@ -46,8 +48,9 @@ def cells_to_store(writes: DataFrame, partitions: int | None = None) -> DataFram
 
     The deduplication reuses the range partitioning, so the whole step is one shuffle.
     """
-    n = partitions or shuffle_partitions(writes.sparkSession)
     cells = writes.filter(F.col("value").isNotNull()).select(*CELL_COLUMNS)
+    # Files of at most about ROWS_PER_FILE cells unless the caller fixes the count.
+    n = partitions or max(shuffle_partitions(writes.sparkSession), -(-cells.count() // ROWS_PER_FILE))
     return (
         cells.repartitionByRange(n, *CELL_KEY)
         .dropDuplicates(list(CELL_KEY))
