@@ -109,3 +109,20 @@ def test_text_and_csv_round_trips(spark, sf0001):
     people = spark.read.parquet(f"{sf0001}/person_rows.parquet").filter(F.col("age").isNotNull())
     io.write_csv(people, csv_target, header=True)
     assert io.read_csv(spark, csv_target).count() == people.count()
+
+
+def test_replacing_is_refused_outside_this_runs_folders(spark, tmp_path):
+    import pytest as _pytest
+
+    from tidewater.sources import files as io
+
+    df = spark.createDataFrame([("a",)], "line string")
+    outside = str(tmp_path / "kept")
+    io.write_lines(df, outside)
+    with _pytest.raises(ValueError):
+        io.write_lines(df, outside, replace=True)
+    assert [r.line for r in io.read_lines(spark, outside).collect()] == ["a"]
+    mine = new_work_dir(spark, "test_replace")
+    io.write_lines(df, mine)
+    io.write_lines(spark.createDataFrame([("b",)], "line string"), mine, replace=True)
+    assert [r.line for r in io.read_lines(spark, mine).collect()] == ["b"]

@@ -19,6 +19,8 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import write_mode
+
 VECTOR_COL = "_fv"
 
 
@@ -159,9 +161,10 @@ def tree_rules(model, feature_names: list[str]) -> list[tuple[int, int, str, flo
 
 
 def save_model(model, path: str, overwrite: bool = False) -> str:
-    """Write a model to ``path``; fails when it exists unless ``overwrite`` is set."""
+    """Write a model to ``path``; fails when it exists unless ``overwrite`` is set (allowed
+    only for a work folder created by this process)."""
     writer = model.write()
-    if overwrite:
+    if write_mode(path, overwrite) == "overwrite":
         writer = writer.overwrite()
     writer.save(path)
     return path

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import made_here
+
 
 def sql(spark: SparkSession, text: str, args: dict | None = None) -> DataFrame:
     """Run a SQL statement over the registered relations, with named parameters."""
@@ -89,17 +91,19 @@ def warehouse_table(
 ) -> DataFrame:
     """Publish ``df`` as the catalog table ``database.table`` and return it as read by SQL.
 
-    Creates the database unless it exists and replaces an earlier table of that name.
-    With ``location`` the table's files live there (an external table).
+    Creates the database unless it exists and replaces an earlier table of that name.  The
+    table's files live at ``location`` (an external table), which must be a work folder created
+    by this process, so replacing never deletes files the process did not write.
     """
     spark = df.sparkSession
     if database_location:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{database_location}'")
     else:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    writer = df.write.mode("overwrite").format("parquet")
-    if location:
-        writer = writer.option("path", location)
+    # Replacing deletes the table's files, so it is only done for files this process placed.
+    if location is None or not made_here(location):
+        raise ValueError("warehouse_table needs a location in a work folder created by this run")
+    writer = df.write.mode("overwrite").format("parquet").option("path", location)
     writer.saveAsTable(f"`{database}`.`{table}`")
     cols = ", ".join(f"`{c}`" for c in df.columns)
     return spark.sql(f"SELECT {cols} FROM `{database}`.`{table}`")

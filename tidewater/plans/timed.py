@@ -73,8 +73,9 @@ def with_text_date(rows: DataFrame) -> DataFrame:
 def timed_csv_transfer(spark: SparkSession, folder: str, target: str | None = None, replace: bool = True) -> DataFrame:
     """Add the text ``date`` and write the rows as headerless CSV to ``target``.
 
-    With ``replace`` the target folder's earlier contents are replaced (Spark overwrite
-    mode); by default ``target`` is a fresh folder of this run.  Returns the rows written.
+    With ``replace`` the target folder's earlier contents are replaced; that is only allowed
+    for a work folder created by this process, and by default ``target`` is a fresh one.
+    Returns the rows written.
     """
     target = target or new_work_dir(spark, "timed_csv")
     out = with_text_date(timed_rows(spark, folder))

@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _WORK_PREFIX = "tidewater"
+# Work folders created by this process; only these may ever be replaced.
+_MADE_HERE: set[str] = set()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,7 +38,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, not yet existing folder for one run of ``job`` under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/{_WORK_PREFIX}/{job}/{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/{_WORK_PREFIX}/{job}/{uuid.uuid4().hex}"
+    _MADE_HERE.add(path)
+    return path
+
+
+def made_here(path: str) -> bool:
+    """Whether ``path`` is, or lies inside, a work folder this process created."""
+    clean = path.rstrip("/")
+    return any(clean == p or clean.startswith(p + "/") for p in _MADE_HERE)
+
+
+def write_mode(path: str, replace: bool) -> str:
+    """The save mode for writing ``path``: ``errorifexists`` normally; ``overwrite`` only when
+    replacing is asked for and the folder was created by this process, since replacing
+    deletes what the folder holds."""
+    if not replace:
+        return "errorifexists"
+    if not made_here(path):
+        raise ValueError(f"refusing to replace {path}: it was not created by this run")
+    return "overwrite"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -5,7 +5,8 @@ happen in the scan's tasks.  Casts follow ANSI rules: a field that does not pars
 the job, as a strict loader should; use the record parsers in
 :mod:`tidewater.sources.records` where bad lines must be quarantined instead.
 
-Writers never delete anything by default: overwriting a target is opt-in.
+Writers never delete anything by default: replacing a target is opt-in and only allowed for
+work folders this process created.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.functions.text import split_fields, whitespace_tokens
+from tidewater.session import write_mode
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -99,7 +101,7 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None)
 def write_libsvm(df: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write ``label double, features array<double>`` rows as LIBSVM text."""
     out = df.select(F.col("label").cast("double"), array_to_vector("features").alias("features"))
-    out.write.mode("overwrite" if overwrite else "errorifexists").format("libsvm").save(path)
+    out.write.mode(write_mode(path, overwrite)).format("libsvm").save(path)
 
 
 def read_ratings(spark: SparkSession, path: str, sep: str = "::") -> DataFrame:
@@ -125,13 +127,15 @@ def from_rows(spark: SparkSession, rows: Sequence, schema: StructType | str) ->
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False, replace: bool = False) -> None:
-    """Write CSV (headerless by default); with ``replace`` an existing target is replaced."""
-    df.write.mode("overwrite" if replace else "errorifexists").option("header", header).csv(path)
+    """Write CSV (headerless by default).  With ``replace`` the target's earlier contents are
+    replaced, which is only allowed for a work folder created by this process."""
+    df.write.mode(write_mode(path, replace)).option("header", header).csv(path)
 
 
 def write_lines(df: DataFrame, path: str, col: str = "line", replace: bool = False) -> None:
-    """Write one text line per row from the string column ``col``."""
-    df.select(F.col(col)).write.mode("overwrite" if replace else "errorifexists").text(path)
+    """Write one text line per row from the string column ``col`` (replacing as in
+    :func:`write_csv`)."""
+    df.select(F.col(col)).write.mode(write_mode(path, replace)).text(path)
 
 
 def file_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -159,8 +163,9 @@ def copy_dataset(
 ) -> bool:
     """Copy the rows of a dataset to ``target``; returns whether anything was written.
 
-    With ``overwrite`` the target afterwards holds exactly the source rows; otherwise an
-    existing target is left untouched.  Rows are preserved, not bytes or file names.
+    With ``overwrite`` the target afterwards holds exactly the source rows (allowed only for a
+    work folder created by this process); otherwise an existing target is left untouched.
+    Rows are preserved, not bytes or file names.
     """
     from tidewater.sources.versioned import path_exists
 
@@ -170,7 +175,7 @@ def copy_dataset(
     if options:
         reader = reader.options(**options)
     rows = reader.load(source)
-    writer = rows.write.format(fmt).mode("overwrite" if overwrite else "errorifexists")
+    writer = rows.write.format(fmt).mode(write_mode(target, overwrite))
     if options:
         writer = writer.options(**options)
     writer.save(target)
