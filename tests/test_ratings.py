@@ -115,3 +115,21 @@ def test_merge_is_order_independent_and_idempotent(spark):
     assert sorted(ab) == sorted(ba)
     got = {(r.user_id, r.item_id): r.rating for r in ab}
     assert got == {(1, 1): 4.0, (2, 1): 5.0}
+
+
+def test_upsert_skips_reapplied_batches(spark):
+    from tidewater.session import new_work_dir
+
+    table = new_work_dir(spark, "test_upsert")
+
+    def batch(rows):
+        return spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long").select(
+            "user_id", "item_id", "rating", F.timestamp_seconds("ts").alias("rated_at")
+        )
+
+    first = batch([(1, 1, 3.0, 100), (2, 2, 4.0, 100)])
+    ratings.upsert_latest(spark, table, first, batch_id=1)
+    again = ratings.upsert_latest(spark, table, first, batch_id=1)
+    assert sorted((r.user_id, r.item_id, r.rating, r.lines) for r in again.collect()) == [(1, 1, 3.0, 1), (2, 2, 4.0, 1)]
+    later = ratings.upsert_latest(spark, table, batch([(1, 1, 5.0, 200), (2, 2, 1.0, 50)]), batch_id=2)
+    assert sorted((r.user_id, r.item_id, r.rating, r.lines) for r in later.collect()) == [(1, 1, 5.0, 2), (2, 2, 4.0, 2)]
