@@ -238,13 +238,14 @@ class ByteEncoder:
         ends = np.cumsum(self.sizes[ids]) - np.repeat(offsets[:-1], np.diff(begins))
         return ids, ends.astype(np.int32), begins
 
-    def _merged(self, pieces: list[bytes]) -> list[np.ndarray]:
+    def _merged(self, pieces: list[bytes]) -> tuple[np.ndarray, list[int]]:
         whole = [self.ranks.get(p) for p in pieces]
         out = [None if rank is None else np.array([rank], np.int32) for rank in whole]
         short = [i for i, p in enumerate(pieces) if whole[i] is None and len(p) <= SHORT_PIECE]
         for i, ids in zip(short, merge_all([pieces[i] for i in short], self.single, self.pairs) if short else [], strict=True):
             out[i] = ids
-        return [np.array(merge(p, self.ranks), np.int32) if ids is None else ids for p, ids in zip(pieces, out, strict=True)]
+        out = [np.array(merge(p, self.ranks), np.int32) if ids is None else ids for p, ids in zip(pieces, out, strict=True)]
+        return np.concatenate(out), [len(x) for x in out]
 
 
 _encoders: dict[str, ByteEncoder] = {}

@@ -73,17 +73,17 @@ class Known:
         self.ids = np.zeros(1 << 16, self.kind)
         self.starts = np.zeros(1, np.int64)
 
-    def gather(self, coded: pa.DictionaryArray, encode: Callable[[list[bytes]], list]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all strings of a column in turn, and how many each has; ``encode`` gives those of new strings."""
+    def gather(self, coded: pa.DictionaryArray, encode: Callable[[list[bytes]], tuple]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all strings of a column in turn, and how many each has; ``encode`` gives both for new strings."""
         if len(self.index) > KEPT:
             self._reset()
         distinct = coded.dictionary.to_pylist()
         if new := [x for x in distinct if x not in self.index]:
-            found = encode(new)
-            at = self.starts[-1] + np.cumsum([len(x) for x in found])
+            found, sizes = encode(new)
+            at = self.starts[-1] + np.cumsum(sizes)
             if at[-1] > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros(int(at[-1]), self.kind)])
-            self.ids[self.starts[-1] : at[-1]] = np.concatenate(found)
+            self.ids[self.starts[-1] : at[-1]] = found
             self.index.update(zip(new, range(len(self.index), len(self.index) + len(new)), strict=True))
             self.starts = np.concatenate([self.starts, at])
         own = np.fromiter(map(self.index.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
@@ -101,7 +101,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.known = Known(np.uint32)
-        self.between = self._encode([_BETWEEN])[0]
+        self.between = self._encode([_BETWEEN])[0][0]
 
     def ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a chunk, and where each text's begin."""
@@ -123,22 +123,16 @@ class WordEncoder:
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _new(self, strings: list[bytes]) -> list[np.ndarray]:
+    def _new(self, strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of strings not seen before: many are encoded as one text and parted again."""
         texts = [x.decode() for x in strings]
-        plain = [i for i, x in enumerate(texts) if _BETWEEN not in x]
-        out: list[np.ndarray] = [np.zeros(0, np.uint32)] * len(texts)
-        groups = [plain[i : i + 64] for i in range(0, len(plain), 64)]
-        joined = self._encode([f" {_BETWEEN} ".join(texts[i] for i in g) for g in groups])
-        for group, ids in zip(groups, joined, strict=True):
-            at = np.flatnonzero(ids == self.between[0])
-            begins, ends = [0, *(at + 1)], [*at, len(ids)]
-            for i, a, b in zip(group, begins, ends, strict=True):
-                out[i] = ids[a:b]
-        rest = [i for i, x in enumerate(texts) if _BETWEEN in x]
-        for i, ids in zip(rest, self._encode([texts[i] for i in rest]), strict=True):
-            out[i] = ids
-        return out
+        if any(_BETWEEN in x for x in texts):
+            single = self._encode(texts)
+            return np.concatenate(single), np.array([len(x) for x in single])
+        groups = [" ".join([f"{x} {_BETWEEN}" for x in texts[i : i + 64]]) for i in range(0, len(texts), 64)]
+        ids = np.concatenate(self._encode(groups))
+        ends = ids == self.between
+        return ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1
 
 
 def word_encoder(shared: SharedFile) -> WordEncoder:
