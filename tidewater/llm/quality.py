@@ -20,13 +20,16 @@ from tidewater.llm.arrays import hash_words, list_array, text_chunks, words
 from tidewater.llm.tables import settled
 
 # Labelled documents that the classifier is trained on, at most; chosen by a hash of their id.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 8_000
 FEATURE_BITS = 18
 # Bytes of a word's beginning that count as a feature of their own.
 STEM = 5
 # Feature families besides words and stems: each is a share of the text in 16 steps.
 _SHAPES = 6
 _STEPS = 16
+# A feature is used when so many training documents have it and its log-ratio is this far from 0.
+LEAST_SEEN = 8
+LEAST_RATIO = 1.5
 # A document is rejected when it is bad with more than this probability.
 REJECT_ABOVE = 0.5
 
@@ -67,12 +70,21 @@ def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.concatenate(out), np.concatenate([[0], np.cumsum([len(x) for x in out])])
 
 
-def fit(numbers: np.ndarray, begins: np.ndarray, bad: np.ndarray, rounds: int = 150, penalty: float = 1e-5) -> np.ndarray:
-    """Weights of a logistic regression on feature presence, by adaptive gradient steps; the last is the constant."""
+def fit(numbers: np.ndarray, begins: np.ndarray, bad: np.ndarray, rounds: int = 100, penalty: float = 1e-4) -> np.ndarray:
+    """Weights of a logistic regression on feature presence; the last is the constant.
+
+    Each feature counts by the log-ratio of its frequency among bad and among good documents.
+    Those that are rare or tell little are left out, so that invented or accidental words do not
+    take the place of telling ones.
+    """
     size = (1 << FEATURE_BITS) + _SHAPES * _STEPS + 1
-    row = np.repeat(np.arange(len(bad)), np.diff(begins))
-    scale = 1 / np.sqrt(np.maximum(1, np.diff(begins)))
-    value = scale[row]
+    row = np.repeat(np.arange(len(bad), dtype=np.int32), np.diff(begins))
+    seen, seen_bad = np.bincount(numbers, minlength=size), np.bincount(numbers, bad[row], size)
+    ratio = np.log((seen_bad + 1) / (bad.sum() + 2)) - np.log((seen - seen_bad + 1) / ((1 - bad).sum() + 2))
+    ratio[(seen < LEAST_SEEN) | (np.abs(ratio) < LEAST_RATIO)] = 0
+    telling = ratio[numbers] != 0
+    numbers, row = numbers[telling], row[telling]
+    value = ratio[numbers]
     weights, squares = np.zeros(size), np.full(size, 1e-8)
     for _ in range(rounds):
         score = np.bincount(row, weights[numbers] * value, len(bad)) + weights[-1]
@@ -80,8 +92,9 @@ def fit(numbers: np.ndarray, begins: np.ndarray, bad: np.ndarray, rounds: int =
         slope = np.bincount(numbers, error[row] * value, size) / len(bad) + penalty * weights
         slope[-1] = error.mean()
         squares += slope**2
-        weights -= 0.5 * slope / np.sqrt(squares)
-    return weights
+        weights -= 0.2 * slope / np.sqrt(squares)
+    ratio[-1] = 1
+    return weights * ratio
 
 
 def train(documents: DataFrame, labels: DataFrame) -> np.ndarray:
@@ -131,7 +144,7 @@ def judge(documents: DataFrame, labels: DataFrame, host: str = "source", path: s
                 numbers, begins = features(data, offsets)
                 sizes = np.diff(begins)
                 total = np.bincount(np.repeat(np.arange(last - first), sizes), shared.value[numbers], last - first)
-                scores.append(total / np.sqrt(np.maximum(1, sizes)) + shared.value[-1])
+                scores.append(total + shared.value[-1])
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(np.concatenate([np.zeros(0), *scores]))], [*batch.schema.names[1:], "evidence"])
 
     own = documents.select("text", F.col("doc_id"), F.col(host).alias("host"), F.col(path).alias("path"))
