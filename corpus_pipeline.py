@@ -38,7 +38,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def pack_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenise what is left and pack it into sequences; ``ids`` holds little-endian 32-bit ids."""
     pieces = packing.token_pieces(docs, default_tokenizer(WORD_TOKENIZER), end_id=1, capacity=SEQUENCE_TOKENS)
-    return packing.pack(pieces, SEQUENCE_TOKENS)
+    # The ids travel along, so fewer pieces are packed together than there could be.
+    return packing.pack(pieces, SEQUENCE_TOKENS, group_pieces=8_000)
 
 
 STAGES = [
