@@ -39,10 +39,10 @@ def test_hash_split_does_not_depend_on_partitioning(spark, sf001):
 
 def test_nearest_centre_worked_example(spark):
     pts = spark.createDataFrame(
-        [([0.0, 0.0, 0.0],), ([0.1, 0.1, 0.1],), ([0.2, 0.2, 0.2],), ([9.0, 9.0, 9.0],), ([9.1, 9.1, 9.1],), ([9.2, 9.2, 9.2],), ([8.0, 8.0, 3.0],)],
+        [([0.9, 0.9, 0.9],), ([1.0, 1.0, 1.0],), ([1.1, 1.1, 1.1],), ([6.9, 6.9, 6.9],), ([7.0, 7.0, 7.0],), ([7.1, 7.1, 7.1],), ([6.0, 6.0, 2.0],)],
         "features array<double>",
     )
-    centres = [[0.1, 0.1, 0.1], [9.1, 9.1, 9.1]]
+    centres = [[1.0, 1.0, 1.0], [7.0, 7.0, 7.0]]
     got = [r.cluster for r in assign_nearest(pts, centres).collect()]
     assert got == [0, 0, 0, 1, 1, 1, 1]
     cost = kmeans_cost(pts.limit(6), centres).first()

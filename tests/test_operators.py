@@ -35,11 +35,11 @@ from tidewater.sources import files as io
 
 
 def test_truncated_means(spark):
-    rows = [("a", 20), ("a", 27), ("a", 35), ("a", 90), ("b", 24), ("b", 40), ("b", 80), ("c", 1), ("c", 2), ("d", -3), ("d", -4), ("e", None)]
+    rows = [("a", 21), ("a", 28), ("a", 36), ("a", 92), ("b", 25), ("b", 41), ("b", 82), ("c", 1), ("c", 2), ("d", -3), ("d", -4), ("e", None)]
     df = spark.createDataFrame(rows, "k string, age long")
     got = {r.k: (r.n, r.avg) for r in group_avg_int(df, ["k"], "age").collect()}
-    assert got == {"a": (4, 43), "b": (3, 48), "c": (2, 1), "d": (2, -3)}
-    assert global_avg_int(df.filter("k in ('a', 'b')"), "age").first().avg == 45
+    assert got == {"a": (4, 44), "b": (3, 49), "c": (2, 1), "d": (2, -3)}
+    assert global_avg_int(df.filter("k in ('a', 'b')"), "age").first().avg == 46
     empty = global_avg_int(df.filter("false"), "age").first()
     assert (empty.n, empty.avg) == (0, None)
 
@@ -139,11 +139,11 @@ def test_hash_split_is_disjoint_and_complete(spark):
 
 def test_file_readers_round_trip(spark):
     base = new_work_dir(spark, "test_readers")
-    spark.createDataFrame([("Michael, 29",), ("Andy, 30",), ("Justin, 19",)], "value string").coalesce(1).write.text(f"{base}/people")
+    spark.createDataFrame([("Mirela, 41",), ("Tobin, 33",), ("Asha, 17",)], "value string").coalesce(1).write.text(f"{base}/people")
     typed = io.read_typed(spark, f"{base}/people", StructType([StructField("name", StringType()), StructField("age", LongType())]))
-    assert sorted(tuple(r) for r in typed.collect()) == [("Andy", 30), ("Justin", 19), ("Michael", 29)]
+    assert sorted(tuple(r) for r in typed.collect()) == [("Asha", 17), ("Mirela", 41), ("Tobin", 33)]
     named = io.read_named(spark, f"{base}/people", ["who", "years"])
-    assert named.columns == ["who", "years"] and sorted(r.years for r in named.collect()) == ["19", "29", "30"]
+    assert named.columns == ["who", "years"] and sorted(r.years for r in named.collect()) == ["17", "33", "41"]
     spark.createDataFrame([("1 2 3",), ("",), ("4\t5 6",)], "value string").coalesce(1).write.text(f"{base}/vectors")
     assert sorted(r.features for r in io.read_vectors(spark, f"{base}/vectors").collect()) == [[1.0, 2.0, 3.0], [4.0, 5.0, 6.0]]
     spark.createDataFrame([("5.1,3.5,alba",), ("",), ("6.0,2.2,borea",)], "value string").coalesce(1).write.text(f"{base}/classes")

@@ -79,12 +79,11 @@ def fit_als(
 ) -> Factorisation:
     """Fit explicit ALS on ``user_id, item_id, rating`` (every row is one observation).
 
-    User and item blocks number about one per ``RATINGS_PER_BLOCK`` ratings, at most the
-    cluster's default parallelism, so small inputs are not cut into many tiny blocks.
+    User and item blocks number about one per ``RATINGS_PER_BLOCK`` ratings, so a block's size
+    does not grow with the data.
     """
     fits, n = _profile(ratings)
-    cores = ratings.sparkSession.sparkContext.defaultParallelism
-    blocks = max(1, min(cores, -(-n // RATINGS_PER_BLOCK)))
+    blocks = max(1, -(-n // RATINGS_PER_BLOCK))
     if fits:
         fact = Factorisation()
     else:

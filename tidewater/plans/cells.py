@@ -15,15 +15,18 @@ def cell_puts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_cells(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Store the logged writes in a fresh (or given) cell store and return its cells."""
-    store = store or new_work_dir(spark, "cell_store")
-    append_cells(cell_puts(spark, folder), store)
+    """The cells of a given store, or of a fresh one filled with the logged writes."""
+    if store is None:
+        store = new_work_dir(spark, "cell_store")
+        append_cells(cell_puts(spark, folder), store)
     return read_cells(spark, store)
 
 
 def cells_put(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """The stored cells: one row per (row_key, family, qualifier, version) with a value."""
-    return stored_cells(spark, folder, store)
+    """Store the logged writes; returns a row per (row_key, family, qualifier, version) with a value."""
+    store = store or new_work_dir(spark, "cell_store")
+    append_cells(cell_puts(spark, folder), store)
+    return read_cells(spark, store)
 
 
 def cells_latest_scan(

@@ -63,8 +63,8 @@ def person_rows_typed(spark: SparkSession, folder: str, out: str | None = None)
 def _usable_ages(spark: SparkSession, folder: str, report: str | None) -> DataFrame:
     parsed = type_person_rows(person_rows(spark, folder))
     if report:
-        parsed.filter(~F.col("ok")).select(
-            "id", "name", "address", "age_text", "reason"
+        parsed.filter(~F.col("ok") | F.col("age").isNull()).select(
+            "id", "name", "address", "age_text", F.coalesce("reason", F.lit("missing")).alias("reason")
         ).write.mode("errorifexists").parquet(report)
     return valid(parsed).filter(F.col("age").isNotNull())
 
@@ -72,7 +72,7 @@ def _usable_ages(spark: SparkSession, folder: str, report: str | None) -> DataFr
 def address_average_age(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
     """Per address as stored: ``n`` usable ages and their truncated mean ``avg_age``.
 
-    Rows whose age is not a whole number are written to ``report`` (a fresh folder by
+    Rows whose age is missing or not a whole number are written to ``report`` (a fresh folder by
     default) and skipped.
     """
     report = report or new_work_dir(spark, "unusable_ages")

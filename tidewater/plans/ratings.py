@@ -9,7 +9,7 @@ the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.values import seeded_md5_bucket
@@ -136,8 +136,8 @@ def latest_per_pair_from_states(states: DataFrame) -> DataFrame:
 def upsert_latest(spark: SparkSession, table: str, ratings: DataFrame, batch_id: int) -> DataFrame:
     """Merge a batch of typed ratings into the current-state table at ``table``.
 
-    Writes snapshot ``batch_id`` and returns the table as stored.  A batch id that is not
-    newer than the newest snapshot is not merged again.
+    Writes the next snapshot and returns the table as stored.  A batch counts once under its
+    id, whichever batches came before or after.
     """
     updates = latest_per_pair(ratings)
     current = latest_snapshot(spark, table)
@@ -153,6 +153,29 @@ def rating_latest_merge(spark: SparkSession, folder: str, table: str | None = No
     return upsert_latest(spark, table, ratings, batch_id=1)
 
 
+def rating_user_activity_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid ratings per user by tenths of the users, the least active first:
+    ``decile, users, min_ratings, max_ratings, ratings``.
+
+    Users are counted per activity first.  N ratings allow at most about sqrt(2 N) different
+    counts, so the running total over them is small; each count is then shared out to the
+    deciles that its users' positions fall in.
+    """
+    active = valid_rating_rows(spark, folder).groupBy("user_id").count().groupBy("count").agg(F.count("*").alias("same"))
+    by_count = Window.orderBy("count").rowsBetween(Window.unboundedPreceding, 0)
+    placed = active.select("count", "same", F.sum("same").over(by_count).alias("last"), F.sum("same").over(Window.partitionBy()).alias("n"))
+    shared = placed.withColumn("decile", F.explode(F.sequence(F.lit(1), F.lit(10)))).withColumn(
+        "own",
+        F.least("last", F.expr("decile * n div 10")) - F.greatest(F.col("last") - F.col("same"), F.expr("(decile - 1) * n div 10")),
+    )
+    return shared.filter("own > 0").groupBy("decile").agg(
+        F.sum("own").alias("users"),
+        F.min("count").alias("min_ratings"),
+        F.max("count").alias("max_ratings"),
+        F.sum(F.col("own") * F.col("count")).alias("ratings"),
+    )
+
+
 # Reference SQL (DuckDB).  Valid rating lines typed as the parser types them.
 VALID_RATINGS_SQL = """
 SELECT line, user_id, item_id, rating, make_timestamp(ts * 1000000) AS rated_at
@@ -271,3 +294,12 @@ def als_top_items_per_user(spark: SparkSession, folder: str, n: int = 10) -> Dat
     typed = valid_rating_rows(spark, folder).select("user_id", "item_id", "rating")
     fact = fit_als(typed, rank=10, max_iter=10, reg=0.01)
     return top_unrated_items(fact, typed, n)
+
+RATING_USER_ACTIVITY_DECILES_SQL = f"""
+SELECT CAST(ceil(10 * i / n) AS INTEGER) AS decile, count(*) AS users, min(c) AS min_ratings,
+       max(c) AS max_ratings, CAST(sum(c) AS BIGINT) AS ratings
+FROM (
+  SELECT c, row_number() OVER (ORDER BY c) AS i, count(*) OVER () AS n
+  FROM (SELECT user_id, count(*) AS c FROM ({VALID_RATINGS_SQL}) GROUP BY user_id)
+) GROUP BY 1
+"""

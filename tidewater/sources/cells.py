@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import shuffle_partitions
+from tidewater.sources.versioned import path_exists
 
 CELL_COLUMNS = ("row_key", "family", "qualifier", "value", "version")
 CELL_KEY = ("row_key", "family", "qualifier", "version")
@@ -59,7 +60,11 @@ def cells_to_store(writes: DataFrame, partitions: int | None = None) -> DataFram
 
 
 def cells_put(writes: DataFrame, store: str, partitions: int | None = None) -> None:
-    """Append the cells of ``writes`` to the store at ``store``."""
+    """Add the cells of ``writes`` to the store at ``store``, except those that it holds already."""
+    spark = writes.sparkSession
+    if path_exists(spark, store):
+        held = spark.read.parquet(store).select(*CELL_KEY)
+        writes = writes.join(held, list(CELL_KEY), "left_anti")
     cells_to_store(writes, partitions).write.mode("append").parquet(store)
 
 

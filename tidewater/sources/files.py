@@ -150,7 +150,11 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
         .load(root)
         .select("path", "length")
     )
-    return files.filter(F.col("length") > 0)
+    from tidewater.sources.versioned import qualified
+
+    # Spark itself lists names such as ``_x=1``, which it takes for partitions.
+    below = F.expr(f"substring(path, {len(qualified(spark, root)) + 1})")
+    return files.filter((F.col("length") > 0) & ~below.contains("/_"))
 
 
 def copy_dataset(

@@ -273,8 +273,10 @@ def parse_person_json(lines: DataFrame, line: str = "line") -> DataFrame:
     quoted number, a fraction or null gives null).  Other keys are ignored.  Empty and
     malformed lines get a reason instead.
     """
-    staged = lines.select(F.col(line).alias("line"), F.try_parse_json(F.col(line)).alias("_doc"))
-    doc_c = F.col("_doc")
+    staged = lines.select(F.col(line).alias("line"), F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit("]"))).alias("_docs"))
+    # Text after an object spoils the list around it, and a second object makes it longer.
+    single = F.try_variant_get("_docs", "$[1]", "variant").isNull()
+    doc_c = F.when(single, F.try_variant_get("_docs", "$[0]", "variant"))
     reason = (
         F.when(F.trim(F.col("line")) == "", F.lit("empty"))
         .when(doc_c.isNull(), F.lit("malformed"))
@@ -327,6 +329,7 @@ def parse_utc_time(time: Column | str) -> tuple[Column, Column]:
     instant = F.try_make_timestamp(
         part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds, F.lit("UTC")
     )
+    instant = F.when(seconds < 60, instant)  # a 60th second would be read as the next minute
     day = F.when(instant.isNotNull(), F.make_date(part(1, 4), part(6, 2), part(9, 2)))
     return instant, day
 

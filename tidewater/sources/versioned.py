@@ -1,17 +1,18 @@
-"""Current-state tables kept as numbered Parquet snapshots: ``<path>/batch=<n>``.
+"""Current-state tables kept as numbered Parquet snapshots: ``<path>/snapshot=<n>``.
 
 A merge job reads the newest snapshot, merges a batch of changes and writes the result as
 the next snapshot; nothing is overwritten in place, so a reader always sees a complete
-snapshot and a failed merge leaves the previous one untouched.  Snapshots are numbered by
-the caller's batch id: writing a batch id that is not newer than the newest snapshot is
-skipped, which makes re-applying a batch harmless.
+snapshot and a failed merge leaves the previous one untouched.  A snapshot is complete once
+it holds a list of the batch ids merged into it.  A batch on that list is not merged again;
+any other is, whatever its id, so late batches count and retries do no harm.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PREFIX = "batch="
+_PREFIX = "snapshot="
+_MERGED = "_merged_batches"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -20,40 +21,64 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, as file listings show it."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (any Hadoop-supported scheme)."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
-def committed_batches(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids of the complete snapshots under ``path``, ascending."""
+def _snapshots(spark: SparkSession, path: str) -> tuple[list[int], list[int]]:
+    """Numbers of all snapshots under ``path`` and of the complete ones, ascending."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
-        return []
-    ids = []
+        return [], []
+    every, complete = [], []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if name.startswith(_PREFIX) and status.isDirectory():
-            success = status.getPath().suffix("/_SUCCESS")
-            if fs.exists(success):
-                ids.append(int(name[len(_PREFIX):]))
-    return sorted(ids)
+            every.append(int(name[len(_PREFIX):]))
+            if fs.exists(status.getPath().suffix(f"/{_MERGED}")):
+                complete.append(every[-1])
+    return sorted(every), sorted(complete)
+
+
+def merged_batches(spark: SparkSession, path: str) -> set[int]:
+    """Ids of the batches that the newest complete snapshot holds."""
+    complete = _snapshots(spark, path)[1]
+    if not complete:
+        return set()
+    fs, p = _fs(spark, f"{path}/{_PREFIX}{complete[-1]}/{_MERGED}")
+    stream = fs.open(p)
+    try:
+        text = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return set(map(int, text.split()))
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest complete snapshot, or None for a table with none yet."""
-    ids = committed_batches(spark, path)
-    if not ids:
-        return None
-    return spark.read.parquet(f"{path}/{_PREFIX}{ids[-1]}")
+    complete = _snapshots(spark, path)[1]
+    return spark.read.parquet(f"{path}/{_PREFIX}{complete[-1]}") if complete else None
 
 
 def write_snapshot(df: DataFrame, path: str, batch_id: int) -> bool:
-    """Write ``df`` as snapshot ``batch_id``; returns False (and writes nothing) when a
-    snapshot with this or a newer id already exists."""
-    ids = committed_batches(df.sparkSession, path)
-    if ids and batch_id <= ids[-1]:
+    """Write ``df``, which has batch ``batch_id`` merged in, as the next snapshot; returns False
+    (and writes nothing) when that batch was merged before."""
+    spark = df.sparkSession
+    merged = merged_batches(spark, path)
+    if batch_id in merged:
         return False
-    df.write.mode("errorifexists").parquet(f"{path}/{_PREFIX}{batch_id}")
+    number = max(_snapshots(spark, path)[0], default=0) + 1
+    df.write.mode("errorifexists").parquet(f"{path}/{_PREFIX}{number}")
+    fs, p = _fs(spark, f"{path}/{_PREFIX}{number}/{_MERGED}")
+    out = fs.create(p, False)
+    out.write(bytearray("\n".join(map(str, sorted(merged | {batch_id}))).encode()))
+    out.close()
     return True

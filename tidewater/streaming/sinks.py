@@ -24,14 +24,15 @@ _SNAPSHOTS = "compacted"
 
 
 def read_stream_table(spark: SparkSession, folder: str, name: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files named ``<name>.parquet`` arriving in ``folder``.
+    """Stream the table ``<name>.parquet`` of ``folder``: one file, or a folder that gets part files.
 
     ``max_files`` bounds how many new files one micro-batch takes.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # A pattern, unlike a plain path, may match a single file as well as a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def read_stream_folder(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:
