@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.components import connected_components
 from tests.conftest import assert_same_rows, duckdb_rows
+from tidewater.operators.sketches import approx_distinct_per_key
 from tidewater.plans import linkage, people, ratings
 from tidewater.session import new_work_dir, read_table
 from tidewater.sources.cells import cells_put, read_cells
@@ -111,3 +112,11 @@ def test_linkage_entities_follow_links(spark, sf0001):
     got = linkage.linkage_entities(spark, sf0001).collect()
     assert {r.record_id: r.entity_id for r in got} == expected and len(got) == len(expected)
     assert all(r.size == list(expected.values()).count(r.entity_id) for r in got[:50])
+
+
+def test_distinct_estimate_of_a_hot_key(spark):
+    hot = spark.range(60_000).selectExpr("1L AS item", "id % 30000 AS user")
+    rare = spark.range(500).selectExpr("2 + id % 5 AS item", "id AS user")
+    got = dict(map(tuple, approx_distinct_per_key(hot.unionByName(rare), "item", "user").collect()))
+    assert abs(got.pop(1) - 30_000) <= 0.06 * 30_000
+    assert got == dict.fromkeys(range(2, 7), 100)

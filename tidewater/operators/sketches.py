@@ -1,8 +1,7 @@
 """Approximate per-key summaries with stated error, built on Spark's mergeable sketches.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``) for keys with many rows: a
-  fixed-size sketch per key and task that merges after the shuffle, so a hot key costs one
-  sketch per task.  Keys with few rows are counted exactly, which is cheaper than a sketch.
+* Distinct counts use HyperLogLog sketches that start as short lists and grow with the values
+  seen, so a rare key costs a few bytes and a hot one a bounded sketch per task.
 * Quantiles use the Greenwald-Khanna summary behind ``percentile_approx``; every returned
   value is an input value and its rank error is at most ``1 / accuracy``.
 * Heavy hitters are exact counts after a partial (map-side) aggregation, cut to the top k by
@@ -19,59 +18,20 @@ from pyspark.sql import functions as F
 from tidewater.operators.transforms import top_k
 
 
-# Keys with more rows than this are summarised by a sketch; the rest are counted exactly.
-SKETCH_MIN_ROWS = 10_000
-# Up to this many hot keys are listed in the plan as literals; more are joined by shuffle.
-LISTED_KEY_LIMIT = 10_000
-
-
 def approx_distinct_per_key(
-    df: DataFrame,
-    key: str,
-    value: str,
-    rsd: float = 0.01,
-    exact_below: int = 100,
-    out: str = "approx_count",
-    sketch_min_rows: int = SKETCH_MIN_ROWS,
+    df: DataFrame, key: str, value: str, log_size: int = 14, exact_below: int = 100, out: str = "approx_count"
 ) -> DataFrame:
     """Per ``key``, an estimate of the number of distinct non-null ``value``.
 
-    A HyperLogLog++ sketch has a fixed size per key and task, which only pays off for keys
-    with many rows.  So rows are counted per key first: keys with at most
-    ``sketch_min_rows`` rows are counted exactly (distinct ``(key, value)`` pairs, shuffled
-    by both columns, then counted per key), and only the hot keys get a sketch with relative
-    standard deviation ``rsd``.  A hot key whose estimate is below ``2 * exact_below`` is
-    recounted exactly, so every key with at most ``exact_below`` values is exact.
-
-    There are at most ``rows / sketch_min_rows`` hot keys.  When at most
-    ``LISTED_KEY_LIMIT`` of them exist (checked by fetching one more than that), they are
-    written into the plan as a literal set and the split is a plain filter; otherwise the
-    split is a shuffle join against the hot-key table.
+    Every key gets a sketch of at most ``2 ** log_size`` entries (14: a relative standard
+    deviation below 1%).  Keys estimated below ``2 * exact_below`` are then recounted exactly,
+    so every key with at most ``exact_below`` values is exact.
     """
     pairs = df.select(key, value).filter(F.col(value).isNotNull())
-    rows = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = rows.filter(F.col("_rows") > sketch_min_rows).select(key)
-    listed = [r[0] for r in hot.limit(LISTED_KEY_LIMIT + 1).collect()]
-    if len(listed) <= LISTED_KEY_LIMIT:
-        is_hot = F.col(key).isin(listed) if listed else F.lit(False)
-        cold_pairs, hot_pairs = pairs.filter(~is_hot), pairs.filter(is_hot)
-    else:
-        cold_pairs = pairs.join(hot, key, "left_anti")
-        hot_pairs = pairs.join(hot, key, "left_semi")
-
-    def exact_counts(subset: DataFrame) -> DataFrame:
-        return subset.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-
-    cold = exact_counts(cold_pairs)
-    if not listed:
-        return cold.select(key, F.col("_n").cast("bigint").alias(out))
-    sketch = hot_pairs.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_n"))
+    sketch = pairs.groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(log_size))).alias("_n"))
     small = sketch.filter(F.col("_n") < 2 * exact_below).select(key)
-    recount = exact_counts(hot_pairs.join(small, key, "left_semi")).withColumnRenamed("_n", "_exact")
-    hot_counts = sketch.join(recount, key, "left").select(key, F.coalesce("_exact", "_n").alias("_n"))
-    return cold.unionByName(hot_counts).select(
-        key, F.greatest(F.col("_n"), F.lit(1)).cast("bigint").alias(out)
-    )
+    exact = pairs.join(small, key, "left_semi").distinct().groupBy(key).agg(F.count(F.lit(1)).alias("_exact"))
+    return sketch.join(exact, key, "left").select(key, F.coalesce("_exact", "_n").cast("bigint").alias(out))
 
 
 def approx_quantiles_per_key(

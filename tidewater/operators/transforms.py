@@ -167,23 +167,9 @@ def with_row_index(
     return numbered.drop("_part", "_offset")
 
 
-# Largest table numbered by a single window; larger ones use the distributed index.
-SINGLE_TASK_RANK_LIMIT = 100_000
-
-
-def rank_rows(
-    df: DataFrame, order_by: Sequence[ColumnOrName], rank_col: str = "rank", limit: int = SINGLE_TASK_RANK_LIMIT
-) -> DataFrame:
-    """Number rows 1, 2, ... in ``order_by`` order, choosing the method by the row count.
-
-    ``df`` is cached and counted first: up to ``limit`` rows are numbered by one window in
-    one task (the count proves the bound); more rows go through :func:`with_row_index`.
-    """
-    cached = df.persist()
-    if cached.count() <= limit:
-        return rank_small(cached, order_by, rank_col)  # stays cached: at most ``limit`` rows
-    indexed = with_row_index(cached, order_by, "_idx")  # checkpointed, so the cache can go
-    cached.unpersist()
+def rank_rows(df: DataFrame, order_by: Sequence[ColumnOrName], rank_col: str = "rank") -> DataFrame:
+    """Number rows 1, 2, ... in ``order_by`` order, by many tasks (see :func:`with_row_index`)."""
+    indexed = with_row_index(df, order_by, "_idx")
     return indexed.withColumn(rank_col, (F.col("_idx") + 1).cast("int")).drop("_idx")
 
 

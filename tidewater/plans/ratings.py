@@ -83,7 +83,7 @@ def item_distinct_users_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Per item, the approximate number of distinct raters (1% relative standard deviation;
     items with at most 100 raters are counted exactly)."""
     ratings = valid_rating_rows(spark, folder).select("item_id", "user_id")
-    return approx_distinct_per_key(ratings, "item_id", "user_id", rsd=0.01, exact_below=100, out="approx_users")
+    return approx_distinct_per_key(ratings, "item_id", "user_id", exact_below=100, out="approx_users")
 
 
 def item_rating_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
