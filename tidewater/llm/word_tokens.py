@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 from tidewater.llm.arrays import ranges, words
 
 # Distinct strings whose ids a task keeps; beyond it the store starts anew.
-KEPT = 1_000_000
+KEPT = 600_000
 
 # Signs that always end a word before a letter or digit, and begin a token after one.  The
 # apostrophe is not among them, as it forms contractions with the letters after it.
