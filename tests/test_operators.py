@@ -10,15 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tidewater.functions import (
-    derive_date_text,
-    first_token,
-    format_id_list,
-    gaussian_similarity,
-    row_to_map,
-    split_fields,
-    squared_distance,
-)
+from tidewater.functions.text import derive_date_text, first_token, format_id_list, split_fields
+from tidewater.functions.values import gaussian_similarity, row_to_map, squared_distance
 from tidewater.operators.aggregates import column_stats, count_where, global_avg_int, group_avg_int, word_count
 from tidewater.operators.tables import delete_matching, update_by_key
 from tidewater.operators.transforms import (
@@ -161,7 +154,8 @@ def test_file_readers_round_trip(spark):
 
 
 def test_text_and_array_helpers(spark):
-    from tidewater.functions import array_but_last, array_last, array_part, format_text
+    from tidewater.functions.text import format_text
+    from tidewater.functions.values import array_but_last, array_last, array_part
 
     df = spark.createDataFrame([(7, [1.0, 2.0, 3.0]), (8, [])], "n long, xs array<double>")
     got = df.select(format_text("rowkey %d", "n"), array_part("xs", 1), array_part("xs", 0, 2), array_last("xs"), array_but_last("xs")).collect()

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tidewater.functions import gaussian_similarity, squared_distance
+from tidewater.functions.values import gaussian_similarity, squared_distance
 from tidewater.operators.aggregates import merge_stats, stats_with_missing, word_count
 from tidewater.operators.transforms import unordered_pairs
 

@@ -1,57 +1 @@
 """Column expressions shared by the sources, operators and jobs."""
-
-from tidewater.functions.text import (
-    derive_date_text,
-    first_token,
-    format_id_list,
-    format_text,
-    greeting,
-    join_fields,
-    space_tokens,
-    split_fields,
-    whitespace_tokens,
-)
-from tidewater.functions.values import (
-    array_but_last,
-    array_last,
-    array_part,
-    array_squared_distance,
-    decimal_or_null,
-    gaussian_similarity,
-    integer_or_null,
-    left_sum,
-    md5_bucket,
-    missing_marked,
-    missing_to_zero,
-    present,
-    row_to_map,
-    seeded_md5_bucket,
-    squared_distance,
-)
-
-__all__ = [
-    "array_but_last",
-    "array_last",
-    "array_part",
-    "format_text",
-    "array_squared_distance",
-    "decimal_or_null",
-    "derive_date_text",
-    "first_token",
-    "format_id_list",
-    "gaussian_similarity",
-    "greeting",
-    "integer_or_null",
-    "join_fields",
-    "left_sum",
-    "md5_bucket",
-    "missing_marked",
-    "missing_to_zero",
-    "present",
-    "row_to_map",
-    "seeded_md5_bucket",
-    "space_tokens",
-    "split_fields",
-    "squared_distance",
-    "whitespace_tokens",
-]

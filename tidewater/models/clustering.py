@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.clustering import GaussianMixture, KMeans, PowerIterationClustering
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,6 +92,23 @@ def mixture_components(model) -> DataFrame:
     )
 
 
+def mixture_shares(model, features: Column) -> Column:
+    """The share of each component in a point: its weight times its density, over the sum of both.
+
+    Computed from logarithms, so that points far from every component get exact shares too.
+    """
+    logs = []
+    for weight, normal in zip(model.weights, model.gaussians, strict=True):
+        covariance = normal.cov.toArray()
+        inverse = np.linalg.pinv(covariance)
+        off = [features[i] - float(m) for i, m in enumerate(normal.mean)]
+        distance = sum(off[i] * off[j] * float(inverse[i, j]) for i in range(len(off)) for j in range(len(off)))
+        logs.append(F.lit(float(np.log(weight) - np.linalg.slogdet(covariance)[1] / 2)) - distance / 2)
+    highest = F.greatest(*logs)
+    parts = [F.exp(x - highest) for x in logs]
+    return F.array(*[p / sum(parts[1:], parts[0]) for p in parts])
+
+
 def power_iteration(edges: DataFrame, k: int = 10, max_iter: int = 20) -> DataFrame:
     """Cluster the vertices of a weighted graph (``src, dst, weight``): ``id, cluster``.
 

@@ -2,24 +2,30 @@
 
 ALS needs 32-bit ids.  When every id already fits, ids are used as they are; otherwise
 each distinct id gets a dense index from :func:`with_row_index` (computed in parallel) and
-the indexes are joined on and off.  Recommendations exclude the items a user already rated
-without capping how many that is: users are grouped by how many items they rated, and each
-group asks the model for exactly enough items to keep ten after removing its rated ones.
+the indexes are joined on and off.  Recommendations score blocks of users against blocks of
+items, drop the items a user already rated, and only then keep the best.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.models.trees import save_model
 from tidewater.operators.transforms import with_row_index
+from tidewater.sources.versioned import path_exists
 
 INT_MAX = 2**31 - 1
 # Model id given to users and items the model has never seen (dense ids start at 0).
 UNKNOWN_ID = -1
+# Users, and items, of one block when all are scored against each other.
+IDS_PER_BLOCK = 4096
 
 
 @dataclass
@@ -46,14 +52,8 @@ class Factorisation:
             "_i", F.coalesce("_i", F.lit(UNKNOWN_ID))
         )
 
-    def from_model_ids(self, df: DataFrame) -> DataFrame:
-        """Add ``user_id`` and ``item_id`` back from ``_u`` and ``_i``."""
-        if self.users is None:
-            return df.withColumn("user_id", F.col("_u").cast("bigint")).withColumn("item_id", F.col("_i").cast("bigint"))
-        return df.join(self.users, "_u").join(self.items, "_i")
-
 
-# Ratings per ALS block; the block count grows with the data up to the cluster's cores.
+# Ratings per ALS block; the block count grows with the data.
 RATINGS_PER_BLOCK = 100_000
 
 
@@ -116,30 +116,78 @@ def predict_pairs(fact: Factorisation, pairs: DataFrame, out: str = "prediction"
     return scored.withColumn(out, F.col("_pred").cast("double")).drop("_u", "_i", "_pred")
 
 
+def save_factorisation(fact: Factorisation, path: str) -> None:
+    """Write the factors to the new folder ``path``, with the id maps where ids were re-indexed."""
+    save_model(fact.model, f"{path}/model")
+    if fact.users is not None:
+        fact.users.write.parquet(f"{path}/users")
+        fact.items.write.parquet(f"{path}/items")
+
+
+def load_factorisation(spark: SparkSession, path: str) -> Factorisation:
+    """Read back what :func:`save_factorisation` wrote."""
+    fact = Factorisation(ALSModel.load(f"{path}/model"))
+    if path_exists(spark, f"{path}/users"):
+        fact.users, fact.items = spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/items")
+    return fact
+
+
+def _best_unrated(asked: pa.Table, offered: pa.Table, n: int) -> pa.Table:
+    """The ``n`` best items of one block for each user of another, without those they rated.
+
+    Rows of ``asked`` with factors are users, those without are the pairs that were rated.
+    """
+    is_user = pc.is_valid(asked["features"])
+    users, rated = asked.filter(is_user).sort_by("user_id"), asked.filter(pc.invert(is_user))
+    offered = offered.sort_by("item_id")
+    user_ids, item_ids = users["user_id"].to_numpy(), offered["item_id"].to_numpy()
+    out = {"user_id": user_ids[:0], "item_id": item_ids[:0], "score": np.zeros(0)}
+    if len(user_ids) and len(item_ids):
+        of_users, of_items = (np.stack(t["features"].to_numpy()).astype(np.float32) for t in (users, offered))
+        scores = np.zeros((len(user_ids), len(item_ids)), np.float32)
+        for a, b in zip(of_users.T, of_items.T, strict=True):
+            scores += a[:, None] * b
+        scores[np.searchsorted(user_ids, rated["user_id"].to_numpy()), np.searchsorted(item_ids, rated["item_id"].to_numpy())] = -np.inf
+        last = max(0, len(item_ids) - n)
+        least = np.partition(scores, last, axis=1)[:, last]
+        row, col = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+        order = np.lexsort([col, -scores[row, col], row])
+        row, col = row[order], col[order]
+        keep = np.arange(len(row)) - np.searchsorted(row, row) < n
+        row, col = row[keep], col[keep]
+        out = {"user_id": user_ids[row], "item_id": item_ids[col], "score": scores[row, col].astype(float)}
+    return pa.table(out)
+
+
 def top_unrated_items(fact: Factorisation, ratings: DataFrame, n: int = 10) -> DataFrame:
     """Per user: the ``n`` highest-scored items the user never rated (ties: smaller item).
 
-    ``user_id, rank, item_id, score``.  Candidates are the items the model knows.
+    ``user_id, rank, item_id, score``.  Candidates are the items the model knows; ``ratings`` are
+    those it was fitted on.  Blocks of users meet blocks of items once, and each meeting keeps
+    ``n`` items a user.
     """
-    rated = fact.to_model_ids(ratings.select("user_id", "item_id").distinct()).select("_u", "_i")
-    per_user = rated.groupBy("_u").agg(F.count(F.lit(1)).alias("_rated"))
-    # Users grouped by the power of two above their rated count: a group asks for n plus
-    # that bound, enough to keep n unrated items for every member.
-    grouped = per_user.withColumn("_g", F.ceil(F.log2(F.col("_rated") + 1)).cast("int"))
-    groups = [r["_g"] for r in grouped.select("_g").distinct().collect()]  # at most ~32 values
-    parts = []
-    for g in sorted(groups):
-        users = grouped.filter(F.col("_g") == g).select(F.col("_u"))
-        recs = fact.model.recommendForUserSubset(users, n + 2**g)
-        parts.append(recs)
-    recs = parts[0]
-    for p in parts[1:]:
-        recs = recs.unionByName(p)
-    flat = recs.select("_u", F.explode("recommendations").alias("_r")).select(
-        "_u", F.col("_r._i").alias("_i"), F.col("_r.rating").cast("double").alias("score")
+    users = fact.model.userFactors.withColumnRenamed("id", "_u")
+    items = fact.model.itemFactors.withColumnRenamed("id", "_i")
+    user_blocks, item_blocks = (max(1, -(-t.count() // IDS_PER_BLOCK)) for t in (users, items))
+    if fact.users is None:
+        users, items = users.withColumn("user_id", F.col("_u").cast("bigint")), items.withColumn("item_id", F.col("_i").cast("bigint"))
+    else:
+        users, items = users.join(fact.users, "_u"), items.join(fact.items, "_i")
+
+    def block(col: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(col), F.lit(blocks)).cast("int")
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    by = ["user_block", "item_block"]
+    rated = ratings.select("user_id", "item_id").distinct().withColumn("features", F.lit(None).cast("array<float>"))
+    rated = rated.withColumn("user_block", block("user_id", user_blocks)).withColumn("item_block", block("item_id", item_blocks))
+    asked = users.select("user_id", F.lit(None).cast("bigint").alias("item_id"), "features", block("user_id", user_blocks).alias("user_block"), every(item_blocks).alias("item_block"))
+    offered = items.select("item_id", "features", block("item_id", item_blocks).alias("item_block"), every(user_blocks).alias("user_block"))
+    best = asked.unionByName(rated).groupBy(*by).cogroup(offered.groupBy(*by)).applyInArrow(
+        lambda left, right: _best_unrated(left, right, n), "user_id long, item_id long, score double"
     )
-    unrated = flat.join(rated, ["_u", "_i"], "left_anti")
-    named = fact.from_model_ids(unrated)
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
-    ranked = named.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+    ranked = best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
     return ranked.select("user_id", F.col("rank").cast("int"), "item_id", "score")

@@ -3,23 +3,36 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.models.trees import VECTOR_COL
 
 
-def count_vectors(term_counts: DataFrame, vocab_size: int, doc: str = "doc_name") -> DataFrame:
-    """Per document, a ``vocab_size`` count vector from ``term_index, count`` rows.
+def write_count_vectors(term_counts: DataFrame, vocab_size: int, path: str, doc: str = "doc_name") -> None:
+    """Write a sparse count vector per document to the new folder ``path``, from ``term_index, count`` rows.
 
-    Documents with no vocabulary term have no row and so no vector.
+    Documents with no vocabulary term have no row.  Parquet keeps a vector as the struct that is
+    built here; :func:`read_count_vectors` reads it as a vector again.
     """
-    per_doc = term_counts.groupBy(doc).agg(
-        F.map_from_entries(F.collect_list(F.struct("term_index", F.col("count").cast("double")))).alias("_m")
+    entries = F.array_sort(F.collect_list(F.struct("term_index", F.col("count").cast("double").alias("n"))))
+    docs = term_counts.groupBy(doc).agg(F.sum("count").alias("tokens"), entries.alias("_t"))
+    sparse = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(vocab_size).alias("size"),
+        F.col("_t.term_index").alias("indices"),
+        F.col("_t.n").alias("values"),
     )
-    dense = F.transform(F.sequence(F.lit(0), F.lit(vocab_size - 1)), lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0)))
-    return per_doc.select(doc, array_to_vector(dense).alias(VECTOR_COL))
+    docs.select(F.col(doc).alias("doc_name"), "tokens", F.size("_t").alias("terms"), sparse.alias(VECTOR_COL)).write.parquet(path)
+
+
+def read_count_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """Per document: ``doc_name``, its vocabulary ``tokens``, its different ``terms`` and the vector."""
+    schema = T.StructType().add("doc_name", "string").add("tokens", "long").add("terms", "integer").add(VECTOR_COL, VectorUDT())
+    return spark.read.schema(schema).parquet(path)
 
 
 def fit_lda(vectors: DataFrame, k: int = 3, max_iter: int = 20, seed: int = 42):
@@ -45,3 +58,9 @@ def topic_term_weights(model, vocab: DataFrame) -> DataFrame:
     return weights.join(F.broadcast(vocab.select("term", "term_index")), "term_index").select(
         "topic", "term", "weight", "probability"
     )
+
+
+def document_mix(model, vectors: DataFrame, out: str = "mix") -> DataFrame:
+    """Add the share of each topic in a document."""
+    scored = model.setFeaturesCol(VECTOR_COL).transform(vectors)
+    return scored.withColumn(out, vector_to_array(model.getTopicDistributionCol())).drop(model.getTopicDistributionCol())

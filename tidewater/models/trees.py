@@ -14,7 +14,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,6 +107,13 @@ def majority_vote(model: RandomForestClassificationModel, df: DataFrame, out: st
     return scored.withColumn(out, majority(cols, model.numClasses)).drop(VECTOR_COL, *cols)
 
 
+def class_probability(model, df: DataFrame, label: int, out: str) -> DataFrame:
+    """Add ``out``, the share that the model gives to class ``label``."""
+    scored = model.transform(with_vector(df))
+    share = vector_to_array(model.getProbabilityCol())[label]
+    return scored.select(*df.columns, share.alias(out))
+
+
 def majority(vote_cols: list[str], num_classes: int) -> Column:
     """The label chosen by most of ``vote_cols`` (labels ``0..num_classes-1`` as doubles);
     a tie goes to the lowest label."""

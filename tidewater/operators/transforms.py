@@ -31,11 +31,6 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def project(df: DataFrame, *exprs: ColumnOrName) -> DataFrame:
-    """Pick columns and compute per-row expressions (``SELECT name, age + 1``)."""
-    return df.select(*exprs)
-
-
 def text_search(df: DataFrame, col: str, pattern: str) -> DataFrame:
     """Rows whose ``col`` matches a case-sensitive SQL LIKE ``pattern`` (whole value).
 
@@ -45,30 +40,6 @@ def text_search(df: DataFrame, col: str, pattern: str) -> DataFrame:
     return df.filter(F.col(col).like(pattern))
 
 
-def filter_between(df: DataFrame, col: str, lo, hi) -> DataFrame:
-    """Rows with ``lo <= col <= hi``; a null value never qualifies."""
-    return df.filter(F.col(col).between(lo, hi))
-
-
-def drop_headers(df: DataFrame, col: str, marker: str, mode: str = "contains") -> DataFrame:
-    """Drop every row whose ``col`` contains (or starts with) ``marker``."""
-    if mode == "contains":
-        return df.filter(~F.col(col).contains(marker))
-    if mode == "startswith":
-        return df.filter(~F.col(col).startswith(marker))
-    raise ValueError(f"unknown header mode {mode!r}")
-
-
-def drop_empty(df: DataFrame, col: str = "line") -> DataFrame:
-    """Drop zero-length values; values made of spaces are kept."""
-    return df.filter(F.length(F.col(col)) > 0)
-
-
-def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
-    """Keep rows where ``predicate`` is true (null counts as false)."""
-    return df.filter(predicate)
-
-
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """View a table as a typed record, matching columns by name.
 
@@ -183,13 +154,6 @@ def rank_small(df: DataFrame, order_by: Sequence[ColumnOrName], rank_col: str =
     return df.withColumn(rank_col, F.row_number().over(w))
 
 
-def first_rows(df: DataFrame, n: int, order_by: Sequence[ColumnOrName] | None = None) -> DataFrame:
-    """The first ``n`` rows; with ``order_by`` a repeatable top-k (per-partition top-k, then merge)."""
-    if order_by:
-        return df.orderBy(*[_col(c) for c in order_by]).limit(n)
-    return df.limit(n)
-
-
 def top_k(
     df: DataFrame, k: int, order_by: Sequence[ColumnOrName], rank_col: str = "rank"
 ) -> DataFrame:
@@ -218,15 +182,10 @@ def expand_range(df: DataFrame, lo: ColumnOrName, hi: ColumnOrName, out: str = "
     return df.filter(lo_c <= hi_c).withColumn(out, F.explode(F.sequence(lo_c, hi_c)))
 
 
-def join_predictions(actual: DataFrame, predicted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner equi-join on a composite key; duplicate keys multiply as in any join."""
-    return actual.join(predicted, list(keys), "inner")
-
-
 def unordered_pairs(
     df: DataFrame,
     id_col: str,
-    block: str | None = None,
+    block: str,
     left: str = "id_a",
     right: str = "id_b",
     carry: Sequence[str] = (),
@@ -239,20 +198,14 @@ def unordered_pairs(
     The pair count of a block is quadratic in its size, so a hot block must not be paired
     by one task.  Each block is cut into ``ceil(size / slice_rows)`` slices by a hash of the
     id on the left side, and its right-side rows are repeated once per slice; the join key
-    is ``(block, slice)``.  Ordinary blocks have one slice and are not repeated.  Without a
-    block this is a theta self-join over the whole table, which callers should avoid at
-    scale.
+    is ``(block, slice)``.  Ordinary blocks have one slice and are not repeated.
     """
     a_cols = [F.col(id_col).alias(left)] + [F.col(c).alias(f"{c}_a") for c in carry]
     b_cols = [F.col(id_col).alias(right)] + [F.col(c).alias(f"{c}_b") for c in carry]
-    if block is None:
-        a = df.select(*a_cols)
-        b = df.select(*b_cols)
-        return a.join(b, F.col(left) < F.col(right), "inner")
-    sizes = df.groupBy(block).agg(F.count(F.lit(1)).alias("_size"))
-    sliced = df.join(sizes, block).withColumn(
-        "_slices", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(slice_rows))).cast("int")
-    )
+    # Only blocks of more than one slice are joined back: at most one row in slice_rows.
+    size = F.count(F.lit(1))
+    hot = df.groupBy(block).agg(F.ceil(size / F.lit(slice_rows)).cast("int").alias("_slices")).filter("_slices > 1")
+    sliced = df.join(hot, block, "left").fillna(1, ["_slices"])
     a = sliced.select(
         F.col(block), *a_cols, F.pmod(F.xxhash64(F.col(id_col)), F.col("_slices")).cast("int").alias("_slice")
     )

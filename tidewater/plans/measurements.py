@@ -9,16 +9,18 @@ across the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import GaussianMixtureModel, KMeansModel
+from pyspark.ml.regression import DecisionTreeRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import format_id_list
 from tidewater.functions.values import gaussian_similarity, seeded_md5_bucket, squared_distance
 from tidewater.models import clustering, trees
 from tidewater.operators.aggregates import cluster_members, column_stats
-from tidewater.operators.transforms import cluster_sizes, hash_split, unordered_pairs
+from tidewater.operators.transforms import cluster_sizes, hash_split, train_test_split, unordered_pairs
 from tidewater.session import new_work_dir, read_table
-from tidewater.sources.files import read_libsvm, write_libsvm
+from tidewater.sources.files import read_libsvm, read_regression_examples, read_vectors, write_libsvm
 from tidewater.sources.records import MEASUREMENT_FEATURES, features_present, valid
 from tidewater.sources.records import measurement_examples as label_rows
 
@@ -122,6 +124,10 @@ def _mse_report(predictions: DataFrame) -> DataFrame:
     return trees.mean_squared_error(predictions, "label", "prediction").withColumnRenamed("n", "test_rows")
 
 
+def _wssse_report(assigned: DataFrame) -> DataFrame:
+    return assigned.agg(F.count(F.lit(1)).alias("points"), F.sum("distance2").alias("wssse"))
+
+
 def species_tree_classifier(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Gini tree (depth 5, 4 bins) trained on buckets below 80; test predictions and
     correctness.  Under ``out`` (a fresh folder by default) the job leaves the model
@@ -233,9 +239,7 @@ def feature_kmeans(spark: SparkSession, folder: str, out: str | None = None) ->
     within-cluster sum of squared errors (``report/``), the sum of ``distance2``."""
     out = out or new_work_dir(spark, "feature_kmeans")
     assigned = kmeans_assignment(spark, folder, f"{out}/model")
-    return _materialise(
-        assigned, out, lambda a: a.agg(F.count(F.lit(1)).alias("points"), F.sum("distance2").alias("wssse"))
-    )
+    return _materialise(assigned, out, _wssse_report)
 
 
 def kmeans_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,6 +257,64 @@ def feature_gaussian_mixture(spark: SparkSession, folder: str, model_dir: str |
     return clustering.mixture_components(model)
 
 
+def sample_mixture_membership(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """How strongly each complete sample belongs to each component of the Gaussian mixture, which is
+    saved and loaded first: ``sample_id, component, probabilities`` (ties to component 0).
+
+    Under ``out`` the job leaves the model and the loaded model's components (``report/``)."""
+    out = out or new_work_dir(spark, "mixture_membership")
+    pts = points(spark, folder)
+    trees.save_model(clustering.fit_gaussian_mixture(pts, k=2, max_iter=100, tol=0.01), f"{out}/model")
+    model = GaussianMixtureModel.load(f"{out}/model")
+    clustering.mixture_components(model).write.parquet(f"{out}/report")
+    shares = pts.select("sample_id", clustering.mixture_shares(model, F.col("features")).alias("probabilities"))
+    component = F.array_position("probabilities", F.array_max("probabilities")) - 1
+    return shares.select("sample_id", component.cast("int").alias("component"), "probabilities")
+
+
+def vector_file_clusters(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Cluster vectors read from text files by k-means and assign each with the fitted and the
+    reloaded model: ``features, cluster_before, cluster_after, centre, distance2``.
+
+    Under ``out`` the job leaves the model, the assignment and a report as in :func:`feature_kmeans`."""
+    out = out or new_work_dir(spark, "vector_file_clusters")
+    vectors = read_vectors(spark, path)
+    model = clustering.fit_kmeans(vectors, k=2, max_iter=20, tol=0.01)
+    trees.save_model(model, f"{out}/model")
+    before, after = clustering.centres_of(model), clustering.centres_of(KMeansModel.load(f"{out}/model"))
+    centres = F.array(*[F.array(*map(F.lit, c)) for c in after])
+    assigned = clustering.assign_nearest(vectors, after).select(
+        "features",
+        clustering.nearest_centre(F.col("features"), before)["c"].alias("cluster_before"),
+        F.col("cluster").alias("cluster_after"),
+        centres[F.col("cluster")].alias("centre"),
+        "distance2",
+    )
+    return _materialise(assigned, out, _wssse_report)
+
+
+def fill_targets(spark: SparkSession, folder: str, path: str, out: str | None = None) -> DataFrame:
+    """Fill in missing targets of the samples by a tree fitted on text files of examples, saved and
+    loaded: ``sample_id, target, prediction, filled``.
+
+    A line holds the features and the target.  One line in ten is held out for the one-row report of
+    the mean squared error under ``out``.  A sample with a missing feature gets no prediction."""
+    out = out or new_work_dir(spark, "fill_targets")
+    train, test = train_test_split(read_regression_examples(spark, path), [0.9, 0.1], SPLIT_SEED)
+    trees.save_model(trees.fit_tree_regressor(train, max_depth=6, max_bins=32), f"{out}/model")
+    model = DecisionTreeRegressionModel.load(f"{out}/model")
+    trees.mean_squared_error(trees.predict(model, test)).write.parquet(f"{out}/report")
+    scored = trees.predict(model, samples(spark, folder).withColumn("features", present_or_zero()))
+    prediction = F.when(features_present(), F.col("prediction"))
+    known = F.when(~F.isnan("target"), F.col("target"))
+    return scored.select("sample_id", "target", prediction.alias("prediction"), F.coalesce(known, prediction).alias("filled"))
+
+
+def present_or_zero() -> Column:
+    """The four features as an array with 0 for missing ones, as models take no nulls."""
+    return F.array(*[F.coalesce(F.nanvl(c, F.lit(None).cast("double")), F.lit(0.0)) for c in map(F.col, MEASUREMENT_FEATURES)])
+
+
 # ------------------------------------------------------------------ pairs and graphs
 
 

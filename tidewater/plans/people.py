@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.functions.text import greeting
 from tidewater.functions.values import row_to_map
@@ -24,8 +25,9 @@ from tidewater.operators.tables import (
     update_by_key,
     warehouse_table,
 )
-from tidewater.operators.transforms import expand_range
+from tidewater.operators.transforms import conform, expand_range
 from tidewater.session import new_work_dir, read_table
+from tidewater.sources.files import read_lines
 from tidewater.sources.records import (
     parse_person_json,
     person_records,
@@ -37,6 +39,7 @@ from tidewater.sources.records import (
 )
 
 PERSON_COLUMNS = ("id", "name", "address", "age")
+PERSON_RECORD = StructType().add("name", "string").add("age", "long")
 TEEN_QUERY = "SELECT name, age FROM {view} WHERE age BETWEEN 13 AND 19"
 
 
@@ -56,8 +59,7 @@ def people(spark: SparkSession, folder: str) -> DataFrame:
 def person_rows_typed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Typed person rows; rows with an unusable age go to ``<out>/status=quarantine``."""
     out = out or new_work_dir(spark, "person_rows_typed")
-    write_split(type_person_rows(person_rows(spark, folder)), out)
-    return spark.read.parquet(out).filter(F.col("status") == "valid").select(*PERSON_COLUMNS)
+    return write_split(type_person_rows(person_rows(spark, folder)), out).select(*PERSON_COLUMNS)
 
 
 def _usable_ages(spark: SparkSession, folder: str, report: str | None) -> DataFrame:
@@ -110,9 +112,31 @@ def people_global_view_query(spark: SparkSession, folder: str, view: str = "peop
 def people_json_load(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Person JSON records as ``name, age``; empty and malformed lines go to ``quarantine``."""
     quarantine = quarantine or new_work_dir(spark, "person_json_quarantine")
-    parsed = parse_person_json(person_json(spark, folder))
-    write_split(parsed, quarantine)
-    return spark.read.parquet(quarantine).filter(F.col("status") == "valid").select("name", "age")
+    return write_split(parse_person_json(person_json(spark, folder)), quarantine).select("name", "age")
+
+
+def parse_name_age(lines: DataFrame) -> DataFrame:
+    """Parse ``name, age`` lines: two fields, the second empty or a whole number; else a reason."""
+    fields = F.split("line", ",", -1)
+    name, text = F.get(fields, 0), F.trim(F.get(fields, 1))
+    age = whole_number_or_null(text)
+    reason = F.when(F.size(fields) != 2, "field_count").when((text != "") & age.isNull(), "age")
+    return lines.select("line", name.alias("name"), age.alias("age"), reason.alias("reason")).withColumn("ok", F.col("reason").isNull())
+
+
+def people_combined(spark: SparkSession, text_path: str, json_lines: DataFrame, quarantine: str | None = None) -> DataFrame:
+    """People from text files of ``name, age`` lines and from JSON records as one table of
+    ``name, age, source``, matching columns by name.
+
+    Invalid lines go to ``quarantine`` (a fresh folder by default) with their reason.
+    """
+    quarantine = quarantine or new_work_dir(spark, "people_combined")
+    sources = {
+        "text": write_split(parse_name_age(read_lines(spark, text_path)), f"{quarantine}/text"),
+        "json": write_split(parse_person_json(json_lines), f"{quarantine}/json"),
+    }
+    text, json = (conform(df, PERSON_RECORD).withColumn("source", F.lit(name)) for name, df in sources.items())
+    return text.unionByName(json)
 
 
 def age_changes(spark: SparkSession, folder: str) -> DataFrame:

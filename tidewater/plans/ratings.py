@@ -17,6 +17,7 @@ from tidewater.operators.aggregates import count_by_value, count_where
 from tidewater.operators.sketches import approx_distinct_per_key, approx_quantiles_per_key
 from tidewater.operators.transforms import ranked_counts, top_k
 from tidewater.session import new_work_dir, read_table
+from tidewater.sources.files import read_ratings
 from tidewater.sources.records import parse_rating_lines, valid, write_split
 from tidewater.sources.versioned import latest_snapshot, write_snapshot
 
@@ -40,8 +41,7 @@ def rating_lines_typed(spark: SparkSession, folder: str, out: str | None = None)
     (``line`` and ``reason``); the typed table is returned as read back.
     """
     out = out or new_work_dir(spark, "rating_lines_typed")
-    write_split(parse_rating_lines(rating_lines(spark, folder)), out)
-    return spark.read.parquet(out).filter(F.col("status") == "valid").select(*TYPED_COLUMNS)
+    return write_split(parse_rating_lines(rating_lines(spark, folder)), out).select(*TYPED_COLUMNS)
 
 
 def rating_quarantine(spark: SparkSession, out: str) -> DataFrame:
@@ -240,14 +240,13 @@ def ratings_als_fit(
     quarantine (``lines/``), the model (``model/``), the scored lines (``scored/``) and a
     one-row report with the training mean squared error (``report/``).
     """
-    from tidewater.models.recommend import fit_als, predict_pairs
-    from tidewater.models.trees import mean_squared_error, save_model
+    from tidewater.models.recommend import fit_als, predict_pairs, save_factorisation
+    from tidewater.models.trees import mean_squared_error
 
     out = out or new_work_dir(spark, "ratings_als_fit")
-    write_split(parse_rating_lines(rating_lines(spark, folder)), f"{out}/lines")
-    typed = spark.read.parquet(f"{out}/lines").filter(F.col("status") == "valid").select(*TYPED_COLUMNS)
+    typed = write_split(parse_rating_lines(rating_lines(spark, folder)), f"{out}/lines").select(*TYPED_COLUMNS)
     fact = fit_als(typed, rank=rank, max_iter=max_iter, reg=reg)
-    save_model(fact.model, f"{out}/model")
+    save_factorisation(fact, f"{out}/model")
     scored = predict_pairs(fact, typed.select("user_id", "item_id", "rating"))
     scored.write.mode("errorifexists").parquet(f"{out}/scored")
     result = spark.read.parquet(f"{out}/scored")
@@ -255,6 +254,65 @@ def ratings_als_fit(
     return result.select("user_id", "item_id", "rating", "prediction")
 
 
+def split_ratings(spark: SparkSession, folder: str, path: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Training and test ratings: lines whose ``md5("<seed>:<line>")`` bucket is below 80, and the rest.
+
+    The lines are parsed once into the new folder ``path``, since fitting reads them many times.
+    """
+    part = F.when(seeded_md5_bucket(seed, F.col("line"), 100) < 80, "train").otherwise("test")
+    rows = valid_rating_rows(spark, folder, keep_line=True).select("user_id", "item_id", "rating", part.alias("part"))
+    rows.write.partitionBy("part").parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    train, test = (stored.filter(F.col("part") == name).drop("part") for name in ("train", "test"))
+    return train, test
+
+
+def als_parameter_search(
+    spark: SparkSession, folder: str, ranks: tuple[int, ...] = (10, 15), regs: tuple[float, ...] = (0.01, 0.1), out: str | None = None
+) -> DataFrame:
+    """Held-out error of ALS for each rank and regularisation: ``rank, regularisation, scored, mse, chosen``.
+
+    The combination with the smallest error (ties: smaller rank, then larger regularisation) is
+    fitted again on all ratings and saved in ``<out>/model``.
+    """
+    from tidewater.models.recommend import fit_als, predict_pairs, save_factorisation
+    from tidewater.models.trees import mean_squared_error
+
+    out = out or new_work_dir(spark, "als_parameter_search")
+    train, test = split_ratings(spark, folder, f"{out}/ratings")
+    tried = []
+    for rank in ranks:
+        for reg in regs:
+            scored = predict_pairs(fit_als(train, rank=rank, reg=reg), test).filter(~F.isnan("prediction"))
+            error = mean_squared_error(scored, "rating", "prediction").first()
+            tried.append((rank, reg, error["n"], error["mse"]))
+    best = min(tried, key=lambda t: (t[3] is None, t[3] or 0.0, t[0], -t[1]))
+    save_factorisation(fit_als(train.unionByName(test), rank=best[0], reg=best[1]), f"{out}/model")
+    rows = [(*t, t == best) for t in tried]
+    return spark.createDataFrame(rows, "rank int, regularisation double, scored bigint, mse double, chosen boolean")
+
+
+def rating_file_predictions(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Fit ALS on text files of ``user,item,rating`` lines, save and load it, and set each rating beside
+    its predictions: ``user_id, item_id, rating, prediction_before, prediction_after``.
+
+    Under ``out`` (a fresh folder by default) the job leaves the typed lines and the quarantine
+    (``lines/``), the model, the scored lines and a one-row report of the mean squared error.
+    """
+    from tidewater.models.recommend import fit_als, load_factorisation, predict_pairs, save_factorisation
+    from tidewater.models.trees import mean_squared_error
+
+    out = out or new_work_dir(spark, "rating_file_predictions")
+    typed = write_split(read_ratings(spark, path, sep=",", timed=False), f"{out}/lines").select("user_id", "item_id", "rating")
+    fact = fit_als(typed)
+    save_factorisation(fact, f"{out}/model")
+    both = predict_pairs(load_factorisation(spark, f"{out}/model"), predict_pairs(fact, typed, "prediction_before"), "prediction_after")
+    both.select("user_id", "item_id", "rating", "prediction_before", "prediction_after").write.parquet(f"{out}/scored")
+    result = spark.read.parquet(f"{out}/scored")
+    mean_squared_error(result, "rating", "prediction_after").write.parquet(f"{out}/report")
+    return result
+
+
 def ratings_als_holdout(
     spark: SparkSession, folder: str, rank: int = 15, max_iter: int = 10, reg: float = 0.01, seed: int = 42
 ) -> DataFrame:
@@ -266,11 +324,7 @@ def ratings_als_holdout(
     """
     from tidewater.models.recommend import fit_als, predict_pairs
 
-    rows = valid_rating_rows(spark, folder, keep_line=True).withColumn(
-        "bucket", seeded_md5_bucket(seed, F.col("line"), 100)
-    )
-    train = rows.filter(F.col("bucket") < 80).select("user_id", "item_id", "rating")
-    test = rows.filter(F.col("bucket") >= 80).select("user_id", "item_id", "rating")
+    train, test = split_ratings(spark, folder, new_work_dir(spark, "ratings_als_holdout"), seed)
     fact = fit_als(train, rank=rank, max_iter=max_iter, reg=reg)
     scored = predict_pairs(fact, test).select(F.lit(False).alias("_train"), "rating", "prediction")
     marked = train.select(F.lit(True).alias("_train"), "rating", F.lit(None).cast("double").alias("prediction"))

@@ -155,31 +155,57 @@ GROUP BY doc_name, word
 """
 
 
-def text_lda_topics(
-    spark: SparkSession, folder: str, k: int = 3, max_iter: int = 20, size: int = VOCABULARY_SIZE, out: str | None = None
-) -> DataFrame:
-    """Three-topic EM topic model over per-document vocabulary counts.
+def fit_topics(spark: SparkSession, folder: str, out: str, k: int = 3, max_iter: int = 20, size: int = VOCABULARY_SIZE):
+    """Fit a topic model by expectation maximisation over per-document vocabulary counts.
 
-    Returns ``topic, term, weight, probability`` for every topic and vocabulary term.
-    Under ``out`` (a fresh folder by default) the job saves the model (``model/``) and a
-    one-row report with the vocabulary size (``report/``).
+    Leaves ``vocabulary/``, the documents' count vectors (``documents/``), ``model/`` and a one-row
+    ``report/`` with the vocabulary size in the new folder ``out``; returns the model.
     """
     from tidewater.models.clustering import size_partitions
-    from tidewater.models.topics import count_vectors, fit_lda, topic_term_weights
+    from tidewater.models.topics import fit_lda, read_count_vectors, write_count_vectors
     from tidewater.models.trees import save_model
 
-    out = out or new_work_dir(spark, "text_lda")
     lines = text_lines(spark, folder)
-    vocab = vocabulary(lines, size).cache()
+    vocabulary(lines, size).write.parquet(f"{out}/vocabulary")
+    vocab = spark.read.parquet(f"{out}/vocabulary")
     vocab_size = vocab.count()
     spark.createDataFrame([(vocab_size,)], "vocabulary_size bigint").write.parquet(f"{out}/report")
-    counts = term_counts(lines, vocab).persist()
+    write_count_vectors(term_counts(lines, vocab), vocab_size, f"{out}/documents")
+    vectors = read_count_vectors(spark, f"{out}/documents")
     # One graph edge per document and term: size the partitions by that count.
-    vectors = size_partitions(count_vectors(counts, vocab_size), counts.count(), DOC_TERMS_PER_PARTITION)
-    vectors = vectors.persist()  # the optimizer reads its input several times
+    edges = vectors.agg(F.sum("terms")).first()[0] or 0
+    vectors = size_partitions(vectors, edges, DOC_TERMS_PER_PARTITION).persist()  # read several times
     model = fit_lda(vectors, k=k, max_iter=max_iter)
+    vectors.unpersist()
     save_model(model, f"{out}/model")
-    result = topic_term_weights(model, vocab).checkpoint(eager=True)
-    for cached in (vectors, counts, vocab):
-        cached.unpersist()
-    return result
+    return model
+
+
+def text_lda_topics(
+    spark: SparkSession, folder: str, k: int = 3, max_iter: int = 20, size: int = VOCABULARY_SIZE, out: str | None = None
+) -> DataFrame:
+    """``topic, term, weight, probability`` for every topic and vocabulary term of the model that
+    :func:`fit_topics` leaves under ``out`` (a fresh folder by default)."""
+    from tidewater.models.topics import topic_term_weights
+
+    out = out or new_work_dir(spark, "text_lda")
+    model = fit_topics(spark, folder, out, k, max_iter, size)
+    return topic_term_weights(model, spark.read.parquet(f"{out}/vocabulary"))
+
+
+def text_document_topics(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The mix of topics in each document, by the topic model saved under ``out`` and loaded again:
+    ``doc_name, tokens, mix, main_topic`` (ties to the lowest topic).
+
+    ``tokens`` counts the document's vocabulary tokens; documents without any are left out.
+    """
+    from pyspark.ml.clustering import DistributedLDAModel
+
+    from tidewater.models.topics import document_mix, read_count_vectors
+
+    out = out or new_work_dir(spark, "text_document_topics")
+    fit_topics(spark, folder, out)
+    model = DistributedLDAModel.load(f"{out}/model").toLocal()
+    mixed = document_mix(model, read_count_vectors(spark, f"{out}/documents"))
+    main = F.array_position("mix", F.array_max("mix")) - 1
+    return mixed.select("doc_name", "tokens", "mix", main.cast("int").alias("main_topic"))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import derive_date_text, first_token, join_fields
 from tidewater.operators.sketches import approx_quantiles_per_key
 from tidewater.session import new_work_dir, read_table
-from tidewater.sources.files import write_csv
+from tidewater.sources.files import read_csv, write_csv
 from tidewater.sources.records import numeric_reading, parse_timed_rows
+from tidewater.sources.versioned import replace_table
 
 TIMED_COLUMNS = ("time", "device", "metric", "reading")
 
@@ -83,6 +84,18 @@ def timed_csv_transfer(spark: SparkSession, folder: str, target: str | None = No
     return out
 
 
+def load_csv_by_date(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
+    """Load device readings from CSV files with headers into ``table``, stored by text ``date`` so
+    that one day can be read alone.
+
+    The rows replace the table's earlier ones, also those of an earlier run.  Every column is text,
+    and empty text is null.  Returns the table as read back.
+    """
+    table = table or new_work_dir(spark, "timed_by_date")
+    texts = read_csv(spark, path).select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in TIMED_COLUMNS])
+    return replace_table(with_text_date(texts), table, "date")
+
+
 def timed_append_first_token(spark: SparkSession, folder: str) -> DataFrame:
     """Each row as a CSV ``line`` (nulls empty) followed by ``,`` and the first token of time."""
     rows = timed_rows(spark, folder)

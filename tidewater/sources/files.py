@@ -28,8 +28,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """CSV with a header line; every column is a string."""
-    return spark.read.option("header", header).option("inferSchema", False).csv(path)
+    """CSV files that each start with a header line; every column is a string.  A quote inside a
+    quoted field is doubled."""
+    return spark.read.option("header", header).option("inferSchema", False).option("escape", '"').csv(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -104,11 +105,12 @@ def write_libsvm(df: DataFrame, path: str, overwrite: bool = False) -> None:
     out.write.mode(write_mode(path, overwrite)).format("libsvm").save(path)
 
 
-def read_ratings(spark: SparkSession, path: str, sep: str = "::") -> DataFrame:
-    """Rating lines ``user<sep>item<sep>rating[<sep>ts]`` as typed rows (see the parser)."""
+def read_ratings(spark: SparkSession, path: str, sep: str = "::", timed: bool = True) -> DataFrame:
+    """Rating lines ``user<sep>item<sep>rating<sep>ts``, without ``ts`` when not ``timed``, as typed
+    rows (see the parser)."""
     from tidewater.sources.records import parse_rating_lines
 
-    return parse_rating_lines(read_lines(spark, path), sep=sep)
+    return parse_rating_lines(read_lines(spark, path), sep=sep, timed=timed)
 
 
 def read_pairs(spark: SparkSession, path: str) -> DataFrame:
@@ -129,7 +131,9 @@ def from_rows(spark: SparkSession, rows: Sequence, schema: StructType | str) ->
 def write_csv(df: DataFrame, path: str, header: bool = False, replace: bool = False) -> None:
     """Write CSV (headerless by default).  With ``replace`` the target's earlier contents are
     replaced, which is only allowed for a work folder created by this process."""
-    df.write.mode(write_mode(path, replace)).option("header", header).csv(path)
+    # By default Spark trims fields as it writes them.
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode(write_mode(path, replace)).options(header=header, escape='"', **spaces).csv(path)
 
 
 def write_lines(df: DataFrame, path: str, col: str = "line", replace: bool = False) -> None:

@@ -58,17 +58,19 @@ def quarantined(parsed: DataFrame, *cols: str) -> DataFrame:
     return parsed.filter(~F.col("ok")).select(*cols, "reason")
 
 
-def write_split(parsed: DataFrame, path: str, partitions: int | None = None) -> None:
+def write_split(parsed: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     """Write parsed rows once, partitioned into ``status=valid`` and ``status=quarantine``.
 
     One scan and one write produce both the typed table and the quarantine; readers prune
-    to the side they need through the partition column.
+    to the side they need through the partition column.  Returns the valid rows as read back,
+    which also works when no row was written.
     """
     status = F.when(F.col("ok"), F.lit("valid")).otherwise(F.lit("quarantine"))
     out = parsed.withColumn("status", status).drop("ok")
     if partitions:
         out = out.repartition(partitions)
     out.write.mode("errorifexists").partitionBy("status").parquet(path)
+    return parsed.sparkSession.read.schema(out.schema).parquet(path).filter(F.col("status") == "valid").drop("status", "reason")
 
 
 # ---------------------------------------------------------------- rating lines
@@ -83,14 +85,14 @@ _INT = "[+-]?[0-9]+"
 _DEC = "[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)"
 
 
-def rating_line_pattern(sep: str = "::") -> str:
-    """The anchored pattern of a well-shaped line: four space-padded fields separated by
-    ``sep`` (integer, integer, decimal, integer)."""
+def rating_line_pattern(sep: str = "::", timed: bool = True) -> str:
+    """The anchored pattern of a well-shaped line: space-padded fields separated by ``sep``
+    (integer, integer, decimal and, when ``timed``, integer)."""
     q = " *\\Q" + sep + "\\E *"
-    return f"^ *({_INT}){q}({_INT}){q}({_DEC}){q}({_INT}) *\\z"
+    return f"^ *({_INT}){q}({_INT}){q}({_DEC})" + (f"{q}({_INT})" if timed else "") + " *\\z"
 
 
-def rating_line_fast_pattern(sep: str = "::") -> str:
+def rating_line_fast_pattern(sep: str = "::", timed: bool = True) -> str:
     """A stricter pattern that accepts only valid lines: ids of at most 18 digits (so they
     fit in 64 bits), a rating written within [0.5, 5] and Unix seconds inside the valid
     range.  Nearly every valid line matches it, so one match decides the common case."""
@@ -98,17 +100,17 @@ def rating_line_fast_pattern(sep: str = "::") -> str:
     ident = "\\+?0*[0-9]{1,18}"
     rating = "\\+?0*(?:[1-4](?:\\.[0-9]*)?|5(?:\\.0*)?|\\.[5-9][0-9]*)"
     seconds = "(?:\\+?0*[0-9]{1,11}|-0*[0-9]{1,10})"
-    return f"^ *{ident}{q}{ident}{q}{rating}{q}{seconds} *\\z"
+    return f"^ *{ident}{q}{ident}{q}{rating}" + (f"{q}{seconds}" if timed else "") + " *\\z"
 
 
-def parse_rating_lines(lines: DataFrame, line: str = "line", sep: str = "::") -> DataFrame:
-    """Parse ``user::item::rating::ts`` lines.
+def parse_rating_lines(lines: DataFrame, line: str = "line", sep: str = "::", timed: bool = True) -> DataFrame:
+    """Parse ``user::item::rating::ts`` lines, or ``user::item::rating`` lines when not ``timed``.
 
     One trailing carriage return is dropped, the line is split on ``sep`` and every field is
     trimmed of spaces.  A line is valid with exactly four fields: integer user and item, a
-    decimal rating in [0.5, 5] and integer Unix seconds.  Returns ``line, user_id, item_id,
+    decimal rating in [0.5, 5] and integer Unix seconds (three without the last).  Returns ``line, user_id, item_id,
     rating, rated_at, reason``; ``rated_at`` is an absolute instant, independent of the
-    session time zone.
+    session time zone, and null when not ``timed``.
 
     A valid line is recognised by one anchored pattern (a stricter pattern first, which
     decides almost every valid line alone) and its fields are then cut by a literal split;
@@ -118,29 +120,25 @@ def parse_rating_lines(lines: DataFrame, line: str = "line", sep: str = "::") ->
     """
     src = F.col(line)
     body = _drop_one_trailing_cr(src)
-    shape = rating_line_pattern(sep)
+    shape = rating_line_pattern(sep, timed)
+    width = 4 if timed else 3
     # Once the pattern has accepted the line, its fields are cut by a literal split.
-    group = [F.trim(F.split_part(body, F.lit(sep), F.lit(i))) for i in range(1, 5)]
+    group = [F.trim(F.split_part(body, F.lit(sep), F.lit(i))) for i in range(1, width + 1)]
     user, item = group[0].try_cast("bigint"), group[1].try_cast("bigint")
-    rating, ts = group[2].try_cast("double"), group[3].try_cast("bigint")
-    ok = body.rlike(rating_line_fast_pattern(sep)) | (
-        body.rlike(shape)
-        & user.isNotNull()
-        & item.isNotNull()
-        & rating.between(0.5, 5.0)
-        & ts.between(MIN_UNIX_SECONDS, MAX_UNIX_SECONDS)
-    )
+    rating, ts = group[2].try_cast("double"), group[3].try_cast("bigint") if timed else F.lit(None).cast("bigint")
+    in_range = ts.between(MIN_UNIX_SECONDS, MAX_UNIX_SECONDS)
+    usable = user.isNotNull() & item.isNotNull() & rating.between(0.5, 5.0)
+    ok = body.rlike(rating_line_fast_pattern(sep, timed)) | (body.rlike(shape) & (usable & in_range if timed else usable))
     # Field-by-field diagnosis, evaluated only for rejected lines.
     fields = F.split(body, "\\Q" + sep + "\\E", -1)
-    f = [F.trim(F.get(fields, i)) for i in range(4)]
+    f = [F.trim(F.get(fields, i)) for i in range(3)]
     f_user = integer_or_null(f[0], INTEGER_PATTERN)
     f_item = integer_or_null(f[1], INTEGER_PATTERN)
     f_rating = decimal_or_null(f[2], DECIMAL_PATTERN)
-    f_ts = integer_or_null(f[3], INTEGER_PATTERN)
     reason = (
         F.when(ok, F.lit(None).cast("string"))
         .when(body == "", F.lit("empty"))
-        .when(F.size(fields) != 4, F.lit("field_count"))
+        .when(F.size(fields) != width, F.lit("field_count"))
         .when(f_user.isNull(), F.lit("user"))
         .when(f_item.isNull(), F.lit("item"))
         .when(f_rating.isNull(), F.lit("rating"))
@@ -152,7 +150,7 @@ def parse_rating_lines(lines: DataFrame, line: str = "line", sep: str = "::") ->
         user.alias("user_id"),
         item.alias("item_id"),
         rating.alias("rating"),
-        F.when(ts.between(MIN_UNIX_SECONDS, MAX_UNIX_SECONDS), F.timestamp_seconds(ts)).alias("rated_at"),
+        F.when(in_range, F.timestamp_seconds(ts)).alias("rated_at"),
         ok.alias("ok"),
         reason.alias("reason"),
     )

@@ -10,6 +10,7 @@ any other is, whatever its id, so late batches count and retries do no harm.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _PREFIX = "snapshot="
 _MERGED = "_merged_batches"
@@ -62,13 +63,29 @@ def merged_batches(spark: SparkSession, path: str) -> set[int]:
     return set(map(int, text.split()))
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest complete snapshot, or None for a table with none yet."""
+def latest_snapshot(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The newest complete snapshot, or None for a table with none yet.
+
+    ``schema`` keeps the types of partition columns, which are guessed from their text otherwise.
+    """
     complete = _snapshots(spark, path)[1]
-    return spark.read.parquet(f"{path}/{_PREFIX}{complete[-1]}") if complete else None
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{path}/{_PREFIX}{complete[-1]}") if complete else None
+
+
+def replace_table(df: DataFrame, path: str, partition_by: str) -> DataFrame:
+    """Make the rows of ``df`` the current table at ``path``, stored by ``partition_by``, and return it.
+
+    Earlier snapshots, also those of other runs, stay as they are; readers take the newest.
+    """
+    spark = df.sparkSession
+    # Rows of one value lie together, but a frequent value is split over several tasks.
+    together = df.hint("rebalance", partition_by)
+    write_snapshot(together, path, max(merged_batches(spark, path), default=0) + 1, partition_by)
+    return latest_snapshot(spark, path, df.schema)
 
 
-def write_snapshot(df: DataFrame, path: str, batch_id: int) -> bool:
+def write_snapshot(df: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> bool:
     """Write ``df``, which has batch ``batch_id`` merged in, as the next snapshot; returns False
     (and writes nothing) when that batch was merged before."""
     spark = df.sparkSession
@@ -76,7 +93,7 @@ def write_snapshot(df: DataFrame, path: str, batch_id: int) -> bool:
     if batch_id in merged:
         return False
     number = max(_snapshots(spark, path)[0], default=0) + 1
-    df.write.mode("errorifexists").parquet(f"{path}/{_PREFIX}{number}")
+    df.write.mode("errorifexists").partitionBy(*[partition_by] if partition_by else []).parquet(f"{path}/{_PREFIX}{number}")
     fs, p = _fs(spark, f"{path}/{_PREFIX}{number}/{_MERGED}")
     out = fs.create(p, False)
     out.write(bytearray("\n".join(map(str, sorted(merged | {batch_id}))).encode()))

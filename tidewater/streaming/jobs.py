@@ -16,14 +16,19 @@ returns the resulting table; ``run`` folders default to a fresh folder of this r
 
 from __future__ import annotations
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import space_tokens
 from tidewater.operators.linkage import linkage_score, totals_to_rates
+from tidewater.models.trees import fit_forest_classifier, majority_vote, save_model
+from tidewater.plans.measurements import present_or_zero
 from tidewater.plans.ratings import VALID_RATINGS_SQL
 from tidewater.session import new_work_dir
-from tidewater.sources.records import parse_pair_lines, parse_rating_lines, parse_timed_rows
+from tidewater.sources.files import read_class_examples
+from tidewater.sources.records import SPECIES_INDEX, features_present, parse_pair_lines, parse_rating_lines, parse_timed_rows
+from tidewater.sources.versioned import path_exists
 from tidewater.streaming.sinks import BatchLog, latest_rows, read_stream_table
 
 RATING_SCHEMA = "line string"
@@ -32,6 +37,8 @@ TEXT_SCHEMA = "doc_name string, line_no int, line string"
 CELL_SCHEMA = "row_key string, family string, qualifier string, value string, version bigint"
 TIMED_SCHEMA = "time string, device string, metric string, reading string"
 
+MEASUREMENT_SCHEMA = "sample_id bigint, plot string, x1 double, x2 double, x3 double, x4 double, species string, target double"
+
 RATING_LATENESS = "7 days"
 TIMED_LATENESS = "3 days"
 
@@ -169,6 +176,29 @@ def pair_stream_threshold_counts(
     return totals_to_rates(totals)
 
 
+# ------------------------------------------------------------------ measurements
+
+
+def species_stream_scores(
+    spark: SparkSession, folder: str, examples: str, run: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Name the species of measurements that arrive as a stream: ``sample_id, species, predicted``.
+
+    A forest is fitted once on text files of ``x1,x2,x3,x4,species`` lines and saved in ``run``; each
+    start, the first included, loads it from there.  A row with a missing feature gets no name."""
+    run = run or new_work_dir(spark, "species_stream_scores")
+    names = list(SPECIES_INDEX)
+    if not path_exists(spark, f"{run}/model/metadata/_SUCCESS"):
+        save_model(fit_forest_classifier(read_class_examples(spark, examples, names)), f"{run}/model")
+    model = RandomForestClassificationModel.load(f"{run}/model")
+    stream = read_stream_table(spark, folder, "measurements", MEASUREMENT_SCHEMA, max_files)
+    scored = majority_vote(model, stream.withColumn("features", present_or_zero()))
+    name = F.when(features_present(), F.array(*map(F.lit, names))[F.col("prediction").cast("int")])
+    named = scored.select("sample_id", "species", name.alias("predicted"))
+    _run(named.writeStream.format("parquet").option("path", f"{run}/table").outputMode("append"), f"{run}/checkpoint")
+    return spark.read.schema(named.schema).parquet(f"{run}/table")
+
+
 # ------------------------------------------------------------------ text
 
 
