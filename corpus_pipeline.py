@@ -18,13 +18,16 @@ from tidewater.session import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects; those without an id stay."""
     rejected = quality.judge(docs, read_table(spark, folder, "labels")).filter("NOT keep").select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group with similar 5-word shingles."""
+    """Keep the document with the smallest id of each group with similar 5-word shingles.
+
+    Rows that share an id count as one document and stay or go together; those without one stay.
+    """
     groups = set_join.similar_sets(docs, width=5, percent=80)
     others = groups.filter("doc_id <> component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)

@@ -28,6 +28,8 @@ PLACES = 128
 WIDTH = 5
 # 25 bands of 5 places: at a similarity of 0.8 a pair agrees in one with a chance of 0.9999.
 BAND = 5
+# Stands for a null key where rows are ordered by key.
+_NO_KEY = -(1 << 63)
 
 _FACTORS, _SHIFTS = seeds(PLACES, salt=1) | np.uint64(1), seeds(PLACES, salt=2)
 
@@ -103,20 +105,23 @@ def beside_next(documents: DataFrame, text: str = "text", key: str = "doc_id", w
     The next document has the next smaller integer key; after the smallest comes the largest.  In
     the edited version the last half of the characters (rounded down) is replaced by as many from
     the start of the next text, or all if it has fewer.  Returns ``<key>, n_chars, edited_sha256,
-    fingerprint, edited_fingerprint, near_edited, near_next``.
+    fingerprint, edited_fingerprint, near_edited, near_next``.  Null keys are smaller than all
+    others; rows that share a key follow each other in any order.
 
     Ranges of keys are processed side by side.  The first row of a range is also sent to the
     range above it, whose last row needs it, so each text is shuffled once.
     """
+    key_type = documents.schema[key].dataType
+    documents = documents.select(documents[text].alias("text"), F.coalesce(documents[key].cast("long"), F.lit(_NO_KEY)).alias("key"))
     blocks = shuffle_partitions(documents.sparkSession)
     shares = [i / blocks for i in range(1, blocks)] or [0.5]
-    found = documents.agg(F.percentile_approx(key, shares, 10_000)).first()[0]
+    found = documents.agg(F.percentile_approx("key", shares, 10_000)).first()[0]
     if not found:  # no rows
         found = [0]
     bounds = np.unique(np.array(found, np.int64))
     block_of = F.pandas_udf(lambda keys: pd.Series(np.searchsorted(bounds, keys.to_numpy()).astype(np.int32)), "int")
     # One row per range: its largest key, which follows the last row of the next range with rows.
-    tops = sorted((r[0], r[1]) for r in documents.select(F.col(key).alias("key")).groupBy(block_of("key").alias("block")).agg(F.max("key")).collect())
+    tops = sorted((r[0], r[1]) for r in documents.groupBy(block_of("key").alias("block")).agg(F.max("key")).collect())
     guests = {top: tops[(i + 1) % len(tops)][0] for i, (_, top) in enumerate(tops)}
 
     @F.pandas_udf("array<int>")
@@ -149,9 +154,10 @@ def beside_next(documents: DataFrame, text: str = "text", key: str = "doc_id", w
                 ]
                 yield pa.RecordBatch.from_arrays(columns, [key, "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
-    sent = documents.select(documents[text].alias("text"), documents[key].alias("key")).select("text", "key", F.posexplode(goes_to("key")).alias("copy", "block"))
+    sent = documents.select("text", "key", F.posexplode(goes_to("key")).alias("copy", "block"))
     dealt = sent.select("text", "key", "block", (F.col("copy") > 0).alias("guest")).repartition(blocks, "block")
-    schema = T.StructType([T.StructField(key, documents.schema[key].dataType)])
+    schema = T.StructType([T.StructField(key, T.LongType())])
     for name, kind in (("n_chars", "long"), *((c, "string") for c in ("edited_sha256", "fingerprint", "edited_fingerprint")), ("near_edited", "double"), ("near_next", "double")):
         schema = schema.add(name, kind)
-    return dealt.sortWithinPartitions("block", "guest", F.desc("key")).mapInArrow(run, schema)
+    compared = dealt.sortWithinPartitions("block", "guest", F.desc("key")).mapInArrow(run, schema)
+    return compared.withColumn(key, F.nullif(F.col(key), F.lit(_NO_KEY)).cast(key_type))

@@ -108,15 +108,16 @@ def _matrix(table: pa.Table, column: str) -> np.ndarray:
 def _usable(table: DataFrame, key: str, vector: str) -> DataFrame:
     rows = table.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return rows.filter(finite & F.exists("vector", lambda x: x != 0))
+    return rows.filter(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``k`` nearest vectors of each query by Euclidean distance, as far as the search finds them.
 
     Both tables have an integer ``key`` and an array ``vector`` of one common length.  Vectors that
-    are null, all zero, or hold a null or non-finite component take no part, on either side.  A
-    query's own key is no neighbour.  Returns ``query_id, rank, <key>, score``: ranks from 1, the
+    are null, all zero, or hold a null or non-finite component take no part, on either side, nor do
+    rows without a key.  A query's own key is no neighbour.  A key that repeats among the queries is
+    asked once, with the smallest of its vectors; among ``vectors`` each row counts.  Returns ``query_id, rank, <key>, score``: ranks from 1, the
     nearest first, equal distances by smaller key.  Of equal vectors only the ``k + 1`` smallest
     keys can be among the nearest, so the others are left out of the index.
     """
@@ -166,7 +167,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec
         return pa.table({"query_id": np.concatenate(owners), "id": np.concatenate(ids), "score": np.concatenate(scores)})
 
     indexed = settled(vectors.mapInArrow(cells_of, "id long, vector array<double>, cell int"), "cells")
-    asked = _usable(queries, key, vector).mapInArrow(cells_of, "id long, vector array<double>, cell int")
+    asked = _usable(queries, key, vector).groupBy("id").agg(F.min("vector").alias("vector"))
+    asked = asked.mapInArrow(cells_of, "id long, vector array<double>, cell int")
     asked = settled(asked.withColumn("bound", F.lit(float("inf"))), "queries")
     slices = max(1, -(-asked.count() // QUERY_ROWS))
     by = ["cell", "slice"]

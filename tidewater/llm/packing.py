@@ -96,7 +96,12 @@ def improve(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[l
 
     def exchange(to: int) -> bool:
         own, gap = bins[to], free[to]
-        gives = [(), *((i,) for i in own), *((i, j) for k, i in enumerate(own) for j in own[:k])]
+        # Pieces of one length are alike: two of each are enough to choose from.
+        alike: dict[int, list[int]] = defaultdict(list)
+        for i in own:
+            alike[size[i]].append(i)
+        some = [i for same in alike.values() for i in same[:2]]
+        gives = [(), *((i,) for i in some), *((i, j) for k, i in enumerate(some) for j in some[:k])]
         for given in gives:
             wanted = gap + sum(size[i] for i in given)
             if wanted <= capacity and (other := donor(wanted, to)) is not None:

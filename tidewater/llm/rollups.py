@@ -3,8 +3,8 @@
 Totals by source, language and tokenizer version are sums, so a batch of changes needs only its
 own rows: an inserted document counts +1, a deleted one -1, and a revised one as its old version
 deleted and its new one inserted.  Each batch is summed and written once under its id.  The id is
-claimed by creating a file that must not exist yet, so of several attempts exactly one counts,
-whichever executor or driver failed before.
+claimed by renaming a finished file to a name that must not exist yet, so of several attempts
+exactly one counts, whichever executor or driver failed before.
 """
 
 from __future__ import annotations
@@ -81,15 +81,21 @@ class TokenCounts:
         sums = changes.groupBy(*GROUP).agg(F.sum("sign").cast("long").alias("documents"), *signed)
         attempt = uuid.uuid4().hex
         sums.write.parquet(f"{self.path}/attempts/{attempt}")
+        files, claim = self._files("claims", attempt)
+        out = files.create(claim, False)
+        out.write(bytearray(f"{attempt}\n".encode()))
+        out.close()
         files, where = self._files("commits", batch)
+        files.mkdirs(where.getParent())
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        context = hadoop.FileContext.getFileContext(where.toUri(), self.spark._jsc.hadoopConfiguration())
+        keep_target = self.spark._sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
         try:
-            out = files.create(where, False)
+            context.rename(claim, where, keep_target)
         except Exception:
             if self.committed(batch):  # another attempt was faster
                 return False
             raise
-        out.write(bytearray(f"{attempt}\n".encode()))
-        out.close()
         return True
 
     def totals(self) -> DataFrame:

@@ -128,10 +128,13 @@ def _limits(counts: dict) -> dict[int, float]:
 def redact(documents: DataFrame, text: str = "text", key: str = "doc_id", mask: str = "[secret]") -> DataFrame:
     """Replace every secret in ``text`` by ``mask``; other columns and rows stay as they are.
 
-    Spans that overlap are replaced once.  Keys should be unique.
+    Spans that overlap are replaced once.  Keys may be null or repeat.
     """
-    found = find_secrets(documents, text, key).filter(F.size("spans") > 0).select(F.col(key).alias("_key"), F.col("spans").alias("_spans"))
-    whole = F.col(text)
+    # A row's spans are found again by its key and text, so rows that share a key are told apart.
+    row = F.struct(documents[key].alias("key"), F.xxhash64(documents[text]).alias("text"))
+    found = find_secrets(documents.select(row.alias("row"), documents[text].alias("text")), "text", "row")
+    found = found.filter(F.size("spans") > 0).dropDuplicates(["row"])
+    whole, spans = documents[text], found["spans"]
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def cut(state: Column, span: Column) -> Column:
@@ -139,6 +142,6 @@ def redact(documents: DataFrame, text: str = "text", key: str = "doc_id", mask:
         new = F.when(span["start"] >= state["at"], F.concat(state["text"], before)).otherwise(state["text"])
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), new.alias("text"))
 
-    clean = F.aggregate("_spans", start, cut, lambda s: F.concat(s["text"], F.substr(whole, s["at"] + 1, F.length(whole))))
-    joined = documents.join(found.dropDuplicates(["_key"]), F.col(key) == F.col("_key"), "left")
-    return joined.withColumn(text, F.when(F.col("_spans").isNull(), whole).otherwise(clean)).select(*documents.columns)
+    clean = F.aggregate(spans, start, cut, lambda s: F.concat(s["text"], F.substr(whole, s["at"] + 1, F.length(whole))))
+    masked = F.when(spans.isNull(), whole).otherwise(clean).alias(text)
+    return documents.join(found, row == found["row"], "left").select(*[masked if c == text else documents[c] for c in documents.columns])
