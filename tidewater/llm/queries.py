@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import byte_bpe, licences, minhash, neighbours, packing, quality, rollups, secrets, set_join, token_files
+from tidewater.llm.tables import settled
 from tidewater.llm.word_tokens import default_tokenizer
 from tidewater.session import new_work_dir, read_table
 
@@ -31,9 +32,11 @@ def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None
     """
     documents, path = read_table(spark, folder, "documents"), _tokenizer(tokenizers, WORD_TOKENIZER)
     store = rollups.TokenCounts(spark, new_work_dir(spark, "token_counts"))
-    store.commit("received", rollups.counted(documents, path))
+    counts = settled(rollups.counted(documents, path), "counted")
+    store.commit("received", counts)
     toxic = read_table(spark, folder, "labels").filter("toxic = 1").select("doc_id")
-    store.commit("withdrawn", rollups.counted(documents.join(toxic, "doc_id", "left_semi"), path, sign=-1))
+    # The counts of a document are joined, not its text, which would have to be shuffled.
+    store.commit("withdrawn", counts.join(toxic, "doc_id", "left_semi").withColumn("sign", -F.col("sign")))
     return store.totals()
 
 
