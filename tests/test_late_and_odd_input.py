@@ -65,6 +65,13 @@ def test_inventory_skips_underscore_names_at_any_depth(spark, tmp_path):
     assert found == {"a.txt", "b/e_f.txt"}
 
 
+def test_json_object_that_repeats_a_key_is_a_record(spark):
+    lines = ['{"name":"a","age":1,"age":2}', '{"city":"x","city":"y","name":"b"}', '{"name":"a","name":"b"} trailing', '{"name":"a","name":"b"']
+    table = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [(r.name, r.age, r.ok) for r in parse_person_json(table).collect()]
+    assert got == [("a", 2, True), ("b", None, True), (None, None, False), (None, None, False)]
+
+
 def test_json_line_holds_one_object_only(spark):
     lines = ['{"name":"a","age":1}', ' {"name":"b"} ', '{"name":"a"} trailing', '{"name":"a"} {"name":"b"}', '{"name":"a"},{"name":"b"}', "[1]", ""]
     table = spark.createDataFrame([(x,) for x in lines], "line string")

@@ -271,7 +271,11 @@ def parse_person_json(lines: DataFrame, line: str = "line") -> DataFrame:
     quoted number, a fraction or null gives null).  Other keys are ignored.  Empty and
     malformed lines get a reason instead.
     """
-    staged = lines.select(F.col(line).alias("line"), F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit("]"))).alias("_docs"))
+    listed = F.concat(F.lit("["), F.col(line), F.lit("]"))
+    # try_parse_json rejects objects that repeat a key; from_json reads them, the last value counts.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    repeated = F.to_variant_object(F.from_json(listed, "array<struct<name variant, age variant>>", strict))
+    staged = lines.select(F.col(line).alias("line"), F.coalesce(F.try_parse_json(listed), repeated).alias("_docs"))
     # Text after an object spoils the list around it, and a second object makes it longer.
     single = F.try_variant_get("_docs", "$[1]", "variant").isNull()
     doc_c = F.when(single, F.try_variant_get("_docs", "$[0]", "variant"))
