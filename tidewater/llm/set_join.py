@@ -6,7 +6,8 @@ rare n-grams first, so that passages which many documents share do not bring the
 
 Documents with the same prefix, size and outline are collapsed into one group.  Groups that share
 an n-gram of their prefixes are compared by size and by outline (a bitmap whose differences never
-exceed those of the sets), and pairs that pass bring their groups into one cluster.  Then the
+exceed those of the sets), and pairs that pass bring their groups into one cluster.  An n-gram under
+which many groups meet is split into cells, so that many tasks share a large family.  Then the
 members of each cluster are expanded and their whole sets compared.  No step drops a true link.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.llm.arrays import list_array, mix, text_chunks, text_shingles
+from tidewater.llm.arrays import list_array, text_chunks, text_shingles
 from tidewater.llm.shingle_sets import link_sets, set_digest, smallest_linked, whole_groups, with_components
 from tidewater.llm.tables import settled
 from tidewater.operators.components import connected_components
@@ -32,6 +33,8 @@ COMMON_ABOVE = 50
 COMMON_KEPT = 1_000_000
 # Groups that meet under one n-gram in one task; more are split over several.
 PAGE_GROUPS = 2000
+# Cells in which prefix n-grams are counted first; only those in full cells are counted one by one.
+COUNT_CELLS = 1 << 20
 
 
 def _prefix(n: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -75,26 +78,15 @@ def outline(hashes: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
-def _buckets(prefix: np.ndarray, counts: np.ndarray, name: bytes) -> np.ndarray:
-    """Where a group meets others: under each n-gram of its prefix, or cells of it if that is frequent."""
-    pages = -(-counts // PAGE_GROUPS)
-    out = [prefix[pages <= 1]]
-    for shingle, n in zip(prefix[pages > 1], pages[pages > 1].astype(np.uint64), strict=True):
-        page = np.uint64(int.from_bytes(name[:8], "little")) % n
-        other = np.arange(n, dtype=np.uint64)
-        out.append(mix(shingle + np.uint64(1) + np.minimum(page, other) * n + np.maximum(page, other)))
-    return np.concatenate(out)
-
-
 def outlines(documents: DataFrame, width: int, percent: int, text: str, key: str) -> DataFrame:
-    """Per document: ``<key>, n_shingles, set_id, group_key, buckets, outline``."""
+    """Per document: ``<key>, n_shingles, set_id, group_key, prefix, outline``."""
     shared = documents.sparkSession.sparkContext.broadcast(common_shingles(documents, width, percent, text))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, frequency = shared.value
         for batch in batches:
             for first, last, sets in _sets(batch.column(0), width):
-                names, groups, maps, buckets = [], [], [], []
+                names, groups, maps, prefixes = [], [], [], []
                 for s in sets:
                     counts = np.zeros(len(s), np.int64)
                     if len(common):
@@ -104,35 +96,59 @@ def outlines(documents: DataFrame, width: int, percent: int, text: str, key: str
                     maps.append(outline(s))
                     names.append(set_digest(s))
                     groups.append(set_digest(np.concatenate([[np.uint64(len(s))], s[order], np.frombuffer(maps[-1], np.uint64)])))
-                    buckets.append(_buckets(s[order], counts[order], groups[-1]))
-                lengths = np.concatenate([[0], np.cumsum([len(b) for b in buckets])])
+                    prefixes.append(s[order])
+                lengths = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])])
                 columns = [
                     batch.column(1).slice(first, last - first),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(names, pa.binary()),
                     pa.array(groups, pa.binary()),
-                    list_array(np.concatenate(buckets).view(np.int64), lengths),
+                    list_array(np.concatenate(prefixes).view(np.int64), lengths),
                     pa.array(maps, pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, [key, "n_shingles", "set_id", "group_key", "buckets", "outline"])
+                yield pa.RecordBatch.from_arrays(columns, [key, "n_shingles", "set_id", "group_key", "prefix", "outline"])
 
     own = documents.select(documents[text], documents[key])
     fields = [
         T.StructField("n_shingles", T.LongType()),
         T.StructField("set_id", T.BinaryType()),
         T.StructField("group_key", T.BinaryType()),
-        T.StructField("buckets", T.ArrayType(T.LongType(), False)),
+        T.StructField("prefix", T.ArrayType(T.LongType(), False)),
         T.StructField("outline", T.BinaryType()),
     ]
     return own.mapInArrow(run, T.StructType([own.schema[1], *fields]))
 
 
-def possible_pairs(bucket: np.ndarray, sizes: np.ndarray, maps: list[bytes], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows in one bucket whose sizes and outlines allow a link; rows are sorted by bucket."""
+def crowded_shingles(drawn: DataFrame) -> DataFrame:
+    """``shingle, pages`` for the n-grams that are in the prefixes of more than PAGE_GROUPS groups."""
+    entries = drawn.select("group_key", F.explode("prefix").alias("shingle")).withColumn("cell", F.pmod("shingle", F.lit(COUNT_CELLS)).cast("int"))
+    full = entries.groupBy("cell").count().filter(F.col("count") > PAGE_GROUPS).select("cell")
+    met = entries.join(F.broadcast(full), "cell", "left_semi").select("shingle", "group_key").distinct()
+    counts = met.groupBy("shingle").count().filter(F.col("count") > PAGE_GROUPS)
+    return counts.select("shingle", F.ceil(F.col("count") / PAGE_GROUPS).cast("int").alias("pages"))
+
+
+def meeting_places(groups: DataFrame, crowded: DataFrame) -> DataFrame:
+    """``group, bucket``: where groups meet others, under each n-gram of their prefixes.
+
+    The groups under a crowded n-gram are dealt to pages, and every two pages meet in a bucket.
+    """
+    entries = groups.select("group", F.explode("prefix").alias("shingle")).join(crowded, "shingle", "left")
+    page = F.pmod(F.xxhash64("group"), F.col("pages")).cast("int")
+    cells = F.transform(F.sequence(F.lit(0), F.col("pages") - 1), lambda p: F.xxhash64("shingle", F.least(p, page), F.greatest(p, page)))
+    return entries.select("group", F.explode(F.when(F.col("pages").isNull(), F.array("shingle")).otherwise(cells)).alias("bucket"))
+
+
+def joined_rows(bucket: np.ndarray, sizes: np.ndarray, maps: list[bytes], percent: int) -> np.ndarray:
+    """For each row the first one it hangs together with by pairs in one bucket that may link.
+
+    Sizes and outlines tell which pairs may.  Rows are sorted by bucket.  Pairs that already hang
+    together are not compared, and only those one step apart are held at a time.
+    """
     words = np.array([len(m) // 8 for m in maps])
     at = np.cumsum(words) - words
     bits = np.frombuffer(b"".join(maps), np.uint64)
-    left, right = [], []
+    label = np.arange(len(bucket))
     first = np.arange(len(bucket))
     step = 0
     while True:
@@ -140,11 +156,13 @@ def possible_pairs(bucket: np.ndarray, sizes: np.ndarray, maps: list[bytes], per
         first = first[first + step < len(bucket)]
         first = first[bucket[first] == bucket[first + step]]
         if not len(first):
-            break
-        small, large = first, first + step
+            return label
+        small = first[label[first] != label[first + step]]
+        large = small + step
         near = 100 * np.minimum(sizes[small], sizes[large]) >= percent * np.maximum(sizes[small], sizes[large])
         small, large = small[near], large[near]
         small, large = np.where(words[small] <= words[large], small, large), np.where(words[small] <= words[large], large, small)
+        left, right = [np.arange(len(bucket))], [label]
         for n in np.unique(words[small]):
             own = words[small] == n
             a, b = small[own], large[own]
@@ -156,8 +174,8 @@ def possible_pairs(bucket: np.ndarray, sizes: np.ndarray, maps: list[bytes], per
             may = differ * (100 + percent) <= (100 - percent) * (sizes[a] + sizes[b])
             left.append(a[may])
             right.append(b[may])
-    none = np.zeros(0, np.int64)
-    return np.concatenate([none, *left]), np.concatenate([none, *right])
+        if sum(map(len, left)) > len(bucket):
+            label = smallest_linked(len(bucket), np.concatenate(left), np.concatenate(right))
 
 
 def similar_sets(documents: DataFrame, width: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -176,16 +194,17 @@ def similar_sets(documents: DataFrame, width: int = 5, percent: int = 80, text:
         raise ValueError("percent must be 50 to 100")
     drawn = settled(outlines(documents, width, percent, text, key), "outlines")
     full = drawn.filter("n_shingles > 0")
-    groups = full.groupBy("group_key").agg(F.min(key).alias("group"), *[F.first(c).alias(c) for c in ("n_shingles", "outline", "buckets")])
+    groups = full.groupBy("group_key").agg(F.min(key).alias("group"), *[F.first(c).alias(c) for c in ("n_shingles", "outline", "prefix")])
 
-    met = groups.select("group", F.explode("buckets").alias("bucket"))
-    met = met.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).filter("n > 1")
+    crowded = settled(crowded_shingles(full), "crowded")
+    if crowded.count() <= COMMON_KEPT:
+        crowded = F.broadcast(crowded)
+    met = meeting_places(groups, crowded).withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).filter("n > 1")
     rows = met.select("bucket", "group").join(groups.select("group", "n_shingles", "outline"), "group").select("bucket", "group", "n_shingles", "outline")
 
     def filter_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, 1):
-            a, b = possible_pairs(table["bucket"].to_numpy(), table["n_shingles"].to_numpy(), table["outline"].to_pylist(), percent)
-            least = smallest_linked(len(table), a, b)
+            least = joined_rows(table["bucket"].to_numpy(), table["n_shingles"].to_numpy(), table["outline"].to_pylist(), percent)
             own = np.flatnonzero(least != np.arange(len(least)))
             found = [table["group"].take(pa.array(x)).combine_chunks() for x in (own, least[own])]
             yield pa.RecordBatch.from_arrays(found, ["a", "b"])
