@@ -6,14 +6,17 @@ alphabet, and three statistics measure how far the run is from uniform random sy
 chi-square of symbol counts, the number of runs above and below the alphabet's middle, and the
 correlation of neighbouring symbols.  Their sum is small for random strings.
 
-How small it must be is set for each encoding and length by false discovery control.  Runs of
-letters in one case are ordinary words; the share of them below a limit estimates the share of
-ordinary candidates below it.  The limit is the highest at which at most one find in a hundred is
-expected to be false, so short strings, which can look random by chance, must look it more.
+Candidates that pass get a p-value of their own: how likely an ordinary string (words, names, dates,
+paths) is to look at least as random.  It is at most the chance of the string under a simple model of
+ordinary strings over that under uniform random symbols, so it falls with every symbol of a key.
+False discovery control over the p-values of all documents then keeps the share of false finds low;
+a few keys among many ordinary strings are found, if they are long enough to tell.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +31,17 @@ HEX = r"[0-9a-f]{32,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 
 FALSE_SHARE = 0.01
-# Limits tried for the sum of the three squared deviations; random strings stay below the highest
-# with a chance of 0.999.
-LIMITS = (2.0, 4.0, 6.0, 8.0, 11.0, 16.3)
+# Random strings stay below this sum of the three squared deviations with a chance of 0.999.
+RANDOM_BELOW = 16.3
+# More bits of evidence than this count as this many.
+MOST_BITS = 200
 HEX_DIGITS = "0123456789abcdef"
 BASE36 = "0123456789abcdefghijklmnopqrstuvwxyz"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+# Ordinary strings: how often a lower-case letter, capital, digit or sign is followed by each of them,
+# and how often each letter occurs in a hundred; a fifth of the letters is taken as evenly spread.
+FOLLOWS = ((0.80, 0.05, 0.03, 0.12), (0.45, 0.40, 0.05, 0.10), (0.06, 0.04, 0.70, 0.20), (0.60, 0.15, 0.20, 0.05))
+LETTERS = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.2, 0.8, 4.0, 2.4, 6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 1.0, 2.4, 0.2, 2.0, 0.1)
 
 # Ordered as spans are listed.
 _SPAN = "struct<start:int,kind:int,end:int,value:string>"
@@ -75,10 +83,20 @@ def _deviation(value: Column) -> Column:
     return uneven * uneven + runs * runs + serial * serial
 
 
-def _group(value: Column) -> Column:
-    """Encoding and length class of a candidate."""
-    encoding = F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 0).when(value.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), 1).otherwise(2)
-    return encoding * 10 + F.least(F.lit(9), F.floor(F.length(value) / 8)).cast("int")
+def _evidence(value: Column) -> Column:
+    """Whole bits by which uniform random symbols explain a string better than the model of ordinary ones."""
+    plain = F.regexp_replace(F.translate(value, "-_", "+/"), "=+$", "")
+    size = F.when(plain.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16.0).when(plain.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), 36.0).otherwise(64.0)
+    letters = [-math.log2(0.8 * x / sum(LETTERS) + 0.2 / 26) for x in LETTERS]
+    symbols = F.array(*[F.lit(x) for x in [*letters, *letters, *[math.log2(10)] * 10, 1.0, 1.0]])
+    follows = F.array(*[F.lit(-math.log2(x)) for row in FOLLOWS for x in row])
+    places = F.transform(F.filter(F.split(plain, ""), lambda c: c != ""), lambda c: F.instr(F.lit(BASE64), c))
+    kinds = F.transform(places, lambda p: F.when(p > 62, 3).when(p > 52, 2).when(p > 26, 0).otherwise(1))
+    moves = F.zip_with(F.slice(kinds, F.lit(1), F.size(kinds) - 1), F.slice(kinds, F.lit(2), F.size(kinds) - 1), lambda a, b: F.element_at(follows, 4 * a + b + 1))
+    ordinary = F.aggregate(F.concat(moves, F.transform(places, lambda p: F.element_at(symbols, p))), F.lit(2.0), lambda s, x: s + x)
+    # A random string may be in any of five encodings: three, two of them in either case.
+    bits = ordinary - F.length(plain) * F.log2(size) - math.log2(5)
+    return F.greatest(F.lit(0), F.least(F.lit(MOST_BITS), F.floor(bits).cast("int")))
 
 
 def find_secrets(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -91,38 +109,29 @@ def find_secrets(documents: DataFrame, text: str = "text", key: str = "doc_id")
     assigned = F.filter(matches(whole, ASSIGN, 0), lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 1)) >= 8)
     known = F.concat(assigned, matches(whole, ACCESS, 1), matches(whole, HEX, 2))
     rows = documents.select(key, known.alias("known"), matches(whole, CANDIDATE, 3).alias("candidates"))
-    free = F.filter("candidates", lambda c: ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
-    scored = F.transform(free, lambda c: F.struct(c.alias("span"), _group(c["value"]).alias("group"), _deviation(c["value"]).alias("deviation"), c["value"].rlike("[0-9]").alias("mixed")))
+    free = F.filter("candidates", lambda c: c["value"].rlike("[0-9]") & ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
+    bits = lambda value: F.when(_deviation(value) <= RANDOM_BELOW, _evidence(value)).otherwise(0)
+    scored = F.transform(free, lambda c: F.struct(c.alias("span"), bits(c["value"]).alias("bits")))
     rows = settled(rows.select(key, "known", scored.alias("candidates")), "secrets")
 
-    # A few numbers for each of up to 30 groups, from the candidates of all documents.
-    seen = rows.select(F.explode("candidates").alias("c")).select("c.group", "c.mixed", "c.deviation")
-    below = [F.count_if(F.col("deviation") <= limit).alias(f"n{i}") for i, limit in enumerate(LIMITS)]
-    counts = {(r["group"], r["mixed"]): r for r in seen.groupBy("group", "mixed").agg(F.count("*").alias("n"), *below).collect()}
-    found = F.col("known")
-    if limits := _limits(counts):
-        allowed = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
-        random = F.filter("candidates", lambda c: c["mixed"] & (c["deviation"] <= F.coalesce(F.element_at(allowed, c["group"]), F.lit(-1.0))))
-        found = F.concat(found, F.transform(random, lambda c: c["span"]))
-    return rows.select(key, F.array_sort(found).alias("spans"))
-
-
-def _limits(counts: dict) -> dict[int, float]:
-    """The highest limit for each group at which few finds are expected to be false."""
-    steps = range(len(LIMITS))
-    words = {}  # by length class: the share of ordinary words below each limit
-    for length in range(10):
-        own = [r for (group, mixed), r in counts.items() if not mixed and group % 10 == length]
-        total = sum(r["n"] for r in own)
-        words[length] = [(sum(r[f"n{i}"] for r in own) + 1) / (total + 100) for i in steps]
-    out = {}
-    for (group, mixed), r in counts.items():
-        for i in steps if mixed else ():
-            share, passing = words[group % 10][i], r[f"n{i}"]
-            # Ordinary candidates above the limit tell how many to expect below it.
-            if passing and (r["n"] - passing) * share / (1 - min(share, 0.99)) <= FALSE_SHARE * passing:
-                out[group] = LIMITS[i]
-    return out
+    # At most MOST_BITS + 1 numbers, from the candidates of all documents.
+    counts = rows.select(F.explode("candidates.bits").alias("bits")).groupBy("bits").count().collect()
+    least = least_bits({r["bits"]: r["count"] for r in counts})
+    random = F.transform(F.filter("candidates", lambda c: c["bits"] >= least), lambda c: c["span"])
+    return rows.select(key, F.array_sort(F.concat("known", random)).alias("spans"))
+
+
+def least_bits(counts: dict[int, int]) -> int:
+    """The fewest bits of evidence at which few finds are expected to be false (Benjamini and Hochberg).
+
+    ``counts`` tells how many candidates have each number of bits; ``b`` bits are a p-value of ``2 ** -b``.
+    """
+    total, found, least = sum(counts.values()), 0, MOST_BITS + 1
+    for bits in sorted(counts, reverse=True):
+        found += counts[bits]
+        if total * 2.0**-bits <= FALSE_SHARE * found:
+            least = bits
+    return least
 
 
 def redact(documents: DataFrame, text: str = "text", key: str = "doc_id", mask: str = "[secret]") -> DataFrame:
