@@ -54,6 +54,11 @@ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH RE
     ),
 ]
 
+# A copyright statement, in lower case: the word or sign followed by a sign or a year, or by a place
+# for one.  Licences also have lines that begin with "copyright holders" or with "(c)" as a number.
+_YEAR = r"[\x20\t:]*[<\[{]?(?:[0-9]{4}|year|yyyy)"
+STATEMENT = rf"(?m)^[^\p{{L}}\n©(]*(?:copyright[\x20\t:]*(?:©|\(c\))|copyright{_YEAR}|©|\(c\)(?:[\x20\t]*copyright)?{_YEAR}|\(c\)[\x20\t]*copyright\b|all rights reserved[^\p{{L}}\n]*$).*$"
+
 
 def _spelled(line: Column) -> Column:
     """A line of plain words in the spelling of SPELLINGS; most lines have none of them."""
@@ -62,8 +67,8 @@ def _spelled(line: Column) -> Column:
 
 
 def canonical_lines(text: Column) -> Column:
-    """The lines of a text in canonical form; blank and copyright lines become empty."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n©(]*(?:copyright\b|©|\(c\)).*$", "")
+    """The lines of a text in canonical form; blank lines and copyright statements become empty."""
+    plain = F.regexp_replace(F.lower(text), STATEMENT, "")
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     return F.transform(F.split(plain, "\n"), lambda line: _spelled(F.trim(line)))
 
