@@ -7,6 +7,9 @@ known licences.  Everything runs as column expressions; the known digests are a
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +24,23 @@ SPELLINGS = {
     "favour": "favor",
     "honour": "honor",
     "noncommercial": "non commercial",
+    "noninfringement": "non infringement",
+}
+
+# Whole texts, in files named by SPDX identifier, and the titles that those without one of their own go by.
+TEXTS = Path(__file__).with_name("licence_texts")
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", "The BSD 2-Clause License", "BSD 2-Clause \"Simplified\" License", "BSD License", "The BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", "The BSD 3-Clause License", "BSD 3-Clause \"New\" or \"Revised\" License", "BSD License", "The BSD License"],
+    "Unlicense": ["The Unlicense", "Unlicense"],
 }
+# What follows this line in a licence tells how to apply it and is often left out.
+END = "END OF TERMS AND CONDITIONS"
 
-# Known licences by SPDX identifier: short notices and whole texts.
+# Known licences by SPDX identifier: short notices, and two whole texts with a title.
 KNOWN = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
@@ -77,9 +94,27 @@ def _whole(lines: Column) -> Column:
     return F.concat_ws(" ", F.filter(lines, lambda x: x != ""))
 
 
-def known_licences(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN) -> DataFrame:
-    """``licence, digest`` for pairs of an identifier and a text."""
-    rows = spark.createDataFrame(texts, "licence string, text string").select("licence", canonical_lines(F.col("text")).alias("lines"))
+def usual_texts() -> list[tuple[str, str]]:
+    """Identifier and text of every known notice, and of every whole licence in its usual forms.
+
+    A licence may come with any of its titles or none, its clauses numbered or not, its links
+    with ``http`` or ``https``, and without its appendix.
+    """
+    whole = [(name, text.split("\n", 1)[1]) for name, text in KNOWN if "\n" in text]
+    whole += [(path.stem, path.read_text("utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    out = set(KNOWN)
+    for name, text in whole:
+        forms = {text, text.split(END)[0] + END} if END in text else {text}
+        if name.startswith("BSD"):
+            forms.add(re.sub(r"(?m)^[0-9]\. ", "* ", text))
+        forms |= {form.replace("https:", "http:") for form in forms} | {re.sub("https?:", "https:", form) for form in forms}
+        out |= {(name, f"{title}\n{form}") for title in ["", *TITLES.get(name, [])] for form in forms}
+    return sorted(out)
+
+
+def known_licences(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
+    """``licence, digest`` for pairs of an identifier and a text, by default :func:`usual_texts`."""
+    rows = spark.createDataFrame(usual_texts() if texts is None else texts, "licence string, text string").select("licence", canonical_lines(F.col("text")).alias("lines"))
     return rows.select("licence", F.md5(_whole(F.col("lines"))).alias("digest")).groupBy("digest").agg(F.min("licence").alias("licence"))
 
 
