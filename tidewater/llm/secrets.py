@@ -110,8 +110,7 @@ def find_secrets(documents: DataFrame, text: str = "text", key: str = "doc_id")
     known = F.concat(assigned, matches(whole, ACCESS, 1), matches(whole, HEX, 2))
     rows = documents.select(key, known.alias("known"), matches(whole, CANDIDATE, 3).alias("candidates"))
     free = F.filter("candidates", lambda c: c["value"].rlike("[0-9]") & ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
-    bits = lambda value: F.when(_deviation(value) <= RANDOM_BELOW, _evidence(value)).otherwise(0)
-    scored = F.transform(free, lambda c: F.struct(c.alias("span"), bits(c["value"]).alias("bits")))
+    scored = F.transform(free, lambda c: F.struct(c.alias("span"), F.when(_deviation(c["value"]) <= RANDOM_BELOW, _evidence(c["value"])).otherwise(0).alias("bits")))
     rows = settled(rows.select(key, "known", scored.alias("candidates")), "secrets")
 
     # At most MOST_BITS + 1 numbers, from the candidates of all documents.
