@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import byte_bpe, licences, minhash, neighbours, packing, quality, rollups, secrets, set_join, token_files
+from tidewater.llm import byte_bpe, collocations, licences, minhash, neighbours, packing, quality, rollups, secrets, set_join, token_files
 from tidewater.llm.tables import settled
 from tidewater.llm.word_tokens import default_tokenizer
 from tidewater.session import new_work_dir, read_table
@@ -102,3 +102,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(secrets.KINDS[:3])]
     base = F.sha2(_listed(F.filter("spans", lambda s: s["kind"] < 3)), 256).alias("base_sha256")
     return found.select("doc_id", *counts, base, _listed(F.col("spans")).alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 firmest phrases of two and three words of each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
