@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import byte_bpe, collocations, licences, minhash, neighbours, packing, quality, rollups, secrets, set_join, token_files
+from tidewater.llm import byte_bpe, collocations, licences, minhash, neighbours, packing, personal_data, quality, rollups, secrets, set_join, token_files
 from tidewater.llm.tables import settled
 from tidewater.llm.word_tokens import default_tokenizer
 from tidewater.session import new_work_dir, read_table
@@ -90,18 +90,27 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     return licences.scan_licences(read_table(spark, folder, "documents"), licences.known_licences(spark))
 
 
-def _listed(spans: Column) -> Column:
-    kinds = F.array(*[F.lit(k) for k in secrets.KINDS])
+def _listed(spans: Column, names: tuple[str, ...]) -> Column:
+    kinds = F.array(*[F.lit(k) for k in names])
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"])))
 
 
+def _with_digests(found: DataFrame, names: tuple[str, ...], rules: int) -> DataFrame:
+    """How many spans each document has of the first ``rules`` kinds, their digest, and all spans listed."""
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(names[:rules])]
+    base = F.sha2(_listed(F.filter("spans", lambda s: s["kind"] < rules), names), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, base, _listed(F.col("spans"), names).alias("spans"))
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: how many of each known form, and the spans of all."""
-    found = secrets.find_secrets(read_table(spark, folder, "documents"))
-    kinds = F.transform("spans", lambda s: s["kind"])
-    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(secrets.KINDS[:3])]
-    base = F.sha2(_listed(F.filter("spans", lambda s: s["kind"] < 3)), 256).alias("base_sha256")
-    return found.select("doc_id", *counts, base, _listed(F.col("spans")).alias("spans"))
+    return _with_digests(secrets.find_secrets(read_table(spark, folder, "documents")), secrets.KINDS, 3)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: how much of each form with an exact rule, and the spans of all."""
+    return _with_digests(personal_data.find_personal_data(read_table(spark, folder, "documents")), personal_data.KINDS, personal_data.RULES)
 
 
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
