@@ -5,15 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tidewater.operators.components import connected_components
 from tests.conftest import assert_same_rows, duckdb_rows
 from tidewater.operators.sketches import approx_distinct_per_key
-from tidewater.plans import linkage, people, ratings
+from tidewater.plans import linkage, people, ratings, timed
 from tidewater.session import new_work_dir, read_table
 from tidewater.sources.cells import cells_put, read_cells
-from tidewater.sources.files import file_inventory
+from tidewater.sources.files import copy_dataset, file_inventory
 from tidewater.sources.records import parse_person_json, parse_utc_time
 from tidewater.streaming import jobs
 
@@ -127,3 +129,28 @@ def test_distinct_estimate_of_a_hot_key(spark):
     got = dict(map(tuple, approx_distinct_per_key(hot.unionByName(rare), "item", "user").collect()))
     assert abs(got.pop(1) - 30_000) <= 0.06 * 30_000
     assert got == dict.fromkeys(range(2, 7), 100)
+
+
+@pytest.mark.parametrize("line", ['{"name":"a"}],[1', '{"name":"a"}},{"x":1', '{"name":"a"},"b":1', '{"name":"a"} {"name":"b"}', '{"name":"a","name":"b"}],[1'])
+def test_text_that_closes_the_record_around_it_is_malformed(spark, line):
+    # Made-up lines, each a record followed by text that would fit a list or an object around it.
+    assert parse_person_json(spark.createDataFrame([(line,)], "line string")).first().ok is False
+
+
+def test_a_new_target_may_be_written_and_replaced_but_no_other(spark, sf0001, tmp_path):
+    new, other = str(tmp_path / "new"), str(tmp_path / "other")
+    for _ in range(2):
+        assert linkage.pair_scored_text_export(spark, sf0001, new).count() > 0
+    spark.range(3).write.parquet(other)
+    assert copy_dataset(spark, other, f"{new}_copy", overwrite=True)
+    assert copy_dataset(spark, other, f"{new}_copy", overwrite=True)
+    with pytest.raises(ValueError, match="refusing"):
+        timed.timed_csv_transfer(spark, sf0001, other)
+    assert spark.read.parquet(other).count() == 3
+
+
+def test_matcher_scores_after_a_query_that_observes_its_rows(spark, sf0001):
+    seen = Observation("rows")
+    spark.range(5).observe(seen, F.count("*").alias("n")).count()
+    assert seen.get == {"n": 5}
+    assert linkage.linkage_learned_matcher(spark, sf0001).count() > 0

@@ -37,18 +37,14 @@ def test_hash_split_does_not_depend_on_partitioning(spark, sf001):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
-def test_nearest_centre_worked_example(spark):
-    pts = spark.createDataFrame(
-        [([0.9, 0.9, 0.9],), ([1.0, 1.0, 1.0],), ([1.1, 1.1, 1.1],), ([6.9, 6.9, 6.9],), ([7.0, 7.0, 7.0],), ([7.1, 7.1, 7.1],), ([6.0, 6.0, 2.0],)],
-        "features array<double>",
-    )
-    centres = [[1.0, 1.0, 1.0], [7.0, 7.0, 7.0]]
-    got = [r.cluster for r in assign_nearest(pts, centres).collect()]
-    assert got == [0, 0, 0, 1, 1, 1, 1]
-    cost = kmeans_cost(pts.limit(6), centres).first()
-    assert math.isclose(cost.wssse, 0.12, rel_tol=1e-9)
-    tie = assign_nearest(spark.createDataFrame([([1.0],)], "features array<double>"), [[0.0], [2.0]]).first()
-    assert tie.cluster == 0
+def test_nearest_centre_and_ties(spark):
+    centres = [[0.0, 0.0], [4.0, 0.0], [0.0, 4.0]]
+    # On a centre, between two, between three, and beyond one.
+    cases = [([4.0, 0.0], 1, 0.0), ([2.0, -1.0], 0, 5.0), ([3.0, 3.0], 1, 10.0), ([2.0, 2.0], 0, 8.0), ([-1.0, 6.0], 2, 5.0)]
+    pts = spark.createDataFrame([(p,) for p, _, _ in cases], "features array<double>")
+    got = {tuple(r.features): (r.cluster, r.distance2) for r in assign_nearest(pts, centres).collect()}
+    assert got == {tuple(p): (c, d) for p, c, d in cases}
+    assert math.isclose(kmeans_cost(pts, centres).first().wssse, 28.0)
 
 
 def test_tree_classifier_quality(spark, sf001):

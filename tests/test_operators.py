@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tidewater.functions.text import derive_date_text, first_token, format_id_list, split_fields
 from tidewater.functions.values import gaussian_similarity, row_to_map, squared_distance
 from tidewater.operators.aggregates import column_stats, count_where, global_avg_int, group_avg_int, word_count
+from tidewater.operators.key_filter import split_by_keys
 from tidewater.operators.tables import delete_matching, update_by_key
 from tidewater.operators.transforms import (
     conform,
@@ -28,11 +29,12 @@ from tidewater.sources import files as io
 
 
 def test_truncated_means(spark):
-    rows = [("a", 21), ("a", 28), ("a", 36), ("a", 92), ("b", 25), ("b", 41), ("b", 82), ("c", 1), ("c", 2), ("d", -3), ("d", -4), ("e", None)]
+    rows = [("half", 1), ("half", 2), ("below zero", -1), ("below zero", -2), ("nearly", 0), ("nearly", 0), ("nearly", -2), ("whole", 5), ("some", 7), ("some", None), ("none", None)]
     df = spark.createDataFrame(rows, "k string, age long")
     got = {r.k: (r.n, r.avg) for r in group_avg_int(df, ["k"], "age").collect()}
-    assert got == {"a": (4, 44), "b": (3, 49), "c": (2, 1), "d": (2, -3)}
-    assert global_avg_int(df.filter("k in ('a', 'b')"), "age").first().avg == 46
+    # Means of 1.5, -1.5 and -0.67 lose their fraction towards zero.
+    assert got == {"half": (2, 1), "below zero": (2, -1), "nearly": (3, 0), "whole": (1, 5), "some": (1, 7)}
+    assert global_avg_int(df.filter("k in ('half', 'whole')"), "age").first().avg == 2
     empty = global_avg_int(df.filter("false"), "age").first()
     assert (empty.n, empty.avg) == (0, None)
 
@@ -76,6 +78,22 @@ def test_update_and_delete_by_key(spark):
     assert kept == [2, 3]
 
 
+def test_only_rows_that_may_match_are_joined(spark, tmp_path):
+    rows = spark.range(20_000).select("id", F.concat(F.lit("n"), F.col("id")).alias("name"), F.lit("text").alias("text"))
+    rows.unionByName(spark.createDataFrame([(None, None, "odd")], "id long, name string, text string")).write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    for keys in (["id"], ["id", "name"]):
+        changes = stored.filter("id % 100 = 7").select("id", "name", F.lit("new").alias("text"))
+        touched, others = split_by_keys(stored, changes, keys)
+        assert 200 <= touched.count() < 800 and touched.count() + others.count() == 20_001
+        got = update_by_key(stored, changes, keys, ["text"])
+        assert got.filter("updated").count() == got.filter("text = 'new' AND id % 100 = 7").count() == 200
+        assert got.count() == 20_001
+        assert delete_matching(stored, changes, keys).count() == 19_801
+    assert delete_matching(stored, stored.limit(0), ["id"]).count() == 20_001
+    assert split_by_keys(stored, stored.select(F.col("id").cast("double")), ["id"])[1] is None
+
+
 def test_encode_labels_rejects_unknown_class(spark):
     df = spark.createDataFrame([("alba",), ("borea",)], "species string")
     got = [r.label for r in encode_labels(df, "species", ["alba", "borea", "cintra"]).collect()]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewater.models.trees import save_model
 from tidewater.operators.transforms import with_row_index
-from tidewater.sources.versioned import path_exists
+from tidewater.session import path_exists
 
 INT_MAX = 2**31 - 1
 # Model id given to users and items the model has never seen (dense ids start at 0).

@@ -109,7 +109,8 @@ def majority_vote(model: RandomForestClassificationModel, df: DataFrame, out: st
 
 def class_probability(model, df: DataFrame, label: int, out: str) -> DataFrame:
     """Add ``out``, the share that the model gives to class ``label``."""
-    scored = model.transform(with_vector(df))
+    # A copy leaves out the training summary, which holds the session and cannot be sent to tasks.
+    scored = model.copy().transform(with_vector(df))
     share = vector_to_array(model.getProbabilityCol())[label]
     return scored.select(*df.columns, share.alias(out))
 
@@ -169,7 +170,7 @@ def tree_rules(model, feature_names: list[str]) -> list[tuple[int, int, str, flo
 
 def save_model(model, path: str, overwrite: bool = False) -> str:
     """Write a model to ``path``; fails when it exists unless ``overwrite`` is set (allowed
-    only for a work folder created by this process)."""
+    only for a folder that this process created)."""
     writer = model.write()
     if write_mode(path, overwrite) == "overwrite":
         writer = writer.overwrite()

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import made_here
+from tidewater.operators.key_filter import split_by_keys
+from tidewater.session import checkpoint_root, made_here
 
 
 def sql(spark: SparkSession, text: str, args: dict | None = None) -> DataFrame:
@@ -67,23 +68,35 @@ def update_by_key(
 
     ``changes`` must hold at most one row per key (see :func:`unique_changes`); a match
     marker, not ``coalesce``, decides the update, so a change can set a value to null.
-    Null keys never match.  Adds the boolean ``flag`` column.
+    Null keys never match.  Adds the boolean ``flag`` column.  Only rows that may match are
+    joined; ``base`` is read twice for that, so it should be a stored table.
     """
+    checkpoint_root(base.sparkSession)  # fails fast without a shared checkpoint folder
+    changes = changes.checkpoint()
+    touched, others = split_by_keys(base, changes, keys)
     renamed = changes.select(
         *keys, *[F.col(c).alias(f"_new_{c}") for c in set_cols], F.lit(True).alias("_hit")
     )
-    joined = base.join(renamed, list(keys), "left")
+    joined = touched.join(renamed, list(keys), "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     out = [
         F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in set_cols else F.col(c)
         for c in base.columns
     ]
-    return joined.select(*out, hit.alias(flag))
+    updated = joined.select(*out, hit.alias(flag))
+    return updated if others is None else updated.unionByName(others.withColumn(flag, F.lit(False)))
 
 
 def delete_matching(df: DataFrame, victims: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Remove every row whose ``cols`` equal a victim row; null values never match."""
-    return df.join(victims.select(*cols).distinct(), list(cols), "left_anti").select(*df.columns)
+    """Remove every row whose ``cols`` equal a victim row; null values never match.
+
+    Only rows that may match are joined; ``df`` is read twice for that, so it should be a stored table.
+    """
+    checkpoint_root(df.sparkSession)  # fails fast without a shared checkpoint folder
+    victims = victims.select(*cols).distinct().checkpoint()
+    touched, others = split_by_keys(df, victims, cols)
+    kept = touched.join(victims, list(cols), "left_anti").select(*df.columns)
+    return kept if others is None else kept.unionByName(others)
 
 
 def warehouse_table(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.functions.values import seeded_md5_bucket
-from tidewater.session import checkpoint_root, shuffle_partitions
+from tidewater.session import checkpoint_root
 
 ColumnOrName = Column | str
 
@@ -102,7 +102,7 @@ def train_test_split(
 
 
 # Rows numbered by one task of :func:`with_row_index` (it sorts its range partition).
-ROWS_PER_INDEX_PARTITION = 5_000_000
+ROWS_PER_INDEX_PARTITION = 1_000_000
 
 
 def with_row_index(
@@ -119,11 +119,9 @@ def with_row_index(
     """
     spark = df.sparkSession
     checkpoint_root(spark)  # fails fast without a shared checkpoint folder
-    if partitions is None:
-        # Enough range partitions that no numbering task sorts more than about
-        # ROWS_PER_INDEX_PARTITION rows.
-        partitions = max(shuffle_partitions(spark), -(-df.count() // ROWS_PER_INDEX_PARTITION))
-    n = partitions
+    # Counting, range sampling and dealing each read the rows, which may be costly to compute.
+    df = df.checkpoint()
+    n = partitions or max(1, -(-df.count() // ROWS_PER_INDEX_PARTITION))
     order = [_col(c) for c in order_by]
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     ranged = ranged.checkpoint(eager=True)

@@ -75,7 +75,7 @@ def timed_csv_transfer(spark: SparkSession, folder: str, target: str | None = No
     """Add the text ``date`` and write the rows as headerless CSV to ``target``.
 
     With ``replace`` the target folder's earlier contents are replaced; that is only allowed
-    for a work folder created by this process, and by default ``target`` is a fresh one.
+    for a folder that this process created, and by default ``target`` is a fresh one.
     Returns the rows written.
     """
     target = target or new_work_dir(spark, "timed_csv")

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _WORK_PREFIX = "tidewater"
-# Work folders created by this process; only these may ever be replaced.
+# Folders created by this process; only these may ever be replaced.
 _MADE_HERE: set[str] = set()
 
 
@@ -49,15 +49,26 @@ def made_here(path: str) -> bool:
     return any(clean == p or clean.startswith(p + "/") for p in _MADE_HERE)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any Hadoop-supported scheme)."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+
+
 def write_mode(path: str, replace: bool) -> str:
-    """The save mode for writing ``path``: ``errorifexists`` normally; ``overwrite`` only when
-    replacing is asked for and the folder was created by this process, since replacing
-    deletes what the folder holds."""
+    """The save mode for writing ``path``: ``errorifexists``, unless replacing is asked for.
+
+    Replacing deletes what a folder holds, so it is only done to folders that this process created;
+    others are refused.  A folder that does not exist yet is created, and may be replaced later on.
+    """
     if not replace:
         return "errorifexists"
-    if not made_here(path):
+    if made_here(path):
+        return "overwrite"
+    if path_exists(SparkSession.active(), path):
         raise ValueError(f"refusing to replace {path}: it was not created by this run")
-    return "overwrite"
+    _MADE_HERE.add(path.rstrip("/"))
+    return "errorifexists"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

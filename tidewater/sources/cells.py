@@ -17,8 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import shuffle_partitions
-from tidewater.sources.versioned import path_exists
+from tidewater.session import path_exists, shuffle_partitions
 
 CELL_COLUMNS = ("row_key", "family", "qualifier", "value", "version")
 CELL_KEY = ("row_key", "family", "qualifier", "version")

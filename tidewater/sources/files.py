@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.functions.text import split_fields, whitespace_tokens
-from tidewater.session import write_mode
+from tidewater.session import path_exists, write_mode
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -130,7 +130,7 @@ def from_rows(spark: SparkSession, rows: Sequence, schema: StructType | str) ->
 
 def write_csv(df: DataFrame, path: str, header: bool = False, replace: bool = False) -> None:
     """Write CSV (headerless by default).  With ``replace`` the target's earlier contents are
-    replaced, which is only allowed for a work folder created by this process."""
+    replaced, which is only allowed for a folder that this process created."""
     # By default Spark trims fields as it writes them.
     spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     df.write.mode(write_mode(path, replace)).options(header=header, escape='"', **spaces).csv(path)
@@ -172,11 +172,9 @@ def copy_dataset(
     """Copy the rows of a dataset to ``target``; returns whether anything was written.
 
     With ``overwrite`` the target afterwards holds exactly the source rows (allowed only for a
-    work folder created by this process); otherwise an existing target is left untouched.
+    folder that this process created); otherwise an existing target is left untouched.
     Rows are preserved, not bytes or file names.
     """
-    from tidewater.sources.versioned import path_exists
-
     if path_exists(spark, target) and not overwrite:
         return False
     reader = spark.read.format(fmt)

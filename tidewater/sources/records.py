@@ -276,8 +276,11 @@ def parse_person_json(lines: DataFrame, line: str = "line") -> DataFrame:
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     repeated = F.to_variant_object(F.from_json(listed, "array<struct<name variant, age variant>>", strict))
     staged = lines.select(F.col(line).alias("line"), F.coalesce(F.try_parse_json(listed), repeated).alias("_docs"))
-    # Text after an object spoils the list around it, and a second object makes it longer.
-    single = F.try_variant_get("_docs", "$[1]", "variant").isNull()
+    # Text after an object spoils the list around it, and a second object makes it longer.  Text that
+    # closes the list itself spoils an object around the line.
+    held = F.concat(F.lit('{"line":'), F.col("line"), F.lit("}"))
+    repeats = F.from_json(held, "line struct<name variant, age variant>", strict)["line"]
+    single = F.try_variant_get("_docs", "$[1]", "variant").isNull() & (F.try_parse_json(held).isNotNull() | repeats.isNotNull())
     doc_c = F.when(single, F.try_variant_get("_docs", "$[0]", "variant"))
     reason = (
         F.when(F.trim(F.col("line")) == "", F.lit("empty"))

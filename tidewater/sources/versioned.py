@@ -10,8 +10,13 @@ any other is, whatever its id, so late batches count and retries do no harm.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewater.session import shuffle_partitions
+
+# Rows that one task writes for one value of the column a table is stored by, about.
+ROWS_PER_FILE = 1_000_000
 _PREFIX = "snapshot="
 _MERGED = "_merged_batches"
 
@@ -28,12 +33,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (any Hadoop-supported scheme)."""
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def _snapshots(spark: SparkSession, path: str) -> tuple[list[int], list[int]]:
     """Numbers of all snapshots under ``path`` and of the complete ones, ascending."""
     fs, p = _fs(spark, path)
@@ -79,8 +78,12 @@ def replace_table(df: DataFrame, path: str, partition_by: str) -> DataFrame:
     Earlier snapshots, also those of other runs, stay as they are; readers take the newest.
     """
     spark = df.sparkSession
-    # Rows of one value lie together, but a frequent value is split over several tasks.
-    together = df.hint("rebalance", partition_by)
+    # Rows of one value lie together, but those of a frequent value are dealt to several tasks.
+    files = F.ceil(F.count("*") / ROWS_PER_FILE).alias("_files")
+    frequent = df.groupBy(F.col(partition_by).alias("_value")).agg(files).filter("_files > 1")
+    dealt = df.join(frequent, F.col(partition_by).eqNullSafe(F.col("_value")), "left")
+    part = F.pmod(F.xxhash64(*df.columns), F.coalesce("_files", F.lit(1)))
+    together = dealt.repartition(shuffle_partitions(spark), partition_by, part).select(*df.columns)
     write_snapshot(together, path, max(merged_batches(spark, path), default=0) + 1, partition_by)
     return latest_snapshot(spark, path, df.schema)
 

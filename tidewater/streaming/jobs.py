@@ -25,10 +25,9 @@ from tidewater.operators.linkage import linkage_score, totals_to_rates
 from tidewater.models.trees import fit_forest_classifier, majority_vote, save_model
 from tidewater.plans.measurements import present_or_zero
 from tidewater.plans.ratings import VALID_RATINGS_SQL
-from tidewater.session import new_work_dir
+from tidewater.session import new_work_dir, path_exists
 from tidewater.sources.files import read_class_examples
 from tidewater.sources.records import SPECIES_INDEX, features_present, parse_pair_lines, parse_rating_lines, parse_timed_rows
-from tidewater.sources.versioned import path_exists
 from tidewater.streaming.sinks import BatchLog, latest_rows, read_stream_table
 
 RATING_SCHEMA = "line string"
