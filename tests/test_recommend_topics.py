@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.conftest import duckdb_rows
+from tidewater.models import recommend
 from tidewater.models.recommend import fit_als, predict_pairs, top_unrated_items
 from tidewater.plans import ratings, text
 
@@ -85,3 +86,45 @@ def test_unseen_and_out_of_range_ids_are_not_scored(spark):
     probe_big = spark.createDataFrame([(5_000_000_001, 1), (42, 1)], "user_id long, item_id long")
     got_big = {r.user_id: r.prediction for r in predict_pairs(fact_big, probe_big).collect()}
     assert math.isfinite(got_big[5_000_000_001]) and math.isnan(got_big[42])
+
+
+def test_a_frequent_item_is_fitted_by_many_tasks_as_well_as_by_one(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    users, items = rng.normal(size=(150, 2)), rng.normal(size=(25, 2))
+    pairs = [(u, 0) for u in range(150)] * 6 + [(u, i) for u in range(150) for i in rng.choice(np.arange(1, 25), 12, replace=False).tolist()]
+    rows = [(7_000_000_000 + u, i, float(users[u] @ items[i] + 0.1 * rng.normal())) for u, i in pairs]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, rating double").repartition(4)
+
+    def error(fact):
+        return predict_pairs(fact, df).select(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).first()[0]
+
+    usual = error(recommend.fit_als(df, rank=2, max_iter=8, reg=0.05))
+    monkeypatch.setattr(recommend, "RATINGS_PER_TASK", 800)
+    monkeypatch.setattr(recommend, "RATINGS_PER_BLOCK", 150)
+    shared = error(recommend.fit_als(df, rank=2, max_iter=8, reg=0.05))
+    assert shared < 1.2 * usual + 0.01
+    dealt = recommend._spread(df, "item_id", "user_id")[0].filter("item_id = 0").groupBy("item_id_part").count().collect()
+    assert len(dealt) == 6 and max(r["count"] for r in dealt) < 250
+
+
+def test_blocks_without_better_items_are_left_out(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "IDS_PER_BLOCK", 20)
+    rng = np.random.default_rng(6)
+    # Items of ever smaller factors: the last blocks hold nothing for anyone.
+    items = (rng.normal(size=(200, 3)) * np.geomspace(5, 0.01, 200)[:, None]).astype(np.float32)
+    users = rng.normal(size=(30, 3)).astype(np.float32)
+    tables = [spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(t)], f"{c} long, features array<float>") for t, c in ((users, "user_id"), (items, "item_id"))]
+    rated = {(u, i) for u in range(30) for i in range(0, 60, u + 1)}
+    got = recommend.top_unrated_items(recommend.Factorisation(*tables, 3), spark.createDataFrame(sorted(rated), "user_id long, item_id long"), 4)
+    scores = users.astype(float) @ items.T
+    for u, own in enumerate(scores):
+        best = sorted((-s, i) for i, s in enumerate(own) if (u, i) not in rated)[:4]
+        assert [r.item_id for r in got.filter(f"user_id = {u}").orderBy("rank").collect()] == [i for _, i in best] if u < 6 else True
+    assert got.count() == 120
+    blocks = np.stack([items[i : i + 20] for i in range(0, 200, 20)]).astype(float)
+    centres = blocks.mean(1)
+    radii = np.linalg.norm(blocks - centres[:, None], axis=2).max(1)
+    least = np.sort(scores[:, :60], axis=1)[:, -4]
+    worth = recommend.blocks_worth_meeting(users.astype(float), least, centres, radii)
+    assert worth.mean() < 0.5
+    assert all(worth[u, b] for u in range(30) for b in range(10) if scores[u, 20 * b : 20 * b + 20].max() >= least[u])

@@ -1,60 +1,42 @@
 """Explicit-feedback matrix factorisation (ALS) over ``user_id, item_id, rating`` rows.
 
-ALS needs 32-bit ids.  When every id already fits, ids are used as they are; otherwise
-each distinct id gets a dense index from :func:`with_row_index` (computed in parallel) and
-the indexes are joined on and off.  Recommendations score blocks of users against blocks of
-items, drop the items a user already rated, and only then keep the best.
+A model is two tables of factors, of users and of items, under the ids of the ratings.  Spark's ALS
+fits them as long as one task can hold the ratings of any one item or user; beyond that they are fitted
+from sums that many tasks share (:func:`fit_from_sums`).  Recommendations meet users with blocks of
+items, and leave out the blocks that cannot hold a better item than those already found.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.models.trees import save_model
 from tidewater.operators.transforms import with_row_index
-from tidewater.session import path_exists
+from tidewater.session import checkpoint_root
 
 INT_MAX = 2**31 - 1
-# Model id given to users and items the model has never seen (dense ids start at 0).
-UNKNOWN_ID = -1
-# Users, and items, of one block when all are scored against each other.
+# Users, and items, of one block when they are scored against each other.
 IDS_PER_BLOCK = 4096
+# Ratings per block of Spark's ALS; the block count grows with the data.
+RATINGS_PER_BLOCK = 100_000
+# Ratings of one item or user that one task may hold.
+RATINGS_PER_TASK = 5_000_000
 
 
 @dataclass
 class Factorisation:
-    """A fitted ALS model and, when ids had to be re-indexed, the id maps."""
-
-    model: ALSModel | None = None
-    users: DataFrame | None = None
-    items: DataFrame | None = None
-
-    def to_model_ids(self, df: DataFrame) -> DataFrame:
-        """Add integer ``_u`` and ``_i`` model ids.
-
-        An id the model cannot know (outside the 32-bit range, or absent from the index)
-        becomes ``UNKNOWN_ID``, which matches no factor, so its prediction is NaN.
-        """
-        if self.users is None:
-            def direct(c: str):
-                return F.when(F.col(c).between(0, INT_MAX), F.col(c).cast("int")).otherwise(F.lit(UNKNOWN_ID))
+    """Factors of users (``user_id, features``) and items (``item_id, features``), ``rank`` numbers each."""
 
-            return df.withColumn("_u", direct("user_id")).withColumn("_i", direct("item_id"))
-        out = df.join(self.users, "user_id", "left").join(self.items, "item_id", "left")
-        return out.withColumn("_u", F.coalesce("_u", F.lit(UNKNOWN_ID))).withColumn(
-            "_i", F.coalesce("_i", F.lit(UNKNOWN_ID))
-        )
-
-
-# Ratings per ALS block; the block count grows with the data.
-RATINGS_PER_BLOCK = 100_000
+    users: DataFrame
+    items: DataFrame
+    rank: int
 
 
 def _profile(ratings: DataFrame) -> tuple[bool, int]:
@@ -70,66 +52,117 @@ def _profile(ratings: DataFrame) -> tuple[bool, int]:
     return all(0 <= v <= INT_MAX for v in ids), int(r["n"])
 
 
-def _dense_index(ids: DataFrame, col: str, out: str) -> DataFrame:
-    return with_row_index(ids.select(col).distinct(), [col], out).select(col, F.col(out).cast("int").alias(out))
-
+def _model_ids(ratings: DataFrame, col: str, fits: bool) -> DataFrame:
+    """``<col>, model_id``: the ids themselves where they fit, else consecutive numbers."""
+    ids = ratings.select(col).distinct()
+    if fits:
+        return ids.withColumn("model_id", F.col(col).cast("int"))
+    return with_row_index(ids, [col], "model_id").select(col, F.col("model_id").cast("int"))
 
-def fit_als(
-    ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.01, seed: int = 42
-) -> Factorisation:
-    """Fit explicit ALS on ``user_id, item_id, rating`` (every row is one observation).
 
-    User and item blocks number about one per ``RATINGS_PER_BLOCK`` ratings, so a block's size
-    does not grow with the data.
-    """
+def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.01, seed: int = 42) -> Factorisation:
+    """Fit explicit ALS on ``user_id, item_id, rating`` (every row is one observation)."""
     fits, n = _profile(ratings)
+    if n > RATINGS_PER_TASK:
+        most = max(ratings.groupBy(c).count().agg(F.max("count")).first()[0] for c in ("user_id", "item_id"))
+        if most > RATINGS_PER_TASK:
+            return fit_from_sums(ratings, rank, max_iter, reg)
     blocks = max(1, -(-n // RATINGS_PER_BLOCK))
-    if fits:
-        fact = Factorisation()
-    else:
-        fact = Factorisation(
-            users=_dense_index(ratings, "user_id", "_u"),
-            items=_dense_index(ratings, "item_id", "_i"),
-        )
-    train = fact.to_model_ids(ratings).select("_u", "_i", F.col("rating").cast("float").alias("_r"))
+    train = ratings.select("user_id", "item_id", F.col("rating").cast("float").alias("rating"))
+    ids = {} if fits else {c: _model_ids(ratings, c, fits) for c in ("user_id", "item_id")}
+    for col, own in ids.items():
+        train = train.join(own, col).drop(col).withColumnRenamed("model_id", col)
     als = ALS(
-        rank=rank,
-        maxIter=max_iter,
-        regParam=reg,
-        implicitPrefs=False,
-        userCol="_u",
-        itemCol="_i",
-        ratingCol="_r",
-        coldStartStrategy="nan",
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    ).setPredictionCol("_pred")
-    fact.model = als.fit(train)
-    return fact
+        rank=rank, maxIter=max_iter, regParam=reg, implicitPrefs=False, userCol="user_id", itemCol="item_id", ratingCol="rating",
+        numUserBlocks=blocks, numItemBlocks=blocks, seed=seed,
+    )
+    model = als.fit(train)
+
+    def factors(table: DataFrame, col: str) -> DataFrame:
+        table = table.withColumnRenamed("id", "model_id")
+        own = table.join(ids[col], "model_id") if ids else table.withColumn(col, F.col("model_id").cast("bigint"))
+        return own.select(col, "features")
+
+    return Factorisation(factors(model.userFactors, "user_id"), factors(model.itemFactors, "item_id"), rank)
+
+
+def _spread(ratings: DataFrame, by: str, other: str) -> tuple[DataFrame, DataFrame]:
+    """Deal the ratings of a frequent ``by`` to parts, so that no task joins them all.
+
+    Returns the ratings with their ``<by>_part``, and how many parts each frequent id has.
+    """
+    parts = F.ceil(F.count("*") / RATINGS_PER_BLOCK).cast("int").alias(f"{by}_parts")
+    frequent = ratings.groupBy(by).agg(parts).filter(F.col(f"{by}_parts") > 1).checkpoint()
+    dealt = ratings.join(frequent, by, "left")
+    part = F.pmod(F.xxhash64(other, "rating"), F.coalesce(f"{by}_parts", F.lit(1))).cast("int")
+    return dealt.withColumn(f"{by}_part", part).drop(f"{by}_parts"), frequent
+
+
+def _solved(ratings: DataFrame, known: DataFrame, frequent: DataFrame, by: str, wanted: str, rank: int, reg: float) -> DataFrame:
+    """The factors of all ``wanted`` ids that fit their ratings best, given the factors of the ``by`` ids.
+
+    An id's solution needs only sums over its ratings: of products of factors, and of factors weighted
+    by ratings.  Every task adds up its own part, so one id with very many ratings is no task's burden.
+    """
+    last = F.coalesce(f"{by}_parts", F.lit(1)) - 1
+    copies = known.join(frequent, by, "left").withColumn(f"{by}_part", F.explode(F.sequence(F.lit(0), last))).drop(f"{by}_parts")
+    f = [F.col("features")[i].cast("double") for i in range(rank)]
+    pairs = [(i, j) for i in range(rank) for j in range(i + 1)]
+    products = [F.sum(f[i] * f[j]).alias(f"p{i}_{j}") for i, j in pairs]
+    weighted = [F.sum(f[i] * F.col("rating")).alias(f"w{i}") for i in range(rank)]
+    sums = ratings.join(copies, [by, f"{by}_part"]).groupBy(wanted).agg(F.count("*").alias("n"), *products, *weighted)
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, cols = np.array(pairs).T
+        for batch in batches:
+            values = np.stack([c.to_numpy().astype(float) for c in batch.columns[1:]], 1)
+            matrix = np.zeros((len(values), rank, rank))
+            matrix[:, rows, cols] = matrix[:, cols, rows] = values[:, 1 : 1 + len(pairs)]
+            matrix += (reg * values[:, 0])[:, None, None] * np.eye(rank)
+            found = np.linalg.solve(matrix, values[:, 1 + len(pairs) :, None])[:, :, 0].astype(np.float32)
+            offsets = pa.array(np.arange(len(values) + 1, dtype=np.int32) * rank)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, pa.array(found.ravel()))], [wanted, "features"])
+
+    return sums.mapInArrow(solve, f"{wanted} long, features array<float>").checkpoint()
+
+
+def fit_from_sums(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.01) -> Factorisation:
+    """Fit explicit ALS with the ratings of a frequent item or user shared among tasks.
+
+    The penalty grows with an id's number of ratings, as in Spark's ALS.
+    """
+    checkpoint_root(ratings.sparkSession)  # fails fast without a shared checkpoint folder
+    ratings = ratings.select("user_id", "item_id", F.col("rating").cast("double").alias("rating"))
+    ratings, busy_users = _spread(ratings, "user_id", "item_id")
+    ratings, busy_items = _spread(ratings, "item_id", "user_id")
+    ratings = ratings.checkpoint()
+    start = [((F.pmod(F.xxhash64("user_id", F.lit(i)), F.lit(1 << 20)) / (1 << 19) - 1) / rank**0.5).cast("float") for i in range(rank)]
+    users = ratings.select("user_id").distinct().withColumn("features", F.array(*start))
+    for _ in range(max_iter):
+        items = _solved(ratings, users, busy_users, "user_id", "item_id", rank, reg)
+        users = _solved(ratings, items, busy_items, "item_id", "user_id", rank, reg)
+    return Factorisation(users, items, rank)
 
 
 def predict_pairs(fact: Factorisation, pairs: DataFrame, out: str = "prediction") -> DataFrame:
     """Add the predicted rating of each ``(user_id, item_id)``; NaN for an unseen user or item."""
-    with_ids = fact.to_model_ids(pairs)
-    scored = fact.model.transform(with_ids)
-    return scored.withColumn(out, F.col("_pred").cast("double")).drop("_u", "_i", "_pred")
+    users, items = (t.withColumnRenamed("features", name) for t, name in ((fact.users, "_of_user"), (fact.items, "_of_item")))
+    both = pairs.join(users, "user_id", "left").join(items, "item_id", "left")
+    score = sum((F.col("_of_user")[i] * F.col("_of_item")[i] for i in range(1, fact.rank)), F.col("_of_user")[0] * F.col("_of_item")[0])
+    return both.select(*pairs.columns, F.coalesce(score.cast("double"), F.lit(float("nan"))).alias(out))
 
 
 def save_factorisation(fact: Factorisation, path: str) -> None:
-    """Write the factors to the new folder ``path``, with the id maps where ids were re-indexed."""
-    save_model(fact.model, f"{path}/model")
-    if fact.users is not None:
-        fact.users.write.parquet(f"{path}/users")
-        fact.items.write.parquet(f"{path}/items")
+    """Write the factors to the new folder ``path``."""
+    fact.users.write.parquet(f"{path}/users")
+    fact.items.write.parquet(f"{path}/items")
 
 
 def load_factorisation(spark: SparkSession, path: str) -> Factorisation:
     """Read back what :func:`save_factorisation` wrote."""
-    fact = Factorisation(ALSModel.load(f"{path}/model"))
-    if path_exists(spark, f"{path}/users"):
-        fact.users, fact.items = spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/items")
-    return fact
+    users, items = spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/items")
+    first = users.first()
+    return Factorisation(users, items, len(first["features"]) if first else 1)
 
 
 def _best_unrated(asked: pa.Table, offered: pa.Table, n: int) -> pa.Table:
@@ -159,35 +192,63 @@ def _best_unrated(asked: pa.Table, offered: pa.Table, n: int) -> pa.Table:
     return pa.table(out)
 
 
+def blocks_worth_meeting(users: np.ndarray, least: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """For each user and block of items, whether the block may hold a score of at least ``least``.
+
+    All items of a block lie within its radius of its centre, so no score in it exceeds that of the
+    centre by more than the radius times the length of the user's factors.
+    """
+    highest = users @ centres.T + np.linalg.norm(users, axis=1)[:, None] * radii
+    return highest * (1 + 1e-6 * np.sign(highest)) + 1e-6 >= least[:, None]
+
+
 def top_unrated_items(fact: Factorisation, ratings: DataFrame, n: int = 10) -> DataFrame:
     """Per user: the ``n`` highest-scored items the user never rated (ties: smaller item).
 
     ``user_id, rank, item_id, score``.  Candidates are the items the model knows; ``ratings`` are
-    those it was fitted on.  Blocks of users meet blocks of items once, and each meeting keeps
-    ``n`` items a user.
+    those it was fitted on.  Items are cut into blocks by the length of their factors.  Every user meets
+    the longest first; what is found there rules out blocks whose highest possible score is lower.
     """
-    users = fact.model.userFactors.withColumnRenamed("id", "_u")
-    items = fact.model.itemFactors.withColumnRenamed("id", "_i")
-    user_blocks, item_blocks = (max(1, -(-t.count() // IDS_PER_BLOCK)) for t in (users, items))
-    if fact.users is None:
-        users, items = users.withColumn("user_id", F.col("_u").cast("bigint")), items.withColumn("item_id", F.col("_i").cast("bigint"))
-    else:
-        users, items = users.join(fact.users, "_u"), items.join(fact.items, "_i")
-
-    def block(col: str, blocks: int) -> Column:
-        return F.pmod(F.xxhash64(col), F.lit(blocks)).cast("int")
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    by = ["user_block", "item_block"]
-    rated = ratings.select("user_id", "item_id").distinct().withColumn("features", F.lit(None).cast("array<float>"))
-    rated = rated.withColumn("user_block", block("user_id", user_blocks)).withColumn("item_block", block("item_id", item_blocks))
-    asked = users.select("user_id", F.lit(None).cast("bigint").alias("item_id"), "features", block("user_id", user_blocks).alias("user_block"), every(item_blocks).alias("item_block"))
-    offered = items.select("item_id", "features", block("item_id", item_blocks).alias("item_block"), every(user_blocks).alias("user_block"))
-    best = asked.unionByName(rated).groupBy(*by).cogroup(offered.groupBy(*by)).applyInArrow(
-        lambda left, right: _best_unrated(left, right, n), "user_id long, item_id long, score double"
-    )
+    spark = ratings.sparkSession
+    length = F.aggregate("features", F.lit(0.0), lambda s, x: s + x * x)
+    placed = with_row_index(fact.items.withColumn("length", length), [F.desc("length"), "item_id"], "place")
+    items = placed.select("item_id", "features", F.floor(F.col("place") / IDS_PER_BLOCK).cast("int").alias("item_block")).checkpoint()
+    users = fact.users.withColumn("user_block", F.pmod(F.xxhash64("user_id"), F.lit(max(1, -(-fact.users.count() // IDS_PER_BLOCK)))).cast("int"))
+    rated = ratings.select("user_id", "item_id").distinct().join(users.select("user_id", "user_block"), "user_id")
+    rated = rated.join(items.select("item_id", "item_block"), "item_id").withColumn("features", F.lit(None).cast("array<float>"))
+
+    def met(asked: DataFrame, rated: DataFrame) -> DataFrame:
+        by = ["user_block", "item_block"]
+        asked = asked.select("user_id", F.lit(None).cast("bigint").alias("item_id"), "features", *by)
+        # New names for the columns of both sides, which share their source.
+        meetings = asked.select(*[F.col(c).alias(c) for c in by]).distinct()
+        offered = items.join(meetings, "item_block").select(*[F.col(c).alias(c) for c in ("item_id", "features", *by)])
+        both = asked.unionByName(rated.select(*asked.columns)).groupBy(*by).cogroup(offered.groupBy(*by))
+        return both.applyInArrow(lambda left, right: _best_unrated(left, right, n), "user_id long, item_id long, score double")
+
+    first = met(users.withColumn("item_block", F.lit(0)), rated.filter("item_block = 0")).checkpoint()
+    best = first
+    # One row for each block of items: its centre, and the distance of the item farthest from it.
+    numbers = [F.col("features")[i].cast("double") for i in range(fact.rank)]
+    centres = items.filter("item_block > 0").groupBy("item_block").agg(F.array(*[F.avg(x) for x in numbers]).alias("centre"))
+    apart = F.sqrt(sum(((x - F.col("centre")[i]) ** 2 for i, x in enumerate(numbers)), F.lit(0.0)))
+    blocks = items.join(centres, "item_block").groupBy("item_block").agg(F.first("centre").alias("centre"), F.max(apart).alias("radius")).toArrow()
+    if len(blocks):
+        shared = spark.sparkContext.broadcast((blocks["item_block"].to_numpy(), np.stack(blocks["centre"].to_numpy()), blocks["radius"].to_numpy()))
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            numbers, centres, radii = shared.value
+            for batch in batches:
+                if len(batch):
+                    own = np.stack(batch.column(1).to_numpy(zero_copy_only=False)).astype(float)
+                    row, block = np.nonzero(blocks_worth_meeting(own, batch.column(3).to_numpy(), centres, radii))
+                    taken = batch.select([0, 1, 2]).take(pa.array(row))
+                    yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(numbers[block])], ["user_id", "features", "user_block", "item_block"])
+
+        last = first.groupBy("user_id").agg(F.min("score").alias("least"), F.count("*").alias("found")).filter(F.col("found") == n)
+        asked = users.join(last, "user_id", "left").select("user_id", "features", "user_block", F.coalesce("least", F.lit(float("-inf"))).alias("least"))
+        asked = asked.mapInArrow(choose, "user_id long, features array<float>, user_block int, item_block int").checkpoint()
+        best = first.unionByName(met(asked, rated.join(asked.select("user_id", "item_block"), ["user_id", "item_block"], "left_semi")))
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
     ranked = best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
     return ranked.select("user_id", F.col("rank").cast("int"), "item_id", "score")
