@@ -1,7 +1,7 @@
 """Find credentials in texts: known forms by pattern, others by how random they look.
 
 All of it is column expressions.  Besides the patterns, long runs of letters, digits and a few
-signs are candidates.  For each, the likely encoding (hexadecimal, base 36 or base 64) gives an
+signs are candidates.  For each, the likely encoding (hexadecimal, base 36, base 64 or letters alone) gives an
 alphabet, and three statistics measure how far the run is from uniform random symbols: a
 chi-square of symbol counts, the number of runs above and below the alphabet's middle, and the
 correlation of neighbouring symbols.  Their sum is small for random strings.
@@ -38,6 +38,14 @@ MOST_BITS = 200
 HEX_DIGITS = "0123456789abcdef"
 BASE36 = "0123456789abcdefghijklmnopqrstuvwxyz"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+# How a random string may be encoded: the form it then has, whether it may be in either case, and its alphabet.
+ENCODINGS = (
+    ("^([0-9a-f]+|[0-9A-F]+)$", True, HEX_DIGITS),
+    ("^([a-z]+|[A-Z]+)$", True, BASE36[10:]),
+    ("^([0-9a-z]+|[0-9A-Z]+)$", True, BASE36),
+    ("^[A-Za-z]+$", False, BASE64[:52]),
+    ("^", False, BASE64),
+)
 # Ordinary strings: how often a lower-case letter, capital, digit or sign is followed by each of them,
 # and how often each letter occurs in a hundred; a fifth of the letters is taken as evenly spread.
 FOLLOWS = ((0.80, 0.05, 0.03, 0.12), (0.45, 0.40, 0.05, 0.10), (0.06, 0.04, 0.70, 0.20), (0.60, 0.15, 0.20, 0.05))
@@ -67,9 +75,8 @@ def matches(text: Column, pattern: str, kind: int) -> Column:
 def _deviation(value: Column) -> Column:
     """The sum of the three squared deviations from uniform random symbols."""
     plain = F.regexp_replace(F.translate(value, "-_", "+/"), "=+$", "")
-    hexadecimal, lower = plain.rlike("^([0-9a-f]+|[0-9A-F]+)$"), plain.rlike("^([0-9a-z]+|[0-9A-Z]+)$")
-    symbols = F.when(lower, F.lower(plain)).otherwise(plain)
-    alphabet = F.when(hexadecimal, F.lit(HEX_DIGITS)).when(lower, F.lit(BASE36)).otherwise(F.lit(BASE64))
+    alphabet = F.coalesce(*[F.when(plain.rlike(form), F.lit(own)) for form, _, own in ENCODINGS])
+    symbols = F.when(F.length(alphabet) <= len(BASE36), F.lower(plain)).otherwise(plain)
     size, n = F.length(alphabet).cast("double"), F.length(symbols).cast("double")
     squares = F.aggregate(F.split(alphabet, ""), F.lit(0.0), lambda s, c: s + F.when(c == "", 0.0).otherwise(F.pow(n - F.length(F.replace(symbols, c, F.lit(""))), F.lit(2.0))))
     uneven = F.greatest(F.lit(0.0), (size * squares / n - n - (size - 1)) / F.sqrt(2 * (size - 1)))
@@ -86,7 +93,7 @@ def _deviation(value: Column) -> Column:
 def _evidence(value: Column) -> Column:
     """Whole bits by which uniform random symbols explain a string better than the model of ordinary ones."""
     plain = F.regexp_replace(F.translate(value, "-_", "+/"), "=+$", "")
-    size = F.when(plain.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16.0).when(plain.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), 36.0).otherwise(64.0)
+    size = F.coalesce(*[F.when(plain.rlike(form), F.lit(float(len(own)))) for form, _, own in ENCODINGS])
     letters = [-math.log2(0.8 * x / sum(LETTERS) + 0.2 / 26) for x in LETTERS]
     symbols = F.array(*[F.lit(x) for x in [*letters, *letters, *[math.log2(10)] * 10, 1.0, 1.0]])
     follows = F.array(*[F.lit(-math.log2(x)) for row in FOLLOWS for x in row])
@@ -94,30 +101,35 @@ def _evidence(value: Column) -> Column:
     kinds = F.transform(places, lambda p: F.when(p > 62, 3).when(p > 52, 2).when(p > 26, 0).otherwise(1))
     moves = F.zip_with(F.slice(kinds, F.lit(1), F.size(kinds) - 1), F.slice(kinds, F.lit(2), F.size(kinds) - 1), lambda a, b: F.element_at(follows, 4 * a + b + 1))
     ordinary = F.aggregate(F.concat(moves, F.transform(places, lambda p: F.element_at(symbols, p))), F.lit(2.0), lambda s, x: s + x)
-    # A random string may be in any of five encodings: three, two of them in either case.
-    bits = ordinary - F.length(plain) * F.log2(size) - math.log2(5)
+    bits = ordinary - F.length(plain) * F.log2(size) - math.log2(sum(1 + either for _, either, _ in ENCODINGS))
     return F.greatest(F.lit(0), F.least(F.lit(MOST_BITS), F.floor(bits).cast("int")))
 
 
-def find_secrets(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``<key>, spans`` per document; a span has ``start, kind`` (a place in KINDS), ``end`` and ``value``.
-
-    Spans come by start, then kind.  An assignment counts when its value has 8 characters or more.
-    Strings found by their randomness never overlap those found by pattern.  Null reads as empty.
-    """
+def _with_spans(documents: DataFrame, text: str, carried: list[str]) -> DataFrame:
+    """The ``carried`` columns and ``spans`` of every row."""
     whole = F.coalesce(F.col(text), F.lit(""))
     assigned = F.filter(matches(whole, ASSIGN, 0), lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 1)) >= 8)
     known = F.concat(assigned, matches(whole, ACCESS, 1), matches(whole, HEX, 2))
-    rows = documents.select(key, known.alias("known"), matches(whole, CANDIDATE, 3).alias("candidates"))
-    free = F.filter("candidates", lambda c: c["value"].rlike("[0-9]") & ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
+    own = F.struct(*[documents[c] for c in carried]).alias("own")
+    rows = documents.select(own, known.alias("known"), matches(whole, CANDIDATE, 3).alias("candidates"))
+    free = F.filter("candidates", lambda c: ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
     scored = F.transform(free, lambda c: F.struct(c.alias("span"), F.when(_deviation(c["value"]) <= RANDOM_BELOW, _evidence(c["value"])).otherwise(0).alias("bits")))
-    rows = settled(rows.select(key, "known", scored.alias("candidates")), "secrets")
+    rows = settled(rows.select("own", "known", scored.alias("candidates")), "secrets")
 
     # At most MOST_BITS + 1 numbers, from the candidates of all documents.
     counts = rows.select(F.explode("candidates.bits").alias("bits")).groupBy("bits").count().collect()
     least = least_bits({r["bits"]: r["count"] for r in counts})
     random = F.transform(F.filter("candidates", lambda c: c["bits"] >= least), lambda c: c["span"])
-    return rows.select(key, F.array_sort(F.concat("known", random)).alias("spans"))
+    return rows.select("own", F.array_sort(F.concat("known", random)).alias("spans"))
+
+
+def find_secrets(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``<key>, spans`` per document; a span has ``start, kind`` (a place in KINDS), ``end`` and ``value``.
+
+    Spans come by start, then kind.  An assignment counts when its value has 8 characters or more.
+    Strings found by their randomness never overlap those found by pattern.  Null reads as empty.
+    """
+    return _with_spans(documents, text, [key]).select(F.col("own")[key].alias(key), "spans")
 
 
 def least_bits(counts: dict[int, int]) -> int:
@@ -133,23 +145,20 @@ def least_bits(counts: dict[int, int]) -> int:
     return least
 
 
-def redact(documents: DataFrame, text: str = "text", key: str = "doc_id", mask: str = "[secret]") -> DataFrame:
+def redact(documents: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
     """Replace every secret in ``text`` by ``mask``; other columns and rows stay as they are.
 
-    Spans that overlap are replaced once.  Keys may be null or repeat.
+    Spans that overlap are replaced once.  Rows carry all their columns along, so none is joined back.
     """
-    # A row's spans are found again by its key and text, so rows that share a key are told apart.
-    row = F.struct(documents[key].alias("key"), F.xxhash64(documents[text]).alias("text"))
-    found = find_secrets(documents.select(row.alias("row"), documents[text].alias("text")), "text", "row")
-    found = found.filter(F.size("spans") > 0).dropDuplicates(["row"])
-    whole, spans = documents[text], found["spans"]
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    found = _with_spans(documents, text, documents.columns)
+    whole = F.col("own")[text]
 
     def cut(state: Column, span: Column) -> Column:
         before = F.concat(F.substr(whole, state["at"] + 1, F.greatest(F.lit(0), span["start"] - state["at"])), F.lit(mask))
         new = F.when(span["start"] >= state["at"], F.concat(state["text"], before)).otherwise(state["text"])
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), new.alias("text"))
 
-    clean = F.aggregate(spans, start, cut, lambda s: F.concat(s["text"], F.substr(whole, s["at"] + 1, F.length(whole))))
-    masked = F.when(spans.isNull(), whole).otherwise(clean).alias(text)
-    return documents.join(found, row == found["row"], "left").select(*[masked if c == text else documents[c] for c in documents.columns])
+    clean = F.aggregate("spans", start, cut, lambda s: F.concat(s["text"], F.substr(whole, s["at"] + 1, F.length(whole))))
+    masked = F.when(F.size("spans") == 0, whole).otherwise(clean).alias(text)
+    return found.select(*[masked if c == text else F.col("own")[c].alias(c) for c in documents.columns])
