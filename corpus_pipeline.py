@@ -14,13 +14,14 @@ from tidewater.llm import packing, quality, secrets, set_join
 from tidewater.llm.queries import SEQUENCE_TOKENS, WORD_TOKENIZER
 from tidewater.llm.tables import settled
 from tidewater.llm.word_tokens import default_tokenizer
+from tidewater.operators.tables import delete_matching
 from tidewater.session import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects; those without an id stay."""
     rejected = quality.judge(docs, read_table(spark, folder, "labels")).filter("NOT keep").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return delete_matching(docs, rejected, ["doc_id"])
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,7 +31,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """
     groups = set_join.similar_sets(docs, width=5, percent=80)
     others = groups.filter("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return delete_matching(docs, others, ["doc_id"])
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
