@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duckdb_rows
+from tidewater.models import clustering
 from tidewater.models.clustering import assign_nearest, kmeans_cost
 from tidewater.plans import measurements as m
 
@@ -152,3 +153,27 @@ def test_tree_rules_reproduce_the_model(spark, sf001):
     checked = points.select("prediction", F.filter(hits, lambda x: x.isNotNull()).alias("hit")).collect()
     assert all(len(r.hit) == 1 and r.hit[0] == r.prediction for r in checked)
     assert len(m.species_tree_rules(spark, sf001).collect()) == len(rules)
+
+
+@pytest.mark.parametrize("most", [10_000, 15])
+def test_power_iteration_follows_the_similarities_within_groups(spark, monkeypatch, most):
+    monkeypatch.setattr(clustering, "GROUP_POINTS", most)
+    monkeypatch.setattr(clustering, "BLOCK_POINTS", 7)
+    rng = np.random.default_rng(9)
+    groups = {"a": rng.normal(size=(40, 2)), "b": rng.normal(size=(12, 2)) * 0.1, "alone": rng.normal(size=(1, 2)), None: rng.normal(size=(3, 2))}
+    rows, expected = [], {}
+    for name, own in groups.items():
+        ids = range(len(rows), len(rows) + len(own))
+        rows += [(i, name, x.tolist()) for i, x in zip(ids, own, strict=True)]
+        if name in ("a", "b"):
+            weights = np.exp(-((own[:, None] - own) ** 2).sum(2) / 2) * (1 - np.eye(len(own)))
+            value = degree = weights.sum(1)
+            for _ in range(3):
+                value = weights @ value / degree
+            expected |= dict(zip(ids, value.tolist(), strict=True))
+    table = spark.createDataFrame(rows, "sample long, plot string, features array<double>")
+    got = {r["sample"]: r.cluster for r in clustering.power_iteration(table, "plot", "sample", k=2, max_iter=3).collect()}
+    assert got.keys() == expected.keys()
+    # One-dimensional clusters are two runs of the sorted values.
+    ordered = [got[i] for i in sorted(expected, key=expected.get)]
+    assert sum(a != b for a, b in zip(ordered, ordered[1:], strict=False)) == 1

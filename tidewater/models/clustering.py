@@ -10,17 +10,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.clustering import GaussianMixture, KMeans, PowerIterationClustering
+import pyarrow as pa
+from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.values import squared_distance
 from tidewater.models.trees import VECTOR_COL, with_vector
+from tidewater.session import checkpoint_root
 
-
-# Graph algorithms pay a fixed cost per partition and iteration; this many edges per
-# partition keeps that cost small next to the work.
-EDGES_PER_PARTITION = 100_000
+# Points whose similarities to others are held at a time.
+BLOCK_POINTS = 500
+# Points of a group that one task compares with each other; larger groups are cut into slices.
+GROUP_POINTS = 10_000
 
 
 def size_partitions(df: DataFrame, rows: int, rows_per_partition: int) -> DataFrame:
@@ -109,21 +111,90 @@ def mixture_shares(model, features: Column) -> Column:
     return F.array(*[p / sum(parts[1:], parts[0]) for p in parts])
 
 
-def power_iteration(edges: DataFrame, k: int = 10, max_iter: int = 20) -> DataFrame:
-    """Cluster the vertices of a weighted graph (``src, dst, weight``): ``id, cluster``.
+def neighbour_sums(points: np.ndarray, others: np.ndarray, values: np.ndarray, same: bool) -> np.ndarray:
+    """For each point, the ``values`` of the others weighted by similarity, ``exp(-d ** 2 / 2)``.
 
-    Initialised by vertex degree; each undirected edge is given once.  The result is
-    checkpointed to the session's checkpoint folder.
+    ``same`` tells that both are one list, in which no point is its own neighbour.  Only the
+    similarities of BLOCK_POINTS points are held at a time.
     """
-    pic = PowerIterationClustering(
-        k=k, maxIter=max_iter, initMode="degree", srcCol="src", dstCol="dst", weightCol="weight"
-    )
-    # The algorithm walks its input several times; keep the edges for the fit, sized to
-    # about EDGES_PER_PARTITION edges per partition (each iteration costs a few jobs per
-    # partition), and checkpoint the assignment so the edges can be released afterwards.
-    kept = edges.persist()
-    try:
-        graph = size_partitions(kept, kept.count(), EDGES_PER_PARTITION)
-        return pic.assignClusters(graph).checkpoint(eager=True)
-    finally:
-        kept.unpersist()
+    out = np.zeros(len(points))
+    squares = (others**2).sum(1)
+    for first in range(0, len(points), BLOCK_POINTS):
+        own = points[first : first + BLOCK_POINTS]
+        apart = np.maximum(0, (own**2).sum(1)[:, None] + squares - 2 * own @ others.T)
+        weights = np.exp(-apart / 2)
+        if same:
+            weights[np.arange(len(own)), first + np.arange(len(own))] = 0
+        out[first : first + BLOCK_POINTS] = weights @ values
+    return out
+
+
+def _features(table: pa.Table) -> np.ndarray:
+    return table["features"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+
+
+def _walk_together(groups: DataFrame, steps: int) -> DataFrame:
+    """``id, value`` after all steps, for groups that one task can hold."""
+
+    def walk(table: pa.Table) -> pa.Table:
+        points = _features(table)
+        degree = neighbour_sums(points, points, np.ones(len(points)), True)
+        value = degree
+        for _ in range(steps):
+            value = np.divide(neighbour_sums(points, points, value, True), degree, out=np.zeros(len(points)), where=degree > 0)
+        return pa.table({"id": table["id"], "value": value}).slice(0, len(table) if len(table) > 1 else 0)
+
+    return groups.select("group", "id", "features").groupBy("group").applyInArrow(walk, "id long, value double")
+
+
+def _walk_apart(groups: DataFrame, steps: int) -> DataFrame:
+    """``id, value`` after all steps, for groups cut into ``slices``, every two of which meet in a task of their own."""
+    own = groups.withColumn("own", F.pmod(F.xxhash64("id"), F.col("slices")).cast("int")).checkpoint()
+    every = F.explode(F.sequence(F.lit(0), F.col("slices") - 1).cast("array<int>"))
+    asked = own.select("group", "own", "id", "features", every.alias("other"))
+    by = ["group", "own", "other"]
+
+    def meet(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not len(left) or not len(right):
+            return pa.table({"id": left["id"].slice(0, 0), "value": np.zeros(0)})
+        same = left["own"][0] == left["other"][0]
+        left, right = left.sort_by("id"), right.sort_by("id")
+        return pa.table({"id": left["id"], "value": neighbour_sums(_features(left), _features(right), right["value"].to_numpy(), same)})
+
+    def product(values: DataFrame) -> DataFrame:
+        # New names for the columns of both sides, which share their source.
+        known = own.withColumnRenamed("own", "met").join(values, "id").withColumn("own", every)
+        known = known.select(*[F.col(a).alias(b) for a, b in (("group", "group"), ("own", "own"), ("met", "other"), ("id", "id"), ("features", "features"), ("value", "value"))])
+        return asked.groupBy(*by).cogroup(known.groupBy(*by)).applyInArrow(meet, "id long, value double").groupBy("id").agg(F.sum("value").alias("value")).checkpoint()
+
+    degree = product(own.select("id", F.lit(1.0).alias("value")))
+    value = degree
+    for _ in range(steps):
+        after = product(value).join(degree.withColumnRenamed("value", "degree"), "id")
+        value = after.select("id", F.coalesce(F.try_divide("value", "degree"), F.lit(0.0)).alias("value")).checkpoint()
+    return value
+
+
+def power_iteration(points: DataFrame, group: str, key: str, k: int = 10, max_iter: int = 20) -> DataFrame:
+    """Cluster points by power iteration over their similarities within each group: ``<key>, cluster``.
+
+    Points are ``<key>, <group>, features``, with distinct integer keys.  Two points of a group are
+    linked with weight ``exp(-d ** 2 / 2)``.  A walk along the links starts from each point's sum of
+    weights; after ``max_iter`` steps k-means puts the values into ``k`` clusters.  Links are computed
+    anew at every step and never stored, so memory grows with the points and not with their pairs.
+    Points without another in their group, or without a group, are left out.
+    """
+    checkpoint_root(points.sparkSession)  # fails fast without a shared checkpoint folder
+    own = points.select(F.col(key).cast("long").alias("id"), F.col(group).alias("group"), "features").filter(F.col("group").isNotNull()).checkpoint()
+    large = own.groupBy("group").agg(F.ceil(F.count("*") / GROUP_POINTS).cast("int").alias("slices")).filter("slices > 1").checkpoint()
+    walked = _walk_together(own.join(large, "group", "left_anti"), max_iter)
+    if not large.isEmpty():
+        walked = walked.unionByName(_walk_apart(own.join(large, "group"), max_iter))
+    walked = walked.checkpoint()
+    # Each step would be divided by one number for all groups; doing so once at the end is the same.
+    mean = walked.agg(F.avg("value")).first()[0]
+    if mean is None:
+        return walked.select(F.col("id").alias(key), F.lit(0).alias("cluster"))
+    placed = walked.select("id", F.array(F.col("value") / (mean or 1.0)).alias("features"))
+    centres = centres_of(fit_kmeans(placed, k=k, max_iter=30))
+    return assign_nearest(placed, centres).select(F.col("id").alias(key), "cluster")

@@ -339,8 +339,7 @@ def plot_similarity_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 def plot_power_iteration(spark: SparkSession, folder: str) -> DataFrame:
     """Ten power-iteration clusters of the within-plot similarity graph: ``sample_id, cluster``."""
-    assigned = clustering.power_iteration(plot_similarity_graph(spark, folder), k=10, max_iter=20)
-    return assigned.select(F.col("id").alias("sample_id"), F.col("cluster").cast("int"))
+    return clustering.power_iteration(points(spark, folder), group="plot", key="sample_id", k=10, max_iter=20)
 
 
 def pic_cluster_members(spark: SparkSession, folder: str) -> DataFrame:
