@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 
 from tests.conftest import assert_same_rows, duckdb_rows
@@ -89,3 +90,22 @@ def test_stats_with_missing_worked_example(spark):
 def test_jobs_match_reference_sql(spark, request, job, sql, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder).collect(), duckdb_rows(folder, sql))
+
+
+def test_medians_from_summaries_alone(spark, sf001, tmp_path):
+    got = linkage.pair_medians_merged_by_block(spark, sf001, str(tmp_path / "sketches")).collect()
+    scores = np.array([[np.nan if s is None else s for s in r.scores] for r in linkage.valid_pair_rows(spark, sf001).select("scores").collect()], float)
+    assert [r.pos for r in sorted(got)] == list(range(9))
+    for r in got:
+        own = scores[:, r.pos][~np.isnan(scores[:, r.pos])]
+        assert r.n == len(own) and r.median in own
+        assert (own < r.median).sum() <= 0.51 * r.n and (own <= r.median).sum() >= 0.49 * r.n
+
+
+def test_a_new_file_is_added_without_the_old_ones(spark, tmp_path):
+    path = str(tmp_path / "sketches")
+    rows = [("a", [1.0, None]), ("a", [3.0, None]), ("b", [5.0, None])]
+    table = spark.createDataFrame(rows, "block string, scores array<double>")
+    linkage.add_score_sketches(table.filter("block = 'a'"), path)
+    linkage.add_score_sketches(table, path)
+    assert sorted((r.block, r.pos, r.n) for r in spark.read.parquet(path).collect()) == [("a", 0, 2), ("b", 0, 1)]
