@@ -109,3 +109,16 @@ def test_a_new_file_is_added_without_the_old_ones(spark, tmp_path):
     linkage.add_score_sketches(table.filter("block = 'a'"), path)
     linkage.add_score_sketches(table, path)
     assert sorted((r.block, r.pos, r.n) for r in spark.read.parquet(path).collect()) == [("a", 0, 2), ("b", 0, 1)]
+
+
+def test_match_probability_never_falls_with_the_score(spark, sf001):
+    rows = sorted(linkage.linkage_score_calibration(spark, sf001).collect())
+    # Pool neighbouring scores for as long as a higher one has a lower share.
+    pools: list[list[float]] = []
+    for r in rows:
+        pools.append([r.matches, r.pairs, 1])
+        while len(pools) > 1 and pools[-2][0] / pools[-2][1] >= pools[-1][0] / pools[-1][1]:
+            last = pools.pop()
+            pools[-1] = [a + b for a, b in zip(pools[-1], last, strict=True)]
+    expected = [m / n for m, n, size in pools for _ in range(int(size))]
+    assert [r.probability for r in rows] == pytest.approx(expected)
