@@ -9,7 +9,6 @@ computed per row from the trees' own predictions in one pass.
 from __future__ import annotations
 
 from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
     DecisionTreeClassifier,
     RandomForestClassificationModel,
     RandomForestClassifier,
@@ -19,9 +18,13 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.values import left_sum
+from tidewater.models.tree_columns import tree_sql, trees_of
 from tidewater.session import write_mode
 
 VECTOR_COL = "_fv"
+# Models with more nodes are scored by Spark's own transformer: as expressions, their code would be too long to compile well.
+EXPRESSION_NODES = 500
 
 
 def with_vector(df: DataFrame, features: str = "features") -> DataFrame:
@@ -79,8 +82,23 @@ def fit_forest_regressor(
     return est.fit(with_vector(train))
 
 
+def _nodes(model) -> int:
+    return model.totalNumNodes if hasattr(model, "totalNumNodes") else model.numNodes
+
+
 def predict(model, df: DataFrame, out: str = "prediction") -> DataFrame:
-    """Add ``out``, the model's prediction for ``features``; other columns are kept."""
+    """Add ``out``, the model's prediction for ``features``; other columns are kept.
+
+    Trees, and forests for regression, are scored as SQL expressions, so tasks need no model.
+    """
+    if not isinstance(model, RandomForestClassificationModel) and _nodes(model) <= EXPRESSION_NODES:
+        trees = [F.expr(tree_sql(t)) for t in trees_of(model)]
+        return df.withColumn(out, left_sum(trees) / F.lit(float(len(trees))))
+    return predict_by_model(model, df, out)
+
+
+def predict_by_model(model, df: DataFrame, out: str = "prediction") -> DataFrame:
+    """As :func:`predict`, by Spark's own transformer, whatever the size of the model."""
     model = model.copy()
     model.setFeaturesCol(VECTOR_COL).setPredictionCol(out)
     extra = []
@@ -95,16 +113,14 @@ def predict(model, df: DataFrame, out: str = "prediction") -> DataFrame:
 
 def majority_vote(model: RandomForestClassificationModel, df: DataFrame, out: str = "prediction") -> DataFrame:
     """Predict by the majority of the forest's trees; a tie goes to the lowest label."""
-    scored = with_vector(df)
-    cols = []
-    for i, tree in enumerate(model.trees):
-        t: DecisionTreeClassificationModel = tree.copy()
-        name = f"_vote{i}"
-        t.setFeaturesCol(VECTOR_COL).setPredictionCol(name)
-        t.setRawPredictionCol(f"_raw{i}").setProbabilityCol(f"_prob{i}")
-        scored = t.transform(scored).drop(f"_raw{i}", f"_prob{i}")
-        cols.append(name)
-    return scored.withColumn(out, majority(cols, model.numClasses)).drop(VECTOR_COL, *cols)
+    cols = [f"_vote{i}" for i in range(len(model.trees))]
+    if _nodes(model) <= EXPRESSION_NODES:
+        scored = df.withColumns({c: F.expr(tree_sql(t)) for c, t in zip(cols, model.trees, strict=True)})
+    else:
+        scored = df
+        for c, tree in zip(cols, model.trees, strict=True):
+            scored = predict_by_model(tree, scored, c)
+    return scored.withColumn(out, majority(cols, model.numClasses)).drop(*cols)
 
 
 def class_probability(model, df: DataFrame, label: int, out: str) -> DataFrame:
