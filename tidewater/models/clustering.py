@@ -1,8 +1,9 @@
 """Clustering: k-means, Gaussian mixtures, nearest-centre assignment, power iteration.
 
-Points are ``features array<double>`` rows.  Assignment to given centres is a pure Column
+Points are ``features array<double>`` rows.  Assignment to a few given centres is a pure Column
 expression (no model, no Python): the nearest centre is the minimum of
-``struct(distance2, index)`` over the centres, so ties go to the lower index.
+``struct(distance2, index)`` over the centres, so ties go to the lower index.  Many centres are
+searched in numpy, with the same result.
 """
 
 from __future__ import annotations
@@ -16,9 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.values import squared_distance
+from tidewater.models.nearest import nearest_of_many
 from tidewater.models.trees import VECTOR_COL, with_vector
 from tidewater.session import checkpoint_root
 
+# More centres than this are searched by matrix products; as an expression each, their code would be too long.
+EXPRESSION_CENTRES = 50
 # Points whose similarities to others are held at a time.
 BLOCK_POINTS = 500
 # Points of a group that one task compares with each other; larger groups are cut into slices.
@@ -40,6 +44,8 @@ def size_partitions(df: DataFrame, rows: int, rows_per_partition: int) -> DataFr
 
 def nearest_centre(features: Column, centres: Sequence[Sequence[float]]) -> Column:
     """``struct(d, c)``: squared distance to, and index of, the nearest centre (ties: lower)."""
+    if len(centres) > EXPRESSION_CENTRES:
+        return nearest_of_many(features, centres)
     options = []
     for idx, centre in enumerate(centres):
         coords = [features[i] for i in range(len(centre))]

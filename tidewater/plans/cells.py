@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.operators.history import value_periods
 from tidewater.session import new_work_dir, read_table
 from tidewater.sources.cells import cells_put as append_cells
 from tidewater.sources.cells import cells_range_scan as range_scan
@@ -36,6 +37,16 @@ def cells_latest_scan(
     return cells_scan(stored_cells(spark, folder, store), family, qualifier)
 
 
+def cell_value_history(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The periods in which a cell kept one value, to read the table as it stood at any version:
+    ``row_key, family, qualifier, value, from_version, to_version, writes``.
+
+    A cell had ``value`` at a version ``v`` when ``from_version <= v`` and ``v < to_version``, or
+    ``to_version`` is null.  Null writes store nothing, so they end no period.
+    """
+    return value_periods(stored_cells(spark, folder, store), ["row_key", "family", "qualifier"])
+
+
 def cells_range_scan(
     spark: SparkSession,
     folder: str,
@@ -68,3 +79,18 @@ FROM ({STORED_CELLS_SQL})
 WHERE family = 'cf1' AND row_key::BLOB >= 'rowkey 2'::BLOB AND row_key::BLOB < 'rowkey 4'::BLOB
 GROUP BY row_key
 """
+
+CELL_VALUE_HISTORY_SQL = """
+WITH cells AS (SELECT DISTINCT * FROM cell_puts WHERE value IS NOT NULL),
+marked AS (
+  SELECT *, value IS DISTINCT FROM lag(value) OVER (PARTITION BY row_key, family, qualifier ORDER BY version) AS begins
+  FROM cells),
+numbered AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY row_key, family, qualifier ORDER BY version) AS period FROM marked),
+periods AS (
+  SELECT row_key, family, qualifier, value, min(version) AS from_version, count(*)::BIGINT AS writes
+  FROM numbered GROUP BY row_key, family, qualifier, value, period)
+SELECT row_key, family, qualifier, value, from_version,
+  lead(from_version) OVER (PARTITION BY row_key, family, qualifier ORDER BY from_version) AS to_version, writes
+FROM periods
+"""

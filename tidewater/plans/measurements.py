@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import format_id_list
 from tidewater.functions.values import gaussian_similarity, seeded_md5_bucket, squared_distance
 from tidewater.models import clustering, trees
+from tidewater.models.linear import linear_effects
 from tidewater.operators.aggregates import cluster_members, column_stats
 from tidewater.operators.transforms import cluster_sizes, hash_split, train_test_split, unordered_pairs
 from tidewater.session import new_work_dir, read_table
@@ -249,6 +250,34 @@ def kmeans_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def feature_codebook(spark: SparkSession, folder: str, codes: int = 256, out: str | None = None) -> DataFrame:
+    """Compress every complete sample to the number of its nearest typical sample: ``sample_id, code,
+    distance2``.
+
+    The typical samples are the centres of a k-means fit with up to ``codes`` clusters, so a code fits one
+    byte and ``distance2`` is the squared error of reading it back.  Under ``out`` (a fresh folder by default)
+    the job leaves the model, the codes and a one-row report with the sum of the errors.
+    """
+    out = out or new_work_dir(spark, "feature_codebook")
+    pts = points(spark, folder)
+    model = clustering.fit_kmeans(pts, k=codes)
+    trees.save_model(model, f"{out}/model")
+    coded = clustering.assign_nearest(pts, clustering.centres_of(model))
+    return _materialise(coded.select("sample_id", F.col("cluster").alias("code"), "distance2"), out, _wssse_report)
+
+
+def target_feature_effects(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """How much each feature moves the target, by least squares: ``term, coefficient, std_error, t_value``.
+
+    Under ``out`` (a fresh folder by default) the job leaves a one-row report with the number of examples
+    and the share of variance explained.
+    """
+    out = out or new_work_dir(spark, "target_feature_effects")
+    effects, report = linear_effects(regression_examples(spark, folder), MEASUREMENT_FEATURES)
+    report.write.parquet(f"{out}/report")
+    return effects
+
+
 def feature_gaussian_mixture(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Two-component Gaussian mixture of the complete samples: weight, mean, covariance."""
     model_dir = model_dir or new_work_dir(spark, "feature_gmm")

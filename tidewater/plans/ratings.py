@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.values import seeded_md5_bucket
+from tidewater.models.rules import association_rules
 from tidewater.operators.aggregates import count_by_value, count_where
 from tidewater.operators.sketches import approx_distinct_per_key, approx_quantiles_per_key
 from tidewater.operators.transforms import ranked_counts, top_k
@@ -176,6 +177,17 @@ def rating_user_activity_deciles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def item_association_rules(spark: SparkSession, folder: str, least_users: int = 10, least_share: float = 0.01) -> DataFrame:
+    """Which items users like who like certain others: ``if_items, then_item, users, confidence, lift``.
+
+    A user likes an item whose current rating is 4 or more.  Sets of items of any size count when at least
+    ``least_users`` users, and ``least_share`` of all users, like every item in them.
+    """
+    liked = F.collect_set(F.when(F.col("rating") >= 4, F.col("item_id"))).alias("items")
+    users = rating_latest_merge(spark, folder).groupBy("user_id").agg(liked)
+    return association_rules(users, least_users, least_share).withColumnRenamed("baskets", "users")
+
+
 # Reference SQL (DuckDB).  Valid rating lines typed as the parser types them.
 VALID_RATINGS_SQL = """
 SELECT line, user_id, item_id, rating, make_timestamp(ts * 1000000) AS rated_at

@@ -28,7 +28,7 @@ from tidewater.plans.ratings import VALID_RATINGS_SQL
 from tidewater.session import new_work_dir, path_exists
 from tidewater.sources.files import read_class_examples
 from tidewater.sources.records import SPECIES_INDEX, features_present, parse_pair_lines, parse_rating_lines, parse_timed_rows
-from tidewater.streaming.sinks import BatchLog, latest_rows, read_stream_table
+from tidewater.streaming.sinks import BatchLog, latest_rows, read_stream_table, running_totals
 
 RATING_SCHEMA = "line string"
 PAIR_SCHEMA = "block string, line string"
@@ -202,15 +202,18 @@ def species_stream_scores(
 
 
 def text_stream_word_count(spark: SparkSession, folder: str, run: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Running count of every single-space token over the stream of text lines."""
+    """Running count of every single-space token over the stream of text lines.
+
+    The totals live in the stream's own state store and are read from there, so nothing else is
+    written and a read costs the same however many micro-batches there were.
+    """
     run = run or new_work_dir(spark, "text_stream_word_count")
-    log = BatchLog(f"{run}/log")
     stream = read_stream_table(spark, folder, "text_lines", TEXT_SCHEMA, max_files)
     agg = stream.select(F.explode(space_tokens("line")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count")
     )
-    _update_to_log(agg, log, f"{run}/checkpoint", ["word"])
-    return latest_rows(log.read(spark, "word string, count bigint"), ["word"])
+    _run(agg.writeStream.outputMode("update").format("noop"), f"{run}/checkpoint")
+    return running_totals(spark, f"{run}/checkpoint", "word string, count bigint")
 
 
 # ------------------------------------------------------------------ timed rows

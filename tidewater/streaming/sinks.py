@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import path_exists
+
 _PREFIX = "batch="
 _SNAPSHOTS = "compacted"
 
@@ -43,6 +45,20 @@ def read_stream_folder(spark: SparkSession, folder: str, schema: str, max_files:
     return reader.parquet(folder)
 
 
+def running_totals(spark: SparkSession, checkpoint: str, schema: str) -> DataFrame:
+    """The current groups of a stream's aggregation, read from its state store.
+
+    For a stream with one aggregation whose results are kept as they are, such as counts, sums and extremes;
+    a mean is kept as its parts.  ``schema`` names the grouping columns, then the results.  Before the first
+    micro-batch there are no rows.
+    """
+    empty = spark.createDataFrame([], schema)
+    if not path_exists(spark, f"{checkpoint}/state/0"):
+        return empty
+    stored = spark.read.format("statestore").load(checkpoint).select("key.*", "value.*")
+    return stored.toDF(*empty.columns).select(*[F.col(f.name).cast(f.dataType) for f in empty.schema])
+
+
 class BatchLog:
     """A folder of per-batch Parquet outputs written at most once per batch id."""
 
