@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import base64
 import heapq
-import unicodedata
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -66,12 +66,20 @@ def _cutter() -> tuple[np.ndarray, np.ndarray]:
 
 @cache
 def _classes() -> np.ndarray:
-    """LETTER, NUMBER, SIGN or WHITE for every code point, by its Unicode category."""
-    by_category = {"L": LETTER, "N": NUMBER}
-    out = np.array([by_category.get(unicodedata.category(chr(c))[0], SIGN) for c in range(0x110000)], np.uint8)
-    # Unicode's White_Space property, as ranges of code points.
-    for first, last in ((0x09, 0x0D), (0x20, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680), (0x2000, 0x200A), (0x2028, 0x2029), (0x202F, 0x202F), (0x205F, 0x205F), (0x3000, 0x3000)):
-        out[first : last + 1] = WHITE
+    """LETTER, NUMBER, SIGN or WHITE for every code point, as the tiktoken library classes it.
+
+    The library is asked once which characters match each class, so both follow one Unicode version.
+    """
+    out = np.full(0x110000, SIGN, np.uint8)
+    single = {bytes([b]): b for b in range(256)}
+    # All code points but the surrogates, in parts, which keeps the lists of tokens short.
+    known = np.delete(np.arange(len(out), dtype="<u4"), slice(0xD800, 0xE000))
+    parts = [part.tobytes().decode("utf-32-le") for part in np.array_split(known, 32)]
+    for own, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (WHITE, r"\s+")):
+        matching = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single, special_tokens={})
+        for part in parts:
+            found = bytes(matching.encode_ordinary(part)).decode().encode("utf-32-le")
+            out[np.frombuffer(found, "<u4")] = own
     return out
 
 
