@@ -3,15 +3,17 @@
 Documents are cut into pieces no longer than a sequence, and the pieces are dealt by hash into
 groups of bounded size, each packed by one task: best fit in decreasing order first, then a
 local search over the bins that are not full.  The search moves a piece from one such bin to
-another, or exchanges one or two pieces of a bin for a longer one of another, so that the
-receiving bin becomes full.  Each step raises the sum of squared fills, which gathers the free
-space in ever fewer bins until those empty.
+another, or exchanges one or two pieces of a bin for a longer one of another.  Steps that fill the
+receiving bin come first, then those that raise the sum of squared fills the most.  Each step raises that
+sum, which gathers the free space in ever fewer bins until those empty.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,9 @@ from tidewater.llm.word_tokens import share_file, word_encoder
 
 # Pieces packed together by one task.  More would fill the last few sequences of a group only.
 GROUP_PIECES = 25_000
+# How often all bins with free space are gone through for exchanges that do not fill one, and how many bins
+# with a piece of the same length are looked at for each.
+SWEEPS, HOLDERS = 10, 8
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -82,7 +87,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
 
 
 def improve(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
-    """Fill bins that are not full with pieces of others, until no exchange fills one."""
+    """Move and exchange pieces between bins that are not full, which empties some of them."""
     size = lengths.tolist()
     free = {b: capacity - sum(size[i] for i in bins[b]) for b in range(len(bins))}
     free = {b: gap for b, gap in free.items() if gap}
@@ -91,37 +96,69 @@ def improve(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[l
         for i in bins[b]:
             holders[size[i]].add(b)
 
-    def donor(length: int, but: int) -> int | None:
-        return next((b for b in holders.get(length, ()) if b != but), None)
-
-    def exchange(to: int) -> bool:
-        own, gap = bins[to], free[to]
+    def gives(to: int) -> list[tuple[int, ...]]:
+        """What a bin may give away: nothing, one piece or two."""
         # Pieces of one length are alike: two of each are enough to choose from.
         alike: dict[int, list[int]] = defaultdict(list)
-        for i in own:
+        for i in bins[to]:
             alike[size[i]].append(i)
         some = [i for same in alike.values() for i in same[:2]]
-        gives = [(), *((i,) for i in some), *((i, j) for k, i in enumerate(some) for j in some[:k])]
-        for given in gives:
-            wanted = gap + sum(size[i] for i in given)
-            if wanted <= capacity and (other := donor(wanted, to)) is not None:
-                taken = next(i for i in bins[other] if size[i] == wanted)
-                for b in (to, other):
-                    for i in bins[b]:
-                        holders[size[i]].discard(b)
-                bins[to] = [i for i in own if i not in given] + [taken]
-                bins[other] = [i for i in bins[other] if i != taken] + list(given)
-                free[other] += gap
-                del free[to]
-                for i in bins[other]:
-                    holders[size[i]].add(other)
+        return [(), *((i,) for i in some), *((i, j) for k, i in enumerate(some) for j in some[:k])]
+
+    def exchange(to: int, given: tuple[int, ...], other: int, length: int) -> None:
+        """Take a piece of ``length`` from ``other`` for those given."""
+        taken = next(i for i in bins[other] if size[i] == length)
+        for b in (to, other):
+            for i in bins[b]:
+                holders[size[i]].discard(b)
+        more = length - sum(size[i] for i in given)
+        bins[to] = [i for i in bins[to] if i not in given] + [taken]
+        bins[other] = [i for i in bins[other] if i != taken] + list(given)
+        free[other] += more
+        free[to] -= more
+        if not free[to]:
+            del free[to]
+        for b in (to, other):
+            if b in free:
+                for i in bins[b]:
+                    holders[size[i]].add(b)
+
+    def fill(to: int) -> bool:
+        for given in gives(to):
+            wanted = free[to] + sum(size[i] for i in given)
+            other = next((b for b in holders.get(wanted, ()) if b != to), None)
+            if other is not None:
+                exchange(to, given, other, wanted)
                 return True
         return False
 
+    def lift(to: int, kinds: list[int]) -> bool:
+        """The exchange that raises the squared fills of two bins the most, if one does."""
+        best = (0,)
+        for given in gives(to):
+            given_size = sum(size[i] for i in given)
+            at = bisect_right(kinds, given_size + free[to]) - 1
+            while at >= 0 and kinds[at] > given_size:
+                more = kinds[at] - given_size
+                for other in islice(holders[kinds[at]], HOLDERS):
+                    rise = more * (free[other] - free[to] + more)
+                    if other != to and rise > best[0]:
+                        best = (rise, given, other, kinds[at])
+                if best[0] >= more * (capacity + more):
+                    break
+                at -= 1
+        if best[0]:
+            exchange(to, *best[1:])
+        return best[0] > 0
+
     waiting = sorted(free, key=free.get)
     while waiting:
-        filled = [b for b in waiting if b in free and exchange(b)]
+        filled = [b for b in waiting if b in free and fill(b)]
         waiting = sorted(free, key=free.get) if filled else []
+    for _ in range(SWEEPS):
+        kinds = sorted(length for length, held in holders.items() if held)
+        if not [b for b in sorted(free, key=free.get) if b in free and bins[b] and lift(b, kinds)]:
+            break
     # What is left open is packed anew, which may save the last bins.
     left = [i for b in free for i in bins[b]]
     again = [[left[k] for k in b] for b in best_fit(lengths[left], capacity)] if left else []
