@@ -28,9 +28,9 @@ from tidewater.llm.word_tokens import share_file, word_encoder
 
 # Pieces packed together by one task.  More would fill the last few sequences of a group only.
 GROUP_PIECES = 25_000
-# How often all bins with free space are gone through for exchanges that do not fill one, and how many bins
-# with a piece of the same length are looked at for each.
-SWEEPS, HOLDERS = 10, 8
+# The effort for exchanges that do not fill a bin: how often all bins with free space are gone through, how many
+# choices of pieces to give away are tried in each, and how many lengths, and bins with one, are looked at for each.
+SWEEPS, CHOICES, HOLDERS = 10, 100, 8
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -135,18 +135,15 @@ def improve(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[l
     def lift(to: int, kinds: list[int]) -> bool:
         """The exchange that raises the squared fills of two bins the most, if one does."""
         best = (0,)
-        for given in gives(to):
+        for given in gives(to)[:CHOICES]:
             given_size = sum(size[i] for i in given)
-            at = bisect_right(kinds, given_size + free[to]) - 1
-            while at >= 0 and kinds[at] > given_size:
-                more = kinds[at] - given_size
-                for other in islice(holders[kinds[at]], HOLDERS):
-                    rise = more * (free[other] - free[to] + more)
-                    if other != to and rise > best[0]:
-                        best = (rise, given, other, kinds[at])
-                if best[0] >= more * (capacity + more):
-                    break
-                at -= 1
+            at = bisect_right(kinds, given_size + free[to])
+            for length in kinds[max(at - HOLDERS, bisect_right(kinds, given_size)) : at]:
+                more = length - given_size
+                for other in islice(holders[length], HOLDERS):
+                    rise = more * (free[other] - free[to] + more) if other != to else 0
+                    if rise > best[0]:
+                        best = (rise, given, other, length)
         if best[0]:
             exchange(to, *best[1:])
         return best[0] > 0
