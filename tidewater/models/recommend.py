@@ -26,6 +26,8 @@ INT_MAX = 2**31 - 1
 IDS_PER_BLOCK = 4096
 # Ratings per block of Spark's ALS; the block count grows with the data.
 RATINGS_PER_BLOCK = 100_000
+# Iterations of Spark's ALS after which the shuffled factors of earlier ones are deleted.
+ITERATIONS_KEPT = 3
 # Ratings of one item or user that one task may hold.
 RATINGS_PER_TASK = 5_000_000
 
@@ -74,7 +76,7 @@ def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float =
         train = train.join(own, col).drop(col).withColumnRenamed("model_id", col)
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg, implicitPrefs=False, userCol="user_id", itemCol="item_id", ratingCol="rating",
-        numUserBlocks=blocks, numItemBlocks=blocks, seed=seed,
+        numUserBlocks=blocks, numItemBlocks=blocks, seed=seed, checkpointInterval=ITERATIONS_KEPT,
     )
     model = als.fit(train)
 
