@@ -128,3 +128,10 @@ def test_blocks_without_better_items_are_left_out(spark, monkeypatch):
     worth = recommend.blocks_worth_meeting(users.astype(float), least, centres, radii)
     assert worth.mean() < 0.5
     assert all(worth[u, b] for u in range(30) for b in range(10) if scores[u, 20 * b : 20 * b + 20].max() >= least[u])
+
+
+def test_blocks_grow_instead_of_their_number():
+    assert [recommend.als_blocks(n) for n in (0, 1, 250_000, 1_200_000)] == [1, 1, 3, 12]
+    # Each further block would be sent the factors of nearly every user again.
+    assert recommend.als_blocks(25_000_000) == 12
+    assert recommend.als_blocks(150_000_000) == 19

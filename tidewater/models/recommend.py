@@ -24,12 +24,15 @@ from tidewater.session import checkpoint_root
 INT_MAX = 2**31 - 1
 # Users, and items, of one block when they are scored against each other.
 IDS_PER_BLOCK = 4096
-# Ratings per block of Spark's ALS; the block count grows with the data.
+# Ratings per block of Spark's ALS, up to so many blocks; from there on the blocks grow, up to a largest size.
+# In every iteration an id's factors are sent to each block that rates it, so more blocks mean more to shuffle.
 RATINGS_PER_BLOCK = 100_000
+USUAL_BLOCKS = 12
+MOST_PER_BLOCK = 8_000_000
 # Iterations of Spark's ALS after which the shuffled factors of earlier ones are deleted.
 ITERATIONS_KEPT = 3
 # Ratings of one item or user that one task may hold.
-RATINGS_PER_TASK = 5_000_000
+RATINGS_PER_TASK = 20_000_000
 
 
 @dataclass
@@ -62,6 +65,11 @@ def _model_ids(ratings: DataFrame, col: str, fits: bool) -> DataFrame:
     return with_row_index(ids, [col], "model_id").select(col, F.col("model_id").cast("int"))
 
 
+def als_blocks(n: int) -> int:
+    """The number of blocks in which Spark's ALS holds ``n`` ratings."""
+    return max(1, min(-(-n // RATINGS_PER_BLOCK), max(USUAL_BLOCKS, -(-n // MOST_PER_BLOCK))))
+
+
 def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.01, seed: int = 42) -> Factorisation:
     """Fit explicit ALS on ``user_id, item_id, rating`` (every row is one observation)."""
     fits, n = _profile(ratings)
@@ -69,7 +77,7 @@ def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float =
         most = max(ratings.groupBy(c).count().agg(F.max("count")).first()[0] for c in ("user_id", "item_id"))
         if most > RATINGS_PER_TASK:
             return fit_from_sums(ratings, rank, max_iter, reg)
-    blocks = max(1, -(-n // RATINGS_PER_BLOCK))
+    blocks = als_blocks(n)
     train = ratings.select("user_id", "item_id", F.col("rating").cast("float").alias("rating"))
     ids = {} if fits else {c: _model_ids(ratings, c, fits) for c in ("user_id", "item_id")}
     for col, own in ids.items():
