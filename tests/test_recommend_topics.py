@@ -130,6 +130,32 @@ def test_blocks_without_better_items_are_left_out(spark, monkeypatch):
     assert all(worth[u, b] for u in range(30) for b in range(10) if scores[u, 20 * b : 20 * b + 20].max() >= least[u])
 
 
+def test_items_too_short_for_a_better_score_are_not_scored(monkeypatch):
+    monkeypatch.setattr(recommend, "ITEMS_AT_ONCE", 50)
+    rng = np.random.default_rng(7)
+    directions = rng.normal(size=(2000, 4))
+    items = (directions / np.linalg.norm(directions, axis=1)[:, None] * np.geomspace(5, 0.01, 2000)[:, None]).astype(np.float32)
+    items[7] = items[3]  # the same scores: the smaller id comes first
+    users, ids = rng.normal(size=(60, 4)).astype(np.float32), rng.permutation(2000)
+    rated = np.array([(u, i) for i in range(200) for u in range(0, 60, i % 5 + 1)]).T
+    scored = []
+
+    class Recorded(np.ndarray):
+        def __getitem__(self, key):
+            scored.extend([key.start] if isinstance(key, slice) else [])
+            return super().__getitem__(key)
+
+    user, item, score = recommend._search(users, items.view(Recorded), ids, rated, np.full(60, -np.inf), 5)
+    assert 200 <= max(scored) < 1500
+    exact = np.zeros((60, 2000), np.float32)
+    for a, b in zip(users.T, items.T, strict=True):
+        exact += a[:, None] * b
+    exact[rated[0], rated[1]] = -np.inf
+    for u in range(60):
+        best = np.lexsort([ids, -exact[u]])[:5]
+        assert item[user == u].tolist() == ids[best].tolist() and score[user == u].tolist() == exact[u, best].tolist()
+
+
 def test_blocks_grow_instead_of_their_number():
     assert [recommend.als_blocks(n) for n in (0, 1, 250_000, 1_200_000)] == [1, 1, 3, 12]
     # Each further block would be sent the factors of nearly every user again.

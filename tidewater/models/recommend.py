@@ -23,7 +23,10 @@ from tidewater.session import checkpoint_root
 
 INT_MAX = 2**31 - 1
 # Users, and items, of one block when they are scored against each other.
-IDS_PER_BLOCK = 4096
+IDS_PER_BLOCK = 16_384
+# Users and items of such blocks whose scores are held at once.
+USERS_AT_ONCE = 2048
+ITEMS_AT_ONCE = 512
 # Ratings per block of Spark's ALS, up to so many blocks; from there on the blocks grow, up to a largest size.
 # In every iteration an id's factors are sent to each block that rates it, so more blocks mean more to shuffle.
 RATINGS_PER_BLOCK = 100_000
@@ -175,31 +178,76 @@ def load_factorisation(spark: SparkSession, path: str) -> Factorisation:
     return Factorisation(users, items, len(first["features"]) if first else 1)
 
 
+def _best_per_user(user: np.ndarray, item: np.ndarray, score: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``n`` highest scores of each user, best first (ties: smaller item)."""
+    order = np.lexsort([item, -score, user])
+    user = user[order]
+    keep = np.arange(len(user)) - np.searchsorted(user, user) < n
+    return user[keep], item[order][keep], score[order][keep]
+
+
+def _search(of_users: np.ndarray, of_items: np.ndarray, item_ids: np.ndarray, rated: np.ndarray, least: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
+    """The ``n`` best unrated items of each user that score ``least`` or more: user's row, item id, score.
+
+    Items come longest first, and ``rated`` holds rows of users and of items, ordered by item.  No score
+    exceeds the product of both lengths, so a user is done when that falls below the ``n``-th best found.
+    """
+    rank = of_users.shape[1]
+    margin = rank * 2.0**-22  # the matrix product rounds otherwise than the sum in order that gives the score
+    lengths = np.linalg.norm(of_items.astype(float), axis=1)
+    reach, least = np.linalg.norm(of_users.astype(float), axis=1), least.copy()
+    best, open_rows, waiting = (np.zeros(0, int), item_ids[:0], np.zeros(0, np.float32)), np.arange(len(of_users)), []
+    for start in range(0, len(of_items), ITEMS_AT_ONCE):
+        open_rows = open_rows[reach[open_rows] * lengths[start] * (1 + margin) >= least[open_rows]]
+        if not len(open_rows):
+            break
+        scores = of_users[open_rows] @ of_items[start : start + ITEMS_AT_ONCE].T
+        width = scores.shape[1]
+        user, item = rated[:, slice(*np.searchsorted(rated[1], [start, start + width]))]
+        row = np.minimum(np.searchsorted(open_rows, user), len(open_rows) - 1)
+        known = open_rows[row] == user
+        scores[row[known], item[known] - start] = -np.inf
+        unsure = margin * reach[open_rows] * lengths[start]
+        fresh = np.isneginf(least[open_rows])
+        if width > n and fresh.any():
+            least[open_rows[fresh]] = np.partition(scores[fresh], width - n, axis=1)[:, width - n] - unsure[fresh]
+        row, col = np.nonzero(scores >= np.maximum(least[open_rows] - unsure, np.finfo(np.float32).min).astype(np.float32)[:, None])
+        row, col, exact = open_rows[row], col + start, np.zeros(len(row), np.float32)
+        for i in range(rank):
+            exact += of_users[row, i] * of_items[col, i]
+        waiting.append((row, item_ids[col], exact))
+        if sum(len(w[0]) for w in waiting) > 8 * n * len(of_users) or start + width == len(of_items):
+            best, waiting = _best_per_user(*(np.concatenate(x) for x in zip(best, *waiting, strict=True)), n), []
+            last = np.flatnonzero(np.arange(len(best[0])) - np.searchsorted(best[0], best[0]) == n - 1)
+            least[best[0][last]] = np.maximum(least[best[0][last]], best[2][last])
+    return _best_per_user(*(np.concatenate(x) for x in zip(best, *waiting, strict=True)), n)
+
+
 def _best_unrated(asked: pa.Table, offered: pa.Table, n: int) -> pa.Table:
     """The ``n`` best items of one block for each user of another, without those they rated.
 
-    Rows of ``asked`` with factors are users, those without are the pairs that were rated.
+    Rows of ``asked`` with factors are users, those without are the pairs that were rated.  Items that
+    score less than a user's ``least`` may be left out.
     """
     is_user = pc.is_valid(asked["features"])
     users, rated = asked.filter(is_user).sort_by("user_id"), asked.filter(pc.invert(is_user))
+    rated = rated.filter(pc.is_in(rated["user_id"], value_set=users["user_id"]))
     offered = offered.sort_by("item_id")
     user_ids, item_ids = users["user_id"].to_numpy(), offered["item_id"].to_numpy()
-    out = {"user_id": user_ids[:0], "item_id": item_ids[:0], "score": np.zeros(0)}
+    found = [(user_ids[:0], item_ids[:0], np.zeros(0))]
     if len(user_ids) and len(item_ids):
-        of_users, of_items = (np.stack(t["features"].to_numpy()).astype(np.float32) for t in (users, offered))
-        scores = np.zeros((len(user_ids), len(item_ids)), np.float32)
-        for a, b in zip(of_users.T, of_items.T, strict=True):
-            scores += a[:, None] * b
-        scores[np.searchsorted(user_ids, rated["user_id"].to_numpy()), np.searchsorted(item_ids, rated["item_id"].to_numpy())] = -np.inf
-        last = max(0, len(item_ids) - n)
-        least = np.partition(scores, last, axis=1)[:, last]
-        row, col = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
-        order = np.lexsort([col, -scores[row, col], row])
-        row, col = row[order], col[order]
-        keep = np.arange(len(row)) - np.searchsorted(row, row) < n
-        row, col = row[keep], col[keep]
-        out = {"user_id": user_ids[row], "item_id": item_ids[col], "score": scores[row, col].astype(float)}
-    return pa.table(out)
+        of_users, of_items = (pc.list_flatten(t["features"]).to_numpy().reshape(len(t), -1) for t in (users, offered))
+        longest_first = np.argsort(-np.linalg.norm(of_items.astype(float), axis=1), kind="stable")
+        place = np.argsort(longest_first)
+        pairs = np.stack([np.searchsorted(user_ids, rated["user_id"].to_numpy()), place[np.searchsorted(item_ids, rated["item_id"].to_numpy())]])
+        pairs = pairs[:, np.argsort(pairs[1], kind="stable")]
+        of_items, item_ids, least = of_items[longest_first], item_ids[longest_first], users["least"].to_numpy()
+        for start in range(0, len(user_ids), USERS_AT_ONCE):
+            some = slice(start, start + USERS_AT_ONCE)
+            own = pairs[:, (pairs[0] >= start) & (pairs[0] < start + USERS_AT_ONCE)] - [[start], [0]]
+            row, item, score = _search(of_users[some], of_items, item_ids, own, least[some], n)
+            found.append((user_ids[some][row], item, score.astype(float)))
+    return pa.table(dict(zip(("user_id", "item_id", "score"), (np.concatenate(x) for x in zip(*found, strict=True)), strict=True)))
 
 
 def blocks_worth_meeting(users: np.ndarray, least: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
@@ -220,45 +268,54 @@ def top_unrated_items(fact: Factorisation, ratings: DataFrame, n: int = 10) -> D
     the longest first; what is found there rules out blocks whose highest possible score is lower.
     """
     spark = ratings.sparkSession
-    length = F.aggregate("features", F.lit(0.0), lambda s, x: s + x * x)
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
     placed = with_row_index(fact.items.withColumn("length", length), [F.desc("length"), "item_id"], "place")
-    items = placed.select("item_id", "features", F.floor(F.col("place") / IDS_PER_BLOCK).cast("int").alias("item_block")).checkpoint()
-    users = fact.users.withColumn("user_block", F.pmod(F.xxhash64("user_id"), F.lit(max(1, -(-fact.users.count() // IDS_PER_BLOCK)))).cast("int"))
-    rated = ratings.select("user_id", "item_id").distinct().join(users.select("user_id", "user_block"), "user_id")
-    rated = rated.join(items.select("item_id", "item_block"), "item_id").withColumn("features", F.lit(None).cast("array<float>"))
+    items = placed.select("item_id", "features", "length", F.floor(F.col("place") / IDS_PER_BLOCK).cast("int").alias("item_block")).checkpoint()
+    user_block = F.pmod(F.xxhash64("user_id"), F.lit(max(1, -(-fact.users.count() // IDS_PER_BLOCK)))).cast("int").alias("user_block")
+    rated = ratings.select("user_id", "item_id")
 
     def met(asked: DataFrame, rated: DataFrame) -> DataFrame:
         by = ["user_block", "item_block"]
-        asked = asked.select("user_id", F.lit(None).cast("bigint").alias("item_id"), "features", *by)
+        asked = asked.select("user_id", F.lit(None).cast("bigint").alias("item_id"), "features", "least", *by)
+        rated = rated.select("user_id", "item_id", *by).distinct()
+        rated = rated.select("user_id", "item_id", F.lit(None).cast("array<float>").alias("features"), F.lit(None).cast("double").alias("least"), *by)
         # New names for the columns of both sides, which share their source.
         meetings = asked.select(*[F.col(c).alias(c) for c in by]).distinct()
         offered = items.join(meetings, "item_block").select(*[F.col(c).alias(c) for c in ("item_id", "features", *by)])
-        both = asked.unionByName(rated.select(*asked.columns)).groupBy(*by).cogroup(offered.groupBy(*by))
+        both = asked.unionByName(rated).groupBy(*by).cogroup(offered.groupBy(*by))
         return both.applyInArrow(lambda left, right: _best_unrated(left, right, n), "user_id long, item_id long, score double")
 
-    first = met(users.withColumn("item_block", F.lit(0)), rated.filter("item_block = 0")).checkpoint()
+    everyone = fact.users.select("user_id", "features", F.lit(float("-inf")).alias("least"), user_block, F.lit(0).alias("item_block"))
+    longest = F.broadcast(items.filter("item_block = 0").select("item_id", "item_block"))  # one block's ids
+    first = met(everyone, rated.join(longest, "item_id").select("*", user_block)).checkpoint()
     best = first
-    # One row for each block of items: its centre, and the distance of the item farthest from it.
+    # One row for each block of items: its centre, the distance of the item farthest from it, and the greatest length.
     numbers = [F.col("features")[i].cast("double") for i in range(fact.rank)]
     centres = items.filter("item_block > 0").groupBy("item_block").agg(F.array(*[F.avg(x) for x in numbers]).alias("centre"))
     apart = F.sqrt(sum(((x - F.col("centre")[i]) ** 2 for i, x in enumerate(numbers)), F.lit(0.0)))
-    blocks = items.join(centres, "item_block").groupBy("item_block").agg(F.first("centre").alias("centre"), F.max(apart).alias("radius")).toArrow()
+    of_block = [F.first("centre").alias("centre"), F.max(apart).alias("radius"), F.max("length").alias("length")]
+    blocks = items.join(centres, "item_block").groupBy("item_block").agg(*of_block).toArrow()
     if len(blocks):
-        shared = spark.sparkContext.broadcast((blocks["item_block"].to_numpy(), np.stack(blocks["centre"].to_numpy()), blocks["radius"].to_numpy()))
+        shared = spark.sparkContext.broadcast((np.stack(blocks["centre"].to_numpy()), *(blocks[c].to_numpy() for c in ("item_block", "radius", "length"))))
 
         def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            numbers, centres, radii = shared.value
+            centres, numbers, radii, lengths = shared.value
             for batch in batches:
                 if len(batch):
-                    own = np.stack(batch.column(1).to_numpy(zero_copy_only=False)).astype(float)
-                    row, block = np.nonzero(blocks_worth_meeting(own, batch.column(3).to_numpy(), centres, radii))
-                    taken = batch.select([0, 1, 2]).take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(numbers[block])], ["user_id", "features", "user_block", "item_block"])
+                    own, least = np.stack(batch.column(1).to_numpy(zero_copy_only=False)).astype(float), batch.column(2).to_numpy()
+                    # A block also lies within its greatest length of the origin.
+                    worth = blocks_worth_meeting(own, least, centres, radii) & blocks_worth_meeting(own, least, 0 * centres, lengths)
+                    row, block = np.nonzero(worth)
+                    yield pa.RecordBatch.from_arrays([*batch.take(pa.array(row)).columns, pa.array(numbers[block])], [*batch.schema.names, "item_block"])
 
         last = first.groupBy("user_id").agg(F.min("score").alias("least"), F.count("*").alias("found")).filter(F.col("found") == n)
-        asked = users.join(last, "user_id", "left").select("user_id", "features", "user_block", F.coalesce("least", F.lit(float("-inf"))).alias("least"))
-        asked = asked.mapInArrow(choose, "user_id long, features array<float>, user_block int, item_block int").checkpoint()
-        best = first.unionByName(met(asked, rated.join(asked.select("user_id", "item_block"), ["user_id", "item_block"], "left_semi")))
+        asked = fact.users.join(last, "user_id", "left").select("user_id", "features", F.coalesce("least", F.lit(float("-inf"))).alias("least"))
+        asked = asked.mapInArrow(choose, "user_id long, features array<float>, least double, item_block int").checkpoint()
+        # Few users need the blocks of short items: those who do share a group, so that few copies of the items are sent.
+        groups = asked.groupBy("item_block").agg(F.ceil(F.count("*") / IDS_PER_BLOCK).alias("groups"))
+        asked = asked.join(F.broadcast(groups), "item_block").withColumn("user_block", F.pmod(F.xxhash64("user_id"), "groups").cast("int"))
+        shorter = rated.join(items.filter("item_block > 0").select("item_id", "item_block"), "item_id")
+        best = first.unionByName(met(asked, shorter.join(asked.select("user_id", "item_block", "user_block"), ["user_id", "item_block"])))
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
     ranked = best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
     return ranked.select("user_id", F.col("rank").cast("int"), "item_id", "score")

@@ -354,10 +354,16 @@ def ratings_als_holdout(
 
 def als_top_items_per_user(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Per rating user, the ``n`` unrated items with the highest predicted rating from ALS
-    fitted as in :func:`ratings_als_fit`: ``user_id, rank, item_id, score``."""
+    fitted as in :func:`ratings_als_fit`: ``user_id, rank, item_id, score``.
+
+    The lines are parsed once into a fresh folder, since fitting reads them many times.
+    """
     from tidewater.models.recommend import fit_als, top_unrated_items
 
-    typed = valid_rating_rows(spark, folder).select("user_id", "item_id", "rating")
+    path = new_work_dir(spark, "als_top_items_per_user")
+    rows = valid_rating_rows(spark, folder).select("user_id", "item_id", "rating")
+    rows.write.parquet(path)
+    typed = spark.read.schema(rows.schema).parquet(path)
     fact = fit_als(typed, rank=10, max_iter=10, reg=0.01)
     return top_unrated_items(fact, typed, n)
 
