@@ -160,4 +160,5 @@ def test_blocks_grow_instead_of_their_number():
     assert [recommend.als_blocks(n) for n in (0, 1, 250_000, 1_200_000)] == [1, 1, 3, 12]
     # Each further block would be sent the factors of nearly every user again.
     assert recommend.als_blocks(25_000_000) == 12
-    assert recommend.als_blocks(150_000_000) == 19
+    assert recommend.als_blocks(150_000_000) == 12
+    assert recommend.als_blocks(370_000_000) == 19

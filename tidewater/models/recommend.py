@@ -31,7 +31,7 @@ ITEMS_AT_ONCE = 512
 # In every iteration an id's factors are sent to each block that rates it, so more blocks mean more to shuffle.
 RATINGS_PER_BLOCK = 100_000
 USUAL_BLOCKS = 12
-MOST_PER_BLOCK = 8_000_000
+MOST_PER_BLOCK = 20_000_000
 # Iterations of Spark's ALS after which the shuffled factors of earlier ones are deleted.
 ITERATIONS_KEPT = 3
 # Ratings of one item or user that one task may hold.
