@@ -156,6 +156,24 @@ def test_items_too_short_for_a_better_score_are_not_scored(monkeypatch):
         assert item[user == u].tolist() == ids[best].tolist() and score[user == u].tolist() == exact[u, best].tolist()
 
 
+def test_pairs_move_twice_for_two_models(spark):
+    def model(k):
+        users, items = ([(i, [k + i, 1.0]) for i in range(n)] for n in (4, 3))
+        return recommend.Factorisation(*(spark.createDataFrame(t, f"{c} long, features array<float>") for t, c in ((users, "user_id"), (items, "item_id"))), 2)
+
+    pairs = spark.createDataFrame([(1, 2), (1, 2), (3, 0), (9, 1)], "user_id long, item_id long")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = recommend.predict_by_models({"a": model(0.0), "b": model(2.0)}, pairs)
+        moved = got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+        rows = sorted((r.user_id, r.item_id, str(r.a), str(r.b)) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert moved == 6  # four tables of factors, and the pairs by user and by item
+    assert rows == [(1, 2, "3.0", "13.0"), (1, 2, "3.0", "13.0"), (3, 0, "1.0", "11.0"), (9, 1, "nan", "nan")]
+
+
 def test_blocks_grow_instead_of_their_number():
     assert [recommend.als_blocks(n) for n in (0, 1, 250_000, 1_200_000)] == [1, 1, 3, 12]
     # Each further block would be sent the factors of nearly every user again.

@@ -159,10 +159,24 @@ def fit_from_sums(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: f
 
 def predict_pairs(fact: Factorisation, pairs: DataFrame, out: str = "prediction") -> DataFrame:
     """Add the predicted rating of each ``(user_id, item_id)``; NaN for an unseen user or item."""
-    users, items = (t.withColumnRenamed("features", name) for t, name in ((fact.users, "_of_user"), (fact.items, "_of_item")))
-    both = pairs.join(users, "user_id", "left").join(items, "item_id", "left")
-    score = sum((F.col("_of_user")[i] * F.col("_of_item")[i] for i in range(1, fact.rank)), F.col("_of_user")[0] * F.col("_of_item")[0])
-    return both.select(*pairs.columns, F.coalesce(score.cast("double"), F.lit(float("nan"))).alias(out))
+    return predict_by_models({out: fact}, pairs)
+
+
+def predict_by_models(models: dict[str, Factorisation], pairs: DataFrame) -> DataFrame:
+    """Add one column of predicted ratings per model, under its name; NaN for an unseen user or item.
+
+    The pairs meet all factors of users first and then those of items, so they move twice for any number of models.
+    """
+    both, scores = pairs, []
+    for side in ("user", "item"):
+        for k, fact in enumerate(models.values()):
+            factors = fact.users if side == "user" else fact.items
+            both = both.join(factors.withColumnRenamed("features", f"_of_{side}_{k}"), f"{side}_id", "left")
+    for k, (out, fact) in enumerate(models.items()):
+        user, item = F.col(f"_of_user_{k}"), F.col(f"_of_item_{k}")
+        score = sum((user[i] * item[i] for i in range(1, fact.rank)), user[0] * item[0])
+        scores.append(F.coalesce(score.cast("double"), F.lit(float("nan"))).alias(out))
+    return both.select(*pairs.columns, *scores)
 
 
 def save_factorisation(fact: Factorisation, path: str) -> None:

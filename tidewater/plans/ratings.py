@@ -311,14 +311,15 @@ def rating_file_predictions(spark: SparkSession, path: str, out: str | None = No
     Under ``out`` (a fresh folder by default) the job leaves the typed lines and the quarantine
     (``lines/``), the model, the scored lines and a one-row report of the mean squared error.
     """
-    from tidewater.models.recommend import fit_als, load_factorisation, predict_pairs, save_factorisation
+    from tidewater.models.recommend import fit_als, load_factorisation, predict_by_models, save_factorisation
     from tidewater.models.trees import mean_squared_error
 
     out = out or new_work_dir(spark, "rating_file_predictions")
     typed = write_split(read_ratings(spark, path, sep=",", timed=False), f"{out}/lines").select("user_id", "item_id", "rating")
     fact = fit_als(typed)
     save_factorisation(fact, f"{out}/model")
-    both = predict_pairs(load_factorisation(spark, f"{out}/model"), predict_pairs(fact, typed, "prediction_before"), "prediction_after")
+    models = {"prediction_before": fact, "prediction_after": load_factorisation(spark, f"{out}/model")}
+    both = predict_by_models(models, typed)
     both.select("user_id", "item_id", "rating", "prediction_before", "prediction_after").write.parquet(f"{out}/scored")
     result = spark.read.parquet(f"{out}/scored")
     mean_squared_error(result, "rating", "prediction_after").write.parquet(f"{out}/report")
